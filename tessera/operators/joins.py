@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Hint a broadcast only after checking the side really is small.
+
+    The check reads at most ``max_rows + 1`` rows of ``df`` (a bounded action); above
+    the bound the DataFrame is returned unhinted and Spark plans a shuffle join, with
+    adaptive execution still free to broadcast it if its runtime size turns out small.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
