@@ -2,6 +2,7 @@
 
 from tessera.sources.tables import (
     layer_path,
+    path_exists,
     read_layer,
     read_source,
     register_views,
@@ -11,6 +12,6 @@ from tessera.sources.tables import (
 from tessera.sources.csv import read_csv, read_csv_text, write_csv
 
 __all__ = [
-    "layer_path", "read_layer", "read_source", "register_views", "table_exists", "write_table",
+    "layer_path", "path_exists", "read_layer", "read_source", "register_views", "table_exists", "write_table",
     "read_csv", "read_csv_text", "write_csv",
 ]

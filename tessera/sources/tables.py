@@ -23,6 +23,11 @@ def _hadoop_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A table counts as present only once its write committed (``_SUCCESS`` marker)."""
     fs, hpath = _hadoop_path(spark, path)
