@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Options shared by reader and writer so that a written file reads back cell for cell.
+# Null is written as the conventional backslash-N token and empty text as ``""``, so the two
+# stay distinct (a text cell holding exactly that token reads back as null).
+NULL_TOKEN = "\\N"
 _ROUND_TRIP = {
     "header": "true",
     "quote": '"',
@@ -18,14 +21,14 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write with a header and no index column, replacing earlier output.
 
     Leading and trailing spaces are kept (Spark trims them by default); empty text is
-    written as ``""`` and null as an empty field, so the two stay distinct.
+    written as ``""`` and null as the null token.
     """
     (df.write.mode(mode)
        .options(**_ROUND_TRIP)
        .option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false")
        .option("emptyValue", '""')
-       .option("nullValue", "")
+       .option("nullValue", NULL_TOKEN)
        .csv(path))
     return path
 
@@ -40,7 +43,8 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     reader = (spark.read.options(**_ROUND_TRIP)
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
-              .option("emptyValue", ""))
+              .option("emptyValue", "")
+              .option("nullValue", NULL_TOKEN))
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -1,0 +1,50 @@
+"""Approximate queries stay within their stated error; the generator is seeded and
+injects its defects."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from tessera.jobs import commerce as shop_jobs
+from tessera.plans.commerce import analytics, approximate, cleaning
+from tessera.plans.commerce.generator import generate
+from tessera.plans.commerce.loading import load_checked
+from tessera.plans.commerce.model import ShopTables
+
+
+def test_approx_quartiles_within_one_percent(spark, data_dir):
+    t = shop_jobs.loaded_tables(spark, os.path.join(data_dir, "sf0.01"))
+    exact = analytics.ltv_quartiles(t).select("customer_id", F.col("quartile").alias("q"))
+    approx = approximate.ltv_quartiles_approx(t).select("customer_id", F.col("quartile").alias("a"))
+    n = exact.count()
+    sizes_e = dict(exact.groupBy("q").count().collect())
+    sizes_a = dict(approx.groupBy("a").count().collect())
+    for q in range(1, 5):
+        assert abs(sizes_e.get(q, 0) - sizes_a.get(q, 0)) <= 0.01 * n + 1
+    assert exact.join(approx, "customer_id").filter("q <> a").count() <= 0.02 * n + 4
+
+
+def test_approx_active_customers_within_five_percent(spark, data_dir):
+    t = shop_jobs.loaded_tables(spark, os.path.join(data_dir, "sf0.01"))
+    orders = t.orders.filter((F.col("customer_id") != "UNKNOWN") & F.col("order_date").isNotNull())
+    exact = dict(orders.groupBy(F.date_format("order_date", "yyyy-MM")).agg(F.countDistinct("customer_id")).collect())
+    approx = dict(approximate.monthly_active_customers_approx(t.orders).collect())
+    assert set(exact) == set(approx)
+    for month, value in exact.items():
+        assert abs(approx[month] - value) <= 0.05 * value
+
+
+def test_generator_is_seeded_and_dirty(spark):
+    tables = generate(spark, customers=2000, products=300, orders=4000, seed=11)
+    again = generate(spark, customers=2000, products=300, orders=4000, seed=11)
+    assert tables["order_items"].exceptAll(again["order_items"]).count() == 0
+    raw = ShopTables(tables["customers"], tables["products"], tables["orders"], tables["order_items"])
+    assert raw.customers.count() == 2000 and raw.orders.count() == 4000
+    assert 0.005 < cleaning.invalid_emails(raw.customers).count() / 2000 < 0.04
+    changed = cleaning.normalize_product_names(raw.products).filter("changed = 'Yes'").count() / 300
+    assert 0.1 < changed < 0.3
+    assert cleaning.split_orphan_items(raw.items, raw.orders)[1].count() == 15
+    forms = dict(cleaning.normalize_order_dates(raw.orders).groupBy("date_form").count().collect())
+    assert 0.04 < forms["day_first"] / 4000 < 0.12 and "unparsable" not in forms
+    loaded = load_checked(cleaning.clean_shop(raw)[0])
+    assert {r.table_name: r.rows_quarantined for r in loaded.summary.collect()}["items"] == 0
