@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.commerce import analytics, approximate, checks, cleaning, reports
 from tessera.plans.commerce.loading import load_checked
-from tessera.plans.commerce.model import ShopTables
+from tessera.plans.commerce.model import TABLE_NAMES, ShopTables
 from tessera.runtime import job_dir
+from tessera.sources.layers import input_fingerprint, stored_layer
 
 log = logging.getLogger(__name__)
 
@@ -21,12 +22,40 @@ def raw_tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables.read_raw(spark, root)
 
 
-def loaded_tables(spark: SparkSession, root: str) -> ShopTables:
+def loaded_plan(spark: SparkSession, root: str) -> ShopTables:
     """Cleaned and key-checked shop tables, as a lazy plan over the raw exports."""
     cleaned, _ = cleaning.clean_shop(raw_tables(spark, root))
     return load_checked(cleaned).tables
 
 
+def storing_into(spark: SparkSession, folder: str):
+    """A ``store`` hook for :func:`load_checked` that writes under ``folder``."""
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+    return store
+
+
+def loaded_tables(spark: SparkSession, root: str) -> ShopTables:
+    """The loaded shop tables every analysis reads: built once per input state (and
+    code version) and stored, then read back as typed Parquet."""
+    import tessera.functions.dates as dates_mod
+    import tessera.functions.numbers as numbers_mod
+    import tessera.functions.text as text_mod
+    import tessera.plans.commerce.loading as loading_mod
+    paths = [f"{root.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
+    tag = input_fingerprint(spark, paths, [cleaning, loading_mod, text_mod, dates_mod, numbers_mod])
+    folder = f"{job_dir(spark, 'loaded_shop', root)}/{tag}"
+    def build():
+        # The store hook writes all four loaded tables as the load runs.
+        cleaned, _ = cleaning.clean_shop(raw_tables(spark, root))
+        load_checked(cleaned, storing_into(spark, folder))
+        return {}
+
+    tables = stored_layer(spark, folder, ["customers", "products", "orders", "items"], build)
+    return ShopTables(**tables)
+
+
 # --- cleaning -----------------------------------------------------------------------
 
 def normalize_order_dates(spark, root):
@@ -73,8 +102,7 @@ def clean_commerce(spark, root):
 
 
 def write_loaded(spark: SparkSession, cleaned: ShopTables, out: str) -> tuple[ShopTables, DataFrame]:
-    result = load_checked(cleaned)
-    result.tables.write(f"{out}/loaded")
+    result = load_checked(cleaned, storing_into(spark, f"{out}/loaded"))
     for name, df in result.quarantine.items():
         df.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
     result.summary.write.mode("overwrite").parquet(f"{out}/load_summary")
@@ -265,3 +293,17 @@ def generate_commerce(spark, root):
     from tessera.plans.commerce.generator import generate_from_tables
     out = job_dir(spark, "generate_commerce", root)
     return generate_from_tables(spark, root, out)
+
+
+def shop_quarantine(spark, root):
+    """Rows the checked load set aside, one row per distinct rejected version: table,
+    key, reason and how many raw rows it stands for."""
+    cleaned, _ = cleaning.clean_shop(raw_tables(spark, root))
+    result = load_checked(cleaned)
+    out = None
+    for name, df in result.quarantine.items():
+        key = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "items": "item_id"}[name]
+        part = df.selectExpr(f"'{name}' AS table_name", f"{key} AS key_value", "reason",
+                             "CAST(copies AS BIGINT) AS copies")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -11,6 +11,7 @@ from tessera.operators import quality
 from tessera.plans.learning import bronze, gold, reports, silver
 from tessera.runtime import job_dir
 from tessera.sources import read_source, register_views, table_exists
+from tessera.sources.layers import input_fingerprint, stored_layer
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ def _raw(spark, root, name):
     return read_source(spark, root, name)
 
 
-def silver_enrolments_plan(spark: SparkSession, root: str) -> DataFrame:
+def silver_plan(spark: SparkSession, root: str) -> DataFrame:
     """The silver enrolment table as a lazy plan over the raw tables."""
     activity = silver.silver_activity(_raw(spark, root, "enrolment_activity"))
     learners = silver.silver_learners(_raw(spark, root, "learners"))
@@ -37,6 +38,20 @@ def silver_enrolments_plan(spark: SparkSession, root: str) -> DataFrame:
     return silver.silver_enrolments(activity, learners, courses)
 
 
+def silver_enrolments_plan(spark: SparkSession, root: str) -> DataFrame:
+    """The silver enrolment table the marts and reports read: built once per input
+    state (and code version), stored, and read back."""
+    import tessera.functions.dates as dates_mod
+    import tessera.functions.numbers as numbers_mod
+    import tessera.functions.text as text_mod
+    import tessera.operators.dedup as dedup_mod
+    paths = [f"{root.rstrip('/')}/{n}.parquet" for n in RAW + ("instructors",)]
+    tag = input_fingerprint(spark, paths, [silver, dedup_mod, text_mod, dates_mod, numbers_mod])
+    folder = f"{job_dir(spark, 'silver_layer', root)}/{tag}"
+    return stored_layer(spark, folder, ["silver_enrolments"],
+                        lambda: {"silver_enrolments": silver_plan(spark, root)})["silver_enrolments"]
+
+
 # --- layers ---------------------------------------------------------------------------
 
 def write_bronze(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -> dict[str, str]:
@@ -240,3 +255,16 @@ def sql_report_batch(spark, root):
     if not all(table_exists(spark, p) for p in tables.values()):
         refresh(spark, root, store)
     return run_report_batch(spark, tables, job_dir(spark, "sql_report_batch", root))
+
+
+def activity_unparsable_cells(spark, root):
+    """Per typed activity column: raw cells whose text did not parse (they become null
+    in silver). Empty cells are missing, not unparsable."""
+    return silver.unparsable_cells(_raw(spark, root, "enrolment_activity"))
+
+
+def courses_missing_instructor(spark, root):
+    """Course rows whose instructor name is still missing after the lookup backfill,
+    with the instructor id they carry."""
+    courses = silver.silver_courses(_raw(spark, root, "courses"), _raw(spark, root, "instructors"))
+    return courses.filter(F.col("instructor_name").isNull()).select("course_id", "course_title", "instructor_id")
