@@ -10,6 +10,7 @@ from tessera.plans.commerce import analytics, approximate, checks, cleaning, rep
 from tessera.plans.commerce.loading import load_checked
 from tessera.plans.commerce.model import TABLE_NAMES, ShopTables
 from tessera.runtime import job_dir
+from tessera.sources import write_tables
 from tessera.sources.layers import input_fingerprint, stored_layer
 
 log = logging.getLogger(__name__)
@@ -88,10 +89,11 @@ def write_clean(spark: SparkSession, root: str, out: str) -> ShopTables:
     """Write cleaned tables, orphans, invalid emails and the quality report under ``out``."""
     raw = raw_tables(spark, root)
     cleaned, orphans = cleaning.clean_shop(raw)
-    cleaned.write(f"{out}/cleaned")
-    orphans.write.mode("overwrite").parquet(f"{out}/orphan_items")
-    cleaning.invalid_emails(raw.customers).write.mode("overwrite").parquet(f"{out}/invalid_emails")
-    cleaning.quality_report(raw).write.mode("overwrite").parquet(f"{out}/quality_report")
+    outputs = {f"{out}/cleaned/{name}": df for name, df in cleaned.as_dict().items()}
+    outputs.update({f"{out}/orphan_items": orphans,
+                    f"{out}/invalid_emails": cleaning.invalid_emails(raw.customers),
+                    f"{out}/quality_report": cleaning.quality_report(raw)})
+    write_tables(outputs)
     return ShopTables.read_stored(spark, f"{out}/cleaned")
 
 
@@ -103,9 +105,9 @@ def clean_commerce(spark, root):
 
 def write_loaded(spark: SparkSession, cleaned: ShopTables, out: str) -> tuple[ShopTables, DataFrame]:
     result = load_checked(cleaned, storing_into(spark, f"{out}/loaded"))
-    for name, df in result.quarantine.items():
-        df.write.mode("overwrite").parquet(f"{out}/quarantine/{name}")
-    result.summary.write.mode("overwrite").parquet(f"{out}/load_summary")
+    outputs = {f"{out}/quarantine/{name}": df for name, df in result.quarantine.items()}
+    outputs[f"{out}/load_summary"] = result.summary
+    write_tables(outputs)
     return ShopTables.read_stored(spark, f"{out}/loaded"), spark.read.parquet(f"{out}/load_summary")
 
 
@@ -275,12 +277,18 @@ def run_shop_flow(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     step("clean_commerce", clean)
     step("commerce_load_checked", load)
-    for name, fn in ANALYSES.items():
-        def produce(name=name, fn=fn):
-            path = f"{out}/results/{name}"
-            fn(state["loaded"]).write.mode("overwrite").parquet(path)
-            return path
-        step(name, produce)
+
+    def produce(name: str, fn) -> str:
+        path = f"{out}/results/{name}"
+        fn(state["loaded"]).write.mode("overwrite").parquet(path)
+        return path
+
+    # The analyses only read the stored loaded tables, so they run as concurrent jobs.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(lambda item: step(item[0], lambda: produce(*item)), ANALYSES.items()))
+    order = {name: i for i, name in enumerate(["clean_commerce", "commerce_load_checked", *ANALYSES])}
+    rows.sort(key=lambda r: order[r[0]])
     spark.createDataFrame(failures, "step string, error string").write.mode("overwrite").parquet(f"{out}/failures")
     return spark.createDataFrame(rows, "output string, row_count bigint")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import quality
 from tessera.plans.learning import bronze, gold, reports, silver
 from tessera.runtime import job_dir
-from tessera.sources import read_source, register_views, table_exists
+from tessera.sources import read_source, register_views, table_exists, write_tables
 from tessera.sources.layers import input_fingerprint, stored_layer
 
 log = logging.getLogger(__name__)
@@ -55,10 +55,8 @@ def silver_enrolments_plan(spark: SparkSession, root: str) -> DataFrame:
 # --- layers ---------------------------------------------------------------------------
 
 def write_bronze(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -> dict[str, str]:
-    paths = {}
-    for name in RAW:
-        paths[name] = f"{out}/bronze/{name}"
-        bronze.land(_raw(spark, root, name), ingested_at).write.mode("overwrite").parquet(paths[name])
+    paths = {name: f"{out}/bronze/{name}" for name in RAW}
+    write_tables({paths[name]: bronze.land(_raw(spark, root, name), ingested_at) for name in RAW})
     return paths
 
 
@@ -204,19 +202,21 @@ def refresh(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -
     enrol.write.mode("overwrite").parquet(silver_path)
     stored = spark.read.parquet(silver_path)
     counts.append(("silver", "silver_enrolments", stored.count()))
-    silver.missing_instructor_names(courses_s).write.mode("overwrite").parquet(f"{out}/audit/silver_courses")
-    silver.dedup_audit(b_activity).write.mode("overwrite").parquet(f"{out}/audit/silver_dedup")
-    silver.unparsable_cells(b_activity).write.mode("overwrite").parquet(f"{out}/audit/unparsable_cells")
-    quality.value_counts(stored, "status").write.mode("overwrite").parquet(f"{out}/audit/status_counts")
-    for name, build in GOLD.items():
-        path = f"{out}/gold/{name}"
-        build(stored).write.mode("overwrite").parquet(path)
-        counts.append(("gold", name, spark.read.parquet(path).count()))
+    # The marts and audits read only stored bronze and silver, so they run as concurrent jobs.
+    outputs = {f"{out}/gold/{name}": build(stored) for name, build in GOLD.items()}
+    outputs.update({
+        f"{out}/audit/silver_courses": silver.missing_instructor_names(courses_s),
+        f"{out}/audit/silver_dedup": silver.dedup_audit(b_activity),
+        f"{out}/audit/unparsable_cells": silver.unparsable_cells(b_activity),
+        f"{out}/audit/status_counts": quality.value_counts(stored, "status")})
+    write_tables(outputs)
+    for name in GOLD:
+        counts.append(("gold", name, spark.read.parquet(f"{out}/gold/{name}").count()))
     mart = spark.read.parquet(f"{out}/gold/gold_learner_engagement")
-    quality.value_counts(mart, "engagement_status").write.mode("overwrite").parquet(f"{out}/audit/engagement")
     dropout = spark.read.parquet(f"{out}/gold/gold_dropout_reenrolment")
-    quality.value_counts(dropout, "is_reenrolment").write.mode("overwrite").parquet(f"{out}/audit/reenrolment")
-    quality.value_counts(dropout, "learner_outcome").write.mode("overwrite").parquet(f"{out}/audit/outcome")
+    write_tables({f"{out}/audit/engagement": quality.value_counts(mart, "engagement_status"),
+                  f"{out}/audit/reenrolment": quality.value_counts(dropout, "is_reenrolment"),
+                  f"{out}/audit/outcome": quality.value_counts(dropout, "learner_outcome")})
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 

@@ -1,28 +1,28 @@
 """One row per key, chosen by an explicit order.
 
-Implemented as a grouped ``min``/``max`` over a struct ``(order..., row)`` instead of a
-``row_number`` window: the aggregate combines map-side, so a key that holds a large share
-of all rows is reduced before the shuffle and never sorted whole in one task. Struct
-comparison is field by field with nulls smallest, which is what the callers specify.
+Expressed as ``row_number() = 1`` over a window partitioned by the key. Spark plans this
+as a *partial* window group limit before the shuffle (each map task keeps only its best
+row per key) and a final one after it, so a key holding a large share of all rows is
+reduced to one row per map task before it moves; only surviving rows are sorted by key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column], latest: bool = False) -> DataFrame:
-    """Keep, for each ``keys`` value, the row with the smallest ``order`` tuple (or the
-    largest when ``latest``). Nulls in ``order`` sort before every value. Output columns
-    keep the input's order."""
-    others = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)],
-                      F.struct(*[F.col(c) for c in others]).alias("_row"))
-    best = F.max(packed) if latest else F.min(packed)
-    picked = df.groupBy(*keys).agg(best.alias("_best"))
-    return picked.select(*[F.col(k) for k in keys],
-                         *[F.col(f"_best._row.{c}").alias(c) for c in others]).select(*df.columns)
+    """Keep, for each ``keys`` value, the row with the smallest ``order`` tuple (nulls
+    before every value), or the largest when ``latest`` (nulls after every value).
+    Remaining columns break full ties, so the choice never depends on partitioning.
+    Output columns keep the input's order."""
+    def direction(c: Column) -> Column:
+        return c.desc_nulls_last() if latest else c.asc_nulls_first()
+
+    rest = [F.col(c) for c in df.columns if c not in keys]
+    w = Window.partitionBy(*keys).orderBy(*[direction(o) for o in order], *[direction(c) for c in rest])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:

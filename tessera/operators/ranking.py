@@ -85,3 +85,29 @@ def cumulative_by_value(df: DataFrame, value: str, name: str = "cumulative",
            .select(value, (F.col("_off") + F.col("_run")).alias(name),
                    F.col("_off_total").alias(f"{name}_total")))
     return df.join(cum, value)
+
+
+def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, name: str = "previous",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the ``value`` of the previous row of the same ``group`` in ``order``
+    (``order`` must make rows unique within a group), null for a group's first row.
+
+    Equivalent to ``lag(value) over (partition by group order by order)`` without putting
+    a whole group in one task: rows are range-partitioned on ``(group, order)``, so a hot
+    group spans several slices; lags are computed inside each (slice, group), and the
+    first row of a group in a slice takes the last row of the nearest earlier non-empty
+    slice when it belongs to the same group (a broadcast table of one row per slice)."""
+    keys = [group] + order
+    ranged = df.repartitionByRange(_slices(df, partitions), *[F.col(k) for k in keys])
+    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    w = Window.partitionBy("_pid", group).orderBy(*[F.col(c) for c in order])
+    local = tagged.withColumn("_lag", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
+    last = tagged.groupBy("_pid").agg(F.max(F.struct(*[F.col(k) for k in keys], F.col(value).alias("_v")))
+                                      .alias("_last"))
+    before = Window.orderBy("_pid")
+    edges = last.select("_pid", F.lag("_last").over(before).alias("_prev_last"))
+    patched = local.join(F.broadcast(edges), "_pid", "left").withColumn(
+        name,
+        F.when(F.col("_rn") > 1, F.col("_lag"))
+         .when(F.col(f"_prev_last.{group}") == F.col(group), F.col("_prev_last._v")))
+    return patched.drop("_pid", "_lag", "_rn", "_prev_last")

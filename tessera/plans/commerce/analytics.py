@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_ratio, line_revenue, month_offset, round_money
-from tessera.operators.ranking import cumulative_by_value, global_position, ntile_of
+from tessera.operators.ranking import cumulative_by_value, global_position, ntile_of, previous_in_group
 from tessera.plans.commerce.cleaning import UNKNOWN_CUSTOMER
 from tessera.plans.commerce.model import ShopTables
 
@@ -151,19 +151,22 @@ def product_rank_in_category(t: ShopTables) -> DataFrame:
 def order_gaps(orders: DataFrame, risk_days: float = 30) -> DataFrame:
     """Days since each known customer's previous order (rounded to 1 place) and a flag,
     the same on all the customer's rows: ``At Risk`` when the mean rounded gap exceeds
-    ``risk_days``. The mean is compared exactly as ``sum > risk_days x count``."""
-    o = _known(_dated(orders)).filter(F.col("customer_id").isNotNull())
-    by_time = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
-    prev = o.select("customer_id", "order_date", "order_id",
-                    F.lag("order_date").over(by_time).alias("previous_order_date"))
+    ``risk_days``, compared exactly as ``sum > risk_days x count``.
+
+    The previous order comes from a range-partitioned lag (a customer with a large share
+    of all orders spans several tasks) and the per-customer mean from a grouped
+    aggregate joined back, never from a window over a whole customer."""
+    o = _known(_dated(orders)).filter(F.col("customer_id").isNotNull()) \
+        .select("customer_id", "order_date", "order_id")
+    prev = previous_in_group(o, "customer_id", ["order_date", "order_id"], "order_date", "previous_order_date")
     seconds = F.expr("timestampdiff(SECOND, previous_order_date, order_date)")
     gaps = (prev.filter(F.col("previous_order_date").isNotNull())
             .withColumn("_gap", F.round(seconds.cast("decimal(20,0)") / F.lit(86400), 1)))
-    whole = Window.partitionBy("customer_id")
-    at_risk = F.sum("_gap").over(whole) > F.lit(risk_days) * F.count(F.lit(1)).over(whole)
-    return gaps.select("customer_id", "order_date", "previous_order_date",
-                       F.col("_gap").cast("double").alias("days_gap"),
-                       F.when(at_risk, F.lit("At Risk")).otherwise(F.lit("Active")).alias("status_flag"))
+    per = gaps.groupBy("customer_id").agg(
+        (F.sum("_gap") > F.lit(risk_days) * F.count(F.lit(1))).alias("_risk"))
+    return gaps.join(per, "customer_id").select(
+        "customer_id", "order_date", "previous_order_date", F.col("_gap").cast("double").alias("days_gap"),
+        F.when(F.col("_risk"), F.lit("At Risk")).otherwise(F.lit("Active")).alias("status_flag"))
 
 
 def monthly_spend_segments(t: ShopTables, high: float = 10000, medium: float = 5000) -> DataFrame:

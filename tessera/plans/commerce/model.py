@@ -35,6 +35,6 @@ class ShopTables:
         return cls(*(spark.read.parquet(f"{folder}/{n}") for n in ("customers", "products", "orders", "items")))
 
     def write(self, folder: str) -> "ShopTables":
-        for name, df in self.as_dict().items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        from tessera.sources import write_tables
+        write_tables({f"{folder}/{name}": df for name, df in self.as_dict().items()})
         return self

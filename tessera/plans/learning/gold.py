@@ -138,8 +138,8 @@ def gold_assessment_performance(silver: DataFrame) -> DataFrame:
 
 def latest_per_pair(silver: DataFrame) -> DataFrame:
     """The latest silver row per (learner_id, course_id): latest enrol_date, null dates
-    oldest, ties to the largest enrolment_id. A grouped ``max`` over a struct, combined
-    map-side, rather than a sorted window."""
+    oldest, ties to the largest enrolment_id (a limited window that keeps one row per
+    pair in each map task before the shuffle)."""
     return first_per_key(silver, ["learner_id", "course_id"], [F.col("enrol_date"), F.col("enrolment_id")],
                          latest=True)
 

@@ -77,8 +77,8 @@ def _typed_activity(df: DataFrame) -> DataFrame:
 def silver_activity(activity: DataFrame) -> DataFrame:
     """Typed activity, one row per enrolment id: the earliest enrol_date wins (null
     counts as earliest), ties go to the row whose other raw columns are smallest as text
-    in table order (null first). Chosen by a grouped ``min`` over a struct, which
-    combines map-side and so copes with ids repeated many times."""
+    in table order (null first). The window keeps one row per id in each map task
+    before the shuffle, so ids repeated many times are reduced early."""
     raw = activity.select(*_text(activity, ACTIVITY_COLUMNS))
     others = [c for c in ACTIVITY_COLUMNS if c not in ("enrolment_id", "enrol_date")]
     keyed = raw.withColumn("_enrol", iso_date("enrol_date"))

@@ -8,10 +8,11 @@ from tessera.sources.tables import (
     register_views,
     table_exists,
     write_table,
+    write_tables,
 )
 from tessera.sources.csv import read_csv, read_csv_text, write_csv
 
 __all__ = [
-    "layer_path", "path_exists", "read_layer", "read_source", "register_views", "table_exists", "write_table",
+    "layer_path", "path_exists", "read_layer", "read_source", "register_views", "table_exists", "write_table", "write_tables",
     "read_csv", "read_csv_text", "write_csv",
 ]

@@ -66,3 +66,22 @@ def register_views(spark: SparkSession, tables: dict[str, str], fmt: str = "parq
         spark.read.format(fmt).load(path).createOrReplaceTempView(name)
         registered.append(name)
     return registered
+
+
+def write_tables(outputs: dict[str, DataFrame], fmt: str = "parquet", max_parallel: int = 4) -> dict[str, str]:
+    """Write independent DataFrames (path -> frame) whole, as concurrent Spark jobs.
+
+    Each write is its own job; submitting them from a few driver threads lets small
+    jobs share the executors instead of queueing one after another. The outputs must
+    not read each other."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        path, df = item
+        return write_table(df, path, fmt)
+
+    if len(outputs) <= 1 or max_parallel <= 1:
+        return {p: write_table(df, p, fmt) for p, df in outputs.items()}
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(outputs))) as pool:
+        list(pool.map(one, outputs.items()))
+    return {p: p for p in outputs}

@@ -57,3 +57,13 @@ def test_quality_operators(spark):
     assert nulls == {"k": (1, 6), "n": (1, 6), "s": (4, 6)}
     prof = [tuple(r) for r in profile(df).orderBy("position").collect()]
     assert prof == [(1, "k", "string", 5, 6), (2, "n", "bigint", 5, 6), (3, "s", "string", 3, 6)]
+
+
+def test_previous_in_group_matches_lag_with_a_hot_group(spark):
+    rnd = random.Random(5)
+    rows = [("hot" if rnd.random() < 0.4 else f"g{rnd.randint(1, 30)}", rnd.randint(1, 50), i) for i in range(1500)]
+    df = spark.createDataFrame(rows, "g string, t long, id long")
+    from tessera.operators.ranking import previous_in_group
+    ours = previous_in_group(df, "g", ["t", "id"], "t", "prev", partitions=9).select("id", "prev")
+    ref = df.select("id", F.lag("t").over(Window.partitionBy("g").orderBy("t", "id")).alias("prev"))
+    assert sorted(ours.collect()) == sorted(ref.collect())
