@@ -67,29 +67,32 @@ def period_top_products(t: ShopTables, start="2026-01-01", end="2026-03-31", k:
 
 def period_comparison(t: ShopTables, start="2026-01-01", end="2026-03-31") -> DataFrame:
     """Each KPI for the range and the previous equal-length range, with the change in
-    percent when the previous value is positive (else 0.0). Both ranges come from one
-    scan of the orders, tagged by period."""
+    percent when the previous value is positive (else 0.0).
+
+    One scan of the orders tags both ranges; revenue is summed per order, then orders
+    are reduced per customer (so distinct customers per range are plain counts, with no
+    distinct-aggregate expansion) and a single global aggregate gives all six values."""
     s, e = _as_date(start), _as_date(end)
     ps, pe = previous_period(s, e)
-    period = F.when(_in_range(s, e), F.lit("current")).when(_in_range(ps, pe), F.lit("previous"))
-    tagged = (t.orders.filter(F.col("status") != "CANCELLED")
-              .withColumn("_period", period).filter(F.col("_period").isNotNull()))
+    cur, prev = _in_range(s, e), _in_range(ps, pe)
+    tagged = (t.orders.filter((F.col("status") != "CANCELLED") & (cur | prev))
+              .select("order_id", "customer_id", cur.alias("_cur"), prev.alias("_prev")))
     lines = t.items.join(tagged.select("order_id"), "order_id", "left_semi")
-    joined = tagged.select("order_id", "customer_id", "_period").join(revenue_per_order(lines), "order_id", "left")
-    per = joined.groupBy("_period").agg(
-        F.count(F.lit(1)).cast("double").alias("total_orders"),
-        F.count_distinct("customer_id").cast("double").alias("unique_customers"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("total_revenue"))
-    metrics = per.selectExpr(
-        "_period",
-        "stack(3, 'total_orders', total_orders, 'unique_customers', unique_customers, "
-        "'total_revenue', total_revenue) as (metric, value)")
-    wide = metrics.groupBy("metric").agg(
-        F.coalesce(F.max(F.when(F.col("_period") == "current", F.col("value"))), F.lit(0.0)).alias("current_value"),
-        F.coalesce(F.max(F.when(F.col("_period") == "previous", F.col("value"))), F.lit(0.0)).alias("previous_value"))
-    names = t.orders.sparkSession.createDataFrame(
-        [("total_orders",), ("unique_customers",), ("total_revenue",)], "metric string")
-    full = names.join(wide, "metric", "left").fillna(0.0, ["current_value", "previous_value"])
-    cur, prev = F.col("current_value"), F.col("previous_value")
-    change = F.when(prev > 0, (cur - prev) * 100.0 / prev).otherwise(F.lit(0.0))
-    return full.select("metric", cur, prev, change.alias("change_pct"))
+    orders = tagged.join(revenue_per_order(lines), "order_id", "left")
+    per_customer = orders.groupBy("customer_id").agg(
+        F.max("_cur").alias("_c"), F.max("_prev").alias("_p"),
+        F.count_if("_cur").alias("_oc"), F.count_if("_prev").alias("_op"),
+        F.sum(F.when(F.col("_cur"), F.col("revenue"))).alias("_rc"),
+        F.sum(F.when(F.col("_prev"), F.col("revenue"))).alias("_rp"))
+    totals = per_customer.agg(
+        F.coalesce(F.sum("_oc"), F.lit(0)).cast("double").alias("oc"),
+        F.coalesce(F.sum("_op"), F.lit(0)).cast("double").alias("op"),
+        F.count_if("_c").cast("double").alias("cc"), F.count_if("_p").cast("double").alias("cp"),
+        F.coalesce(F.sum("_rc"), F.lit(0)).cast("double").alias("rc"),
+        F.coalesce(F.sum("_rp"), F.lit(0)).cast("double").alias("rp"))
+    rows = totals.selectExpr(
+        "stack(3, 'total_orders', oc, op, 'unique_customers', cc, cp, 'total_revenue', rc, rp) "
+        "as (metric, current_value, previous_value)")
+    c, p = F.col("current_value"), F.col("previous_value")
+    change = F.when(p > 0, (c - p) * 100.0 / p).otherwise(F.lit(0.0))
+    return rows.select("metric", c, p, change.alias("change_pct"))
