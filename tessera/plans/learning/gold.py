@@ -33,19 +33,40 @@ def completion_flag(rate):
                   "At Risk")
 
 
-def gold_course_completion(silver: DataFrame) -> DataFrame:
-    """Per course keys: enrolled, completed and dropped rows, mean score and days,
-    completion and dropout rates and a completion flag (>= 60 high, >= 40 moderate)."""
-    agg = silver.groupBy(*COURSE_KEYS).agg(
-        F.count(F.lit(1)).alias("total_enrolled"),
-        F.count_if(_status("Completed")).alias("total_completed"),
-        F.count_if(_status("Dropped")).alias("total_dropped"),
-        F.sum("assessment_score").alias("_score_sum"), F.count("assessment_score").alias("_score_n"),
-        F.sum("learning_duration_days").alias("_days_sum"), F.count("learning_duration_days").alias("_days_n"))
-    return agg.select(
-        *COURSE_KEYS,
-        F.col("total_enrolled").cast("bigint"), F.col("total_completed").cast("bigint"),
-        F.col("total_dropped").cast("bigint"),
+SUM_COLUMNS = ["total_enrolled", "total_completed", "total_dropped", "_score_sum", "_score_n",
+               "_days_sum", "_days_n"]
+
+
+def course_sums(silver: DataFrame) -> DataFrame:
+    """Additive per-course-key counts and sums behind the completion mart; adding the
+    sums of two row sets gives the sums of their union, which lets a stream maintain
+    the mart from changes only."""
+    return silver.groupBy(*COURSE_KEYS).agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_enrolled"),
+        F.count_if(_status("Completed")).cast("bigint").alias("total_completed"),
+        F.count_if(_status("Dropped")).cast("bigint").alias("total_dropped"),
+        F.sum("assessment_score").cast("decimal(30,2)").alias("_score_sum"),
+        F.count("assessment_score").cast("bigint").alias("_score_n"),
+        F.sum("learning_duration_days").cast("bigint").alias("_days_sum"),
+        F.count("learning_duration_days").cast("bigint").alias("_days_n"))
+
+
+def merge_course_sums(current: DataFrame, added: DataFrame, removed: DataFrame) -> DataFrame:
+    """``current + added - removed`` per course keys (null keys group together); groups
+    left with no rows disappear."""
+    negated = removed.select(*COURSE_KEYS, *[(-F.col(c)).alias(c) for c in SUM_COLUMNS])
+    both = current.select(*COURSE_KEYS, *SUM_COLUMNS).unionByName(added.select(*COURSE_KEYS, *SUM_COLUMNS)) \
+        .unionByName(negated)
+    merged = both.groupBy(*COURSE_KEYS).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+    return merged.filter(F.col("total_enrolled") > 0).select(
+        *COURSE_KEYS, *[F.col(c).cast("decimal(30,2)" if c == "_score_sum" else "bigint").alias(c)
+                        for c in SUM_COLUMNS])
+
+
+def completion_from_sums(sums: DataFrame) -> DataFrame:
+    """The completion mart columns from :func:`course_sums`."""
+    return sums.select(
+        *COURSE_KEYS, "total_enrolled", "total_completed", "total_dropped",
         exact_mean("_score_sum", "_score_n", as_double=False).cast("decimal(6,2)").alias("avg_assessment_score"),
         exact_mean("_days_sum", "_days_n").alias("avg_completion_days"),
         exact_ratio("total_completed", "total_enrolled").alias("completion_rate_pct"),
@@ -53,6 +74,12 @@ def gold_course_completion(silver: DataFrame) -> DataFrame:
     ).withColumn("completion_flag", completion_flag("completion_rate_pct"))
 
 
+def gold_course_completion(silver: DataFrame) -> DataFrame:
+    """Per course keys: enrolled, completed and dropped rows, mean score and days,
+    completion and dropout rates and a completion flag (>= 60 high, >= 40 moderate)."""
+    return completion_from_sums(course_sums(silver))
+
+
 def _latest_activity_day(silver: DataFrame) -> DataFrame:
     """One row holding the latest last_activity_date of the whole table."""
     return silver.agg(F.max("last_activity_date").alias("_max_day")).withColumn("_one", F.lit(1))
