@@ -274,3 +274,69 @@ SHOP_SQL = {
     "period_top_products": PERIOD_TOP_PRODUCTS_SQL,
     "period_comparison": PERIOD_COMPARISON_SQL,
 }
+
+CLEAN_COMMERCE_SQL = f"""
+WITH ot AS (SELECT order_id, customer_id, status, region_code, {strip('order_date')} AS s FROM shop_orders)
+SELECT order_id, CASE WHEN customer_id IS NULL OR customer_id = '' THEN 'UNKNOWN' ELSE customer_id END AS customer_id,
+       {ORDER_TS} AS order_date, status, region_code FROM ot
+"""
+
+COMMERCE_QUALITY_REPORT_SQL = f"""
+WITH f AS ({NORMALIZE_ORDER_DATES_SQL})
+SELECT 'missing_customer_ids' AS metric, (SELECT COUNT(*) FROM shop_orders WHERE customer_id IS NULL OR customer_id = '')
+       AS value
+UNION ALL SELECT 'repaired_dates', (SELECT COUNT(*) FROM f WHERE date_form = 'day_first')
+UNION ALL SELECT 'unparsable_dates', (SELECT COUNT(*) FROM f WHERE date_form = 'unparsable')
+UNION ALL SELECT 'changed_product_names', (SELECT COUNT(*) FROM ({NORMALIZE_PRODUCT_NAMES_SQL}) WHERE changed = 'Yes')
+UNION ALL SELECT 'invalid_emails', (SELECT COUNT(*) FROM ({INVALID_EMAILS_SQL}))
+UNION ALL SELECT 'orphan_items', (SELECT COUNT(*) FROM ({SPLIT_ORPHAN_ITEMS_SQL}))
+"""
+
+ITEM_RULE_VIOLATIONS_SQL = f"""
+SELECT 'discount_range' AS rule, item_id AS entity_id, CAST(discount_percent AS VARCHAR) AS value
+FROM shop_order_items WHERE discount_percent < 0 OR discount_percent > 100
+UNION ALL
+SELECT 'zero_quantity', item_id, CAST(quantity AS VARCHAR) FROM shop_order_items WHERE quantity = 0
+UNION ALL
+SELECT 'future_order', order_id, strftime(order_date, '%Y-%m-%d %H:%M:%S')
+FROM ({NORMALIZE_ORDER_DATES_SQL}) WHERE order_date > TIMESTAMP '2026-07-01 00:00:00'
+"""
+
+COMMERCE_LOAD_CHECKED_SQL = LOADED_SHOP + """
+, summary AS (
+  SELECT 'customers' AS table_name, (SELECT COUNT(*) FROM shop_customers) AS rows_in,
+         (SELECT COUNT(*) FROM customers) AS rows_loaded,
+         (SELECT COUNT(*) FROM typed_customers t WHERE t.customer_id IN (SELECT customer_id FROM v_customers WHERE nv > 1)
+                                                  OR t.customer_id IS NULL) AS rows_quarantined
+  UNION ALL
+  SELECT 'products', (SELECT COUNT(*) FROM shop_products), (SELECT COUNT(*) FROM products),
+         (SELECT COUNT(*) FROM typed_products t WHERE t.product_id IN (SELECT product_id FROM v_products WHERE nv > 1)
+                                                 OR t.product_id IS NULL)
+  UNION ALL
+  SELECT 'orders', (SELECT COUNT(*) FROM shop_orders), (SELECT COUNT(*) FROM orders),
+         (SELECT COUNT(*) FROM typed_orders t WHERE t.order_id IN (SELECT order_id FROM v_orders WHERE nv > 1)
+                                               OR t.order_id IS NULL)
+  UNION ALL
+  SELECT 'items', (SELECT COUNT(*) FROM typed_items), (SELECT COUNT(*) FROM items),
+         (SELECT COUNT(*) FROM typed_items t
+          WHERE t.item_id IS NULL OR t.item_id IN (SELECT item_id FROM v_items WHERE nv > 1)
+             OR (t.order_id IS NOT NULL AND t.order_id NOT IN (SELECT order_id FROM orders))
+             OR (t.product_id IS NOT NULL AND t.product_id NOT IN (SELECT product_id FROM products))))
+SELECT table_name, CAST(rows_in AS BIGINT) AS rows_in, CAST(rows_loaded AS BIGINT) AS rows_loaded,
+       CAST(rows_quarantined AS BIGINT) AS rows_quarantined FROM summary
+"""
+
+SHOP_SQL.update({
+    "clean_commerce": CLEAN_COMMERCE_SQL,
+    "commerce_quality_report": COMMERCE_QUALITY_REPORT_SQL,
+    "item_rule_violations": ITEM_RULE_VIOLATIONS_SQL,
+    "commerce_load_checked": COMMERCE_LOAD_CHECKED_SQL,
+})
+
+# The streamed daily revenue ends equal to the batch daily revenue over all rows read.
+REGIONAL_REVENUE_STREAM_SQL = LOADED_SHOP + f"""
+SELECT o.region_code, CAST(o.order_date AS DATE) AS order_day, {money('SUM(l.rev)')} AS daily_revenue
+FROM orders o JOIN lines l USING (order_id) WHERE o.order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+SHOP_SQL["regional_revenue_stream"] = REGIONAL_REVENUE_STREAM_SQL

@@ -179,3 +179,130 @@ LEARNING_SQL = {
     "contactable_learners": CONTACTABLE_LEARNERS_SQL,
     "frequent_cities": FREQUENT_CITIES_SQL,
 }
+
+SILVER_LEARNERS_SQL = f"""
+SELECT NULLIF(learner_id, '') AS learner_id, NULLIF(learner_name, '') AS learner_name, NULLIF(email, '') AS email,
+       NULLIF(phone_number, '') AS phone_number, NULLIF(city, '') AS city,
+       {iso_date("NULLIF(registration_date, '')")} AS registration_date, NULLIF(subscription_type, '') AS subscription_type
+FROM learners
+"""
+
+SILVER_COURSES_SQL = SILVER + "SELECT * FROM courses_s"
+
+SILVER_ENROLMENTS_SQL = SILVER + "SELECT * FROM silver"
+
+GOLD_INSTRUCTOR_EFFECTIVENESS_SQL = SILVER + f"""
+, c AS (SELECT instructor_id, instructor_name, course_id, course_title, category, COUNT(*) AS n,
+               COUNT(*) FILTER (WHERE status = 'Completed') AS done,
+               SUM(CAST(assessment_score * 100 AS BIGINT)) AS s100, COUNT(assessment_score) AS sn,
+               SUM(feedback_rating) AS fs, COUNT(feedback_rating) AS fn
+        FROM silver GROUP BY ALL),
+r AS (SELECT *, CAST({ratio('done', 'n', scale=10000, places=0)} AS BIGINT) AS rate100 FROM c),
+i AS (SELECT instructor_id, instructor_name, COUNT(*) AS total_courses, SUM(n) AS total_learners,
+             SUM(rate100) AS rs, COUNT(*) AS rn,
+             -- plain means of the per-course means, in floating point
+             SUM(CASE WHEN sn > 0 THEN CAST(s100 AS DOUBLE) / sn END) AS score_means, COUNT(CASE WHEN sn > 0 THEN 1 END) AS scn,
+             SUM(CASE WHEN fn > 0 THEN CAST(fs AS DOUBLE) / fn END) AS feedback_means, COUNT(CASE WHEN fn > 0 THEN 1 END) AS fcn
+      FROM r GROUP BY ALL),
+o AS (SELECT instructor_id, instructor_name, total_courses, total_learners,
+             {ratio('rs', '100 * rn', scale=1)} AS avg_completion_rate_pct,
+             CAST(ROUND(score_means / scn / 100, 2) AS DECIMAL(6,2)) AS avg_assessment_score,
+             ROUND(feedback_means / fcn, 2) AS avg_feedback_rating FROM i)
+SELECT *, CAST(DENSE_RANK() OVER (ORDER BY avg_completion_rate_pct DESC) AS INTEGER) AS rank_by_completion,
+       CASE WHEN avg_completion_rate_pct >= 55 THEN 'Top Performer' WHEN avg_completion_rate_pct >= 40 THEN 'Average'
+            ELSE 'Needs Review' END AS performance_tier
+FROM o
+"""
+
+COURSE_COMPLETION_REPORT_SQL = GOLD_COURSE_COMPLETION_SQL.replace(
+    f"\nSELECT {KEYS}, n AS total_enrolled", f"\n, mart AS (SELECT {KEYS}, n AS total_enrolled", 1) + """)
+SELECT course_title, category, difficulty_level, instructor_name, total_enrolled, total_completed, completion_rate_pct,
+       dropout_rate_pct, CASE WHEN completion_rate_pct >= 60 THEN 'High Completion'
+                              WHEN completion_rate_pct >= 40 THEN 'Moderate' ELSE 'At Risk' END AS completion_flag
+FROM mart
+"""
+
+CATEGORY_COMPLETION_SQL = GOLD_COURSE_COMPLETION_SQL.replace(
+    f"\nSELECT {KEYS}, n AS total_enrolled", f"\n, mart AS (SELECT {KEYS}, n AS total_enrolled", 1) + f""")
+SELECT category, COUNT(DISTINCT course_id) AS total_courses, SUM(total_enrolled) AS total_enrolled,
+       SUM(total_completed) AS total_completed,
+       {ratio('SUM(total_completed)', 'SUM(total_enrolled)')} AS overall_completion_rate_pct,
+       SUM(total_dropped) AS total_dropped
+FROM mart GROUP BY category
+"""
+
+ASSESSMENT_BOTTLENECKS_SQL = GOLD_ASSESSMENT_PERFORMANCE_SQL.replace(
+    f"\nSELECT {KEYS}, n AS total_assessed", f"\n, mart AS (SELECT {KEYS}, n AS total_assessed", 1) + """)
+SELECT course_title, category, difficulty_level, total_assessed, avg_score, pass_rate_pct, avg_attempts,
+       CASE WHEN pass_rate_pct < 50 THEN 'High Difficulty — Bottleneck' WHEN pass_rate_pct < 70 THEN 'Moderate Difficulty'
+            ELSE 'Accessible' END AS difficulty_flag
+FROM mart
+"""
+
+DISENGAGED_LEARNERS_SQL = GOLD_LEARNER_ENGAGEMENT_SQL.replace(
+    "\nSELECT learner_id, learner_name, city", "\n, mart AS (SELECT learner_id, learner_name, city", 1) + """)
+SELECT learner_id, learner_name, city, subscription_type, course_title, category, progress_pct, last_activity_date,
+       days_since_activity, engagement_status FROM mart WHERE engagement_status = 'Disengaged'
+"""
+
+REENROLMENT_OUTCOMES_SQL = GOLD_DROPOUT_REENROLMENT_SQL.replace(
+    "\nSELECT learner_id, learner_name, city", "\n, mart AS (SELECT learner_id, learner_name, city", 1) + f""")
+SELECT is_reenrolment, learner_outcome, COUNT(*) AS learner_count,
+       CAST({ratio('SUM(CAST(assessment_score * 100 AS BIGINT))', '100 * COUNT(assessment_score)', scale=1)}
+            AS DECIMAL(6,2)) AS avg_score,
+       {ratio('SUM(progress_pct)', 'COUNT(progress_pct)', scale=1)} AS avg_progress
+FROM mart GROUP BY 1, 2
+"""
+
+BRONZE_INGEST_SQL = """
+SELECT 'duplicate_enrolment_ids' AS audit,
+       (SELECT COUNT(*) FROM (SELECT enrolment_id FROM enrolment_activity GROUP BY 1 HAVING COUNT(*) > 1)) AS value
+UNION ALL SELECT 'null_instructor_names', COUNT(*) FILTER (WHERE instructor_name IS NULL OR instructor_name = '') FROM courses
+UNION ALL SELECT 'null_assessment_scores', COUNT(*) FILTER (WHERE assessment_score IS NULL OR assessment_score = '')
+          FROM enrolment_activity
+"""
+
+LEARNING_SQL.update({
+    "silver_learners": SILVER_LEARNERS_SQL,
+    "silver_courses": SILVER_COURSES_SQL,
+    "silver_enrolments": SILVER_ENROLMENTS_SQL,
+    "course_completion_report": COURSE_COMPLETION_REPORT_SQL,
+    "category_completion": CATEGORY_COMPLETION_SQL,
+    "assessment_bottlenecks": ASSESSMENT_BOTTLENECKS_SQL,
+    "disengaged_learners": DISENGAGED_LEARNERS_SQL,
+    "reenrolment_outcomes": REENROLMENT_OUTCOMES_SQL,
+    "bronze_ingest": BRONZE_INGEST_SQL,
+})
+
+TOP_INSTRUCTORS_SQL = GOLD_INSTRUCTOR_EFFECTIVENESS_SQL.replace(
+    "\nSELECT *, CAST(DENSE_RANK()", "\n, mart AS (SELECT *, CAST(DENSE_RANK()", 1) + """)
+SELECT rank_by_completion, instructor_name, total_courses, total_learners, avg_completion_rate_pct,
+       avg_assessment_score, avg_feedback_rating, performance_tier
+FROM mart ORDER BY rank_by_completion, instructor_id NULLS LAST, instructor_name NULLS LAST LIMIT 5
+"""
+
+LEARNING_SQL.update({
+    "gold_instructor_effectiveness": GOLD_INSTRUCTOR_EFFECTIVENESS_SQL,
+    "top_instructors": TOP_INSTRUCTORS_SQL,
+})
+
+ACTIVITY_UNPARSABLE_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) FILTER (WHERE NULLIF({c}, '') IS NOT NULL AND "
+    f"{_typed(c).rsplit(' AS ', 1)[0]} IS NULL) AS unparsable_count FROM enrolment_activity"
+    for c in ["enrol_date", "expected_completion_date", "actual_completion_date", "last_activity_date",
+              "progress_pct", "attempts", "feedback_rating", "assessment_score"])
+
+COURSES_MISSING_INSTRUCTOR_SQL = SILVER + """
+SELECT course_id, course_title, instructor_id FROM courses_s WHERE instructor_name IS NULL
+"""
+
+# The streamed outputs end equal to their batch counterparts over all rows read.
+ACTIVITY_STREAM_INGEST_SQL = SILVER_ACTIVITY_SQL
+COURSE_COMPLETION_STREAM_SQL = GOLD_COURSE_COMPLETION_SQL
+
+LEARNING_SQL.update({
+    "activity_unparsable_cells": ACTIVITY_UNPARSABLE_CELLS_SQL,
+    "courses_missing_instructor": COURSES_MISSING_INSTRUCTOR_SQL,
+    "activity_stream_ingest": ACTIVITY_STREAM_INGEST_SQL,
+    "course_completion_stream": COURSE_COMPLETION_STREAM_SQL,
+})
