@@ -340,3 +340,17 @@ FROM orders o JOIN lines l USING (order_id) WHERE o.order_date IS NOT NULL GROUP
 """
 
 SHOP_SQL["regional_revenue_stream"] = REGIONAL_REVENUE_STREAM_SQL
+
+# Violations of appending every raw order line to an empty items table.
+CHECKED_ITEM_APPEND_SQL = LOADED_SHOP + """
+, b AS (SELECT item_id, order_id, product_id, COUNT(*) OVER (PARTITION BY item_id) AS n FROM shop_order_items)
+SELECT item_id, order_id, product_id, 'unknown order' AS reason FROM b
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM orders)
+UNION ALL
+SELECT item_id, order_id, product_id, 'unknown product' FROM b
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)
+UNION ALL
+SELECT item_id, order_id, product_id, 'duplicate key' FROM b WHERE n > 1
+"""
+
+SHOP_SQL["checked_item_append"] = CHECKED_ITEM_APPEND_SQL
