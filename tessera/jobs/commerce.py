@@ -30,8 +30,14 @@ def loaded_plan(spark: SparkSession, root: str) -> ShopTables:
 
 
 def storing_into(spark: SparkSession, folder: str):
-    """A ``store`` hook for :func:`load_checked` that writes under ``folder``."""
+    """A ``store`` hook for :func:`load_checked` that writes under ``folder``.
+
+    Orders are range-partitioned and sorted by order_date before writing, so each file
+    and row group covers a narrow time span and date-range filters (period reports,
+    monthly windows) skip most of them through Parquet min/max statistics."""
     def store(name: str, df: DataFrame) -> DataFrame:
+        if name == "orders":
+            df = df.repartitionByRange("order_date").sortWithinPartitions("order_date")
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
     return store

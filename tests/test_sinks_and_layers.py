@@ -66,3 +66,16 @@ def test_report_batch_records_missing_tables(spark, scratch):
         spark.catalog.dropTempView(view)
     rows = learning_jobs.run_report_batch(spark, tables, os.path.join(scratch, "rep")).collect()
     assert len(rows) == 10 and all(r.succeeded == "No" and r.error for r in rows)
+
+
+def test_shop_flow_writes_every_result(spark, data_dir, scratch):
+    from tessera.jobs import commerce as shop_jobs
+    root = os.path.join(data_dir, "odd")
+    report = {r.output: r.row_count for r in shop_jobs.run_shop_flow(spark, root, scratch).collect()}
+    assert set(report) == {"clean_commerce", "commerce_load_checked", *shop_jobs.ANALYSES}
+    assert all(v is not None for v in report.values())
+    assert spark.read.parquet(os.path.join(scratch, "failures")).count() == 0
+    assert report["revenue_by_category"] == shop_jobs.revenue_by_category(spark, root).count()
+    assert report["bought_together"] == shop_jobs.bought_together(spark, root).count()
+    again = {r.output: r.row_count for r in shop_jobs.run_shop_flow(spark, root, scratch).collect()}
+    assert again == report
