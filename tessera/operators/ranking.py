@@ -111,3 +111,24 @@ def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, n
         F.when(F.col("_rn") > 1, F.col("_lag"))
          .when(F.col(f"_prev_last.{group}") == F.col(group), F.col("_prev_last._v")))
     return patched.drop("_pid", "_lag", "_rn", "_prev_last")
+
+
+def dense_rank_within(df: DataFrame, group: str, value: str, name: str = "rank", descending: bool = True,
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``name``: ``dense_rank()`` of ``value`` within ``group`` (highest first when
+    ``descending``; null values rank last, a null group is one group), without sorting
+    a whole group in one task.
+
+    Distinct (group, value) pairs get global positions from a range-partitioned order;
+    a group's dense rank is its pair's position minus the group's first position plus
+    one. The pairs are joined back null-safely."""
+    order_value = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    pairs = df.select(group, value).distinct()
+    placed = global_position(pairs, [F.col(group).asc_nulls_first(), order_value], name="_pos",
+                             partitions=partitions)
+    starts = placed.groupBy(F.col(group).alias("_g")).agg(F.min("_pos").alias("_start"))
+    ranks = (placed.join(starts, F.col(group).eqNullSafe(F.col("_g")))
+             .select(F.col(group).alias("_rg"), F.col(value).alias("_rv"),
+                     (F.col("_pos") - F.col("_start") + 1).cast("int").alias(name)))
+    joined = df.join(ranks, F.col(group).eqNullSafe(F.col("_rg")) & F.col(value).eqNullSafe(F.col("_rv")))
+    return joined.drop("_rg", "_rv")

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_ratio, line_revenue, month_offset, round_money
-from tessera.operators.ranking import cumulative_by_value, global_position, ntile_of, previous_in_group
+from tessera.operators.ranking import (cumulative_by_value, dense_rank_within, global_position, ntile_of,
+                                       previous_in_group)
 from tessera.plans.commerce.cleaning import UNKNOWN_CUSTOMER
 from tessera.plans.commerce.model import ShopTables
 
@@ -139,13 +140,14 @@ def regional_running_revenue(t: ShopTables) -> DataFrame:
 
 def product_rank_in_category(t: ShopTables) -> DataFrame:
     """Revenue per (category, product name), dense-ranked from highest in its category;
-    products sharing a name merge."""
+    products sharing a name merge. The rank is range-partitioned, so a category holding
+    a large share of all products is not sorted in one task."""
     per = (revenue_per_product(t.items)
            .join(t.products.select("product_id", "category", "product_name"), "product_id")
            .groupBy("category", "product_name").agg(F.sum("revenue").alias("revenue")))
-    rank = F.dense_rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc()))
-    return per.select("category", "product_name", round_money("revenue").alias("total_revenue"),
-                      rank.cast("int").alias("rank_in_category"))
+    ranked = dense_rank_within(per, "category", "revenue", name="rank_in_category")
+    return ranked.select("category", "product_name", round_money("revenue").alias("total_revenue"),
+                         "rank_in_category")
 
 
 def order_gaps(orders: DataFrame, risk_days: float = 30) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import order_timestamp
@@ -60,8 +60,10 @@ def append_violations(batch: DataFrame, target: DataFrame, loaded: ShopTables) -
     orders = loaded.orders.select(F.col("order_id").alias("_ok"), F.lit(True).alias("_o"))
     products = loaded.products.select(F.col("product_id").alias("_pk"), F.lit(True).alias("_p"))
     existing = target.select(F.col("item_id").alias("_ek"), F.lit(True).alias("_e")).distinct()
+    # Copies per key from a grouped count (combined map-side) joined back, not a window.
+    per_key = batch.groupBy(F.col("item_id").alias("_ik")).agg(F.count(F.lit(1)).alias("_n"))
     checked = (batch.select("item_id", "order_id", "product_id")
-               .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("item_id")))
+               .join(per_key, F.col("item_id").eqNullSafe(F.col("_ik")), "left")
                .join(orders, F.col("order_id") == F.col("_ok"), "left")
                .join(products, F.col("product_id") == F.col("_pk"), "left")
                .join(existing, F.col("item_id") == F.col("_ek"), "left"))

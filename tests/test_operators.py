@@ -67,3 +67,14 @@ def test_previous_in_group_matches_lag_with_a_hot_group(spark):
     ours = previous_in_group(df, "g", ["t", "id"], "t", "prev", partitions=9).select("id", "prev")
     ref = df.select("id", F.lag("t").over(Window.partitionBy("g").orderBy("t", "id")).alias("prev"))
     assert sorted(ours.collect()) == sorted(ref.collect())
+
+
+def test_dense_rank_within_matches_window(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["a", "b", "hot", "hot", "hot", None]), rnd.choice([None, 1, 2, 2, 3, 5, 8, -1]), i)
+            for i in range(800)]
+    df = spark.createDataFrame(rows, "g string, v long, id long")
+    from tessera.operators.ranking import dense_rank_within
+    ours = dense_rank_within(df, "g", "v", "r", partitions=6).select("id", "r")
+    ref = df.select("id", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).alias("r"))
+    assert sorted(ours.collect()) == sorted(ref.collect())
