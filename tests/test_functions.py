@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tessera.functions import (email_problem, exact_mean, exact_ratio, iso_date, line_revenue, order_date_form,
                                order_timestamp, parse_decimal, parse_int, title_case_runs)
@@ -69,4 +68,3 @@ def test_line_revenue_is_exact(spark):
     got = [r[0] for r in df.select(line_revenue("q", "p", "d")).collect()]
     assert got == [Decimal("52.473750"), Decimal("-10.100000")]
     assert df.select(line_revenue("q", "p", "d")).schema[0].dataType.simpleString().startswith("decimal")
-    assert F is not None
