@@ -41,8 +41,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job outputs.
 
     Uses ``spark.tessera.output.dir`` when set, else the session's checkpoint folder
-    (``spark.checkpoint.dir``). Only when neither is set (a local run) does it create a
-    private temporary folder and register it as the checkpoint folder.
+    (``spark.checkpoint.dir``). Only a local-mode session without either may fall back
+    to a private temporary folder (registered as its checkpoint folder); on a cluster a
+    machine-local folder would not be shared by the executors, so that is an error.
     """
     explicit = spark.conf.get(OUTPUT_DIR_CONF, None)
     if explicit:
@@ -56,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir or spark.tessera.output.dir to a folder all executors share")
     local = tempfile.mkdtemp(prefix="tessera-")
     sc.setCheckpointDir(local)
     spark.conf.set(OUTPUT_DIR_CONF, local)
