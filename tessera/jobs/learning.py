@@ -268,3 +268,14 @@ def courses_missing_instructor(spark, root):
     with the instructor id they carry."""
     courses = silver.silver_courses(_raw(spark, root, "courses"), _raw(spark, root, "instructors"))
     return courses.filter(F.col("instructor_name").isNull()).select("course_id", "course_title", "instructor_id")
+
+
+def engagement_status_counts(spark, root):
+    """Open enrolments per engagement band (Active, At Risk, Disengaged)."""
+    return quality.value_counts(gold_learner_engagement(spark, root), "engagement_status", "row_count")
+
+
+def dropout_outcome_counts(spark, root):
+    """Latest learner-course pairs per re-enrolment flag and mapped outcome."""
+    mart = gold_dropout_reenrolment(spark, root)
+    return mart.groupBy("is_reenrolment", "learner_outcome").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

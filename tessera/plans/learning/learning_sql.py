@@ -306,3 +306,18 @@ LEARNING_SQL.update({
     "activity_stream_ingest": ACTIVITY_STREAM_INGEST_SQL,
     "course_completion_stream": COURSE_COMPLETION_STREAM_SQL,
 })
+
+ENGAGEMENT_STATUS_COUNTS_SQL = GOLD_LEARNER_ENGAGEMENT_SQL.replace(
+    "\nSELECT learner_id, learner_name, city", "\n, mart AS (SELECT learner_id, learner_name, city", 1) + """)
+SELECT engagement_status, COUNT(*) AS row_count FROM mart GROUP BY 1
+"""
+
+DROPOUT_OUTCOME_COUNTS_SQL = GOLD_DROPOUT_REENROLMENT_SQL.replace(
+    "\nSELECT learner_id, learner_name, city", "\n, mart AS (SELECT learner_id, learner_name, city", 1) + """)
+SELECT is_reenrolment, learner_outcome, COUNT(*) AS row_count FROM mart GROUP BY 1, 2
+"""
+
+LEARNING_SQL.update({
+    "engagement_status_counts": ENGAGEMENT_STATUS_COUNTS_SQL,
+    "dropout_outcome_counts": DROPOUT_OUTCOME_COUNTS_SQL,
+})
