@@ -79,3 +79,29 @@ def test_shop_flow_writes_every_result(spark, data_dir, scratch):
     assert report["bought_together"] == shop_jobs.bought_together(spark, root).count()
     again = {r.output: r.row_count for r in shop_jobs.run_shop_flow(spark, root, scratch).collect()}
     assert again == report
+
+
+def test_sql_batch_binds_parameters_and_records_failures(spark, data_dir, scratch):
+    from tessera.sources import sql_batch
+    root = os.path.join(data_dir, "sf0.01")
+    spark.read.parquet(os.path.join(root, "store_transactions.parquet")).createOrReplaceTempView("tx_view")
+    statements = {
+        "big": "SELECT * FROM tx_view WHERE amount > :low AND region = :region",
+        "broken": "SELECT * FROM no_such_view",
+        "per_store": "SELECT store_id, COUNT(*) AS n FROM tx_view GROUP BY store_id",
+    }
+    rows = sql_batch(spark, statements, os.path.join(scratch, "out"), {"low": 1000, "region": "North"}).collect()
+    assert [(r.name, r.succeeded) for r in rows] == [("big", "Yes"), ("broken", "No"), ("per_store", "Yes")]
+    want = read_source(spark, root, "store_transactions").filter("amount > 1000 AND region = 'North'").count()
+    assert rows[0].row_count == want and rows[1].error
+
+
+def test_csv_readers_infer_types_and_read_many_files(spark, scratch):
+    # Made-up listing cells with quotes and commas.
+    a = spark.createDataFrame([(1, 'x, "y"', 2.5)], "id long, t string, p double")
+    b = spark.createDataFrame([(2, '{"k": [1]}', 3.0)], "id long, t string, p double")
+    write_csv(a, scratch + "/a")
+    write_csv(b, scratch + "/b")
+    both = read_csv(spark, [scratch + "/a", scratch + "/b"], infer_types=True)
+    assert dict(both.dtypes) == {"id": "int", "t": "string", "p": "double"}
+    assert sorted((r.id, r.t) for r in both.collect()) == [(1, 'x, "y"'), (2, '{"k": [1]}')]
