@@ -35,11 +35,14 @@ def storing_into(spark: SparkSession, folder: str):
     Orders are range-partitioned and sorted by order_date before writing, so each file
     and row group covers a narrow time span and date-range filters (period reports,
     monthly windows) skip most of them through Parquet min/max statistics."""
-    def store(name: str, df: DataFrame) -> DataFrame:
-        if name == "orders":
-            df = df.repartitionByRange("order_date").sortWithinPartitions("order_date")
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    def store(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        outputs = {}
+        for name, df in frames.items():
+            if name == "orders":
+                df = df.repartitionByRange("order_date").sortWithinPartitions("order_date")
+            outputs[f"{folder}/{name}"] = df
+        write_tables(outputs)
+        return {name: spark.read.parquet(f"{folder}/{name}") for name in frames}
     return store
 
 

@@ -92,24 +92,25 @@ def _summary(name: str, tagged: DataFrame) -> DataFrame:
                for c in ("rows_in", "rows_loaded", "rows_quarantined")])
 
 
-def load_checked(cleaned: ShopTables, store: Callable[[str, DataFrame], DataFrame] | None = None) -> LoadResult:
+def load_checked(cleaned: ShopTables,
+                 store: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None) -> LoadResult:
     """Typed, key-checked shop tables plus quarantined rows (with ``reason`` and
     ``copies``) and a per-table summary of rows in, loaded and quarantined.
 
-    ``store``, when given, writes a loaded table and returns it read back; orders and
-    products are stored before the order lines are checked against them, so the
-    line check reads stored parents instead of recomputing their plans."""
+    ``store``, when given, writes loaded tables (name -> frame) and returns them read
+    back; customers, products and orders are stored before the order lines are checked
+    against them, so the line check reads stored parents instead of recomputing them."""
     typed = {"customers": typed_customers(cleaned.customers), "products": typed_products(cleaned.products),
              "orders": typed_orders(cleaned.orders), "items": typed_items(cleaned.items)}
     tagged = {name: tag_key_conflicts(df, KEYS[name]) for name, df in typed.items()}
 
-    def loaded(name: str) -> DataFrame:
-        df = tagged[name].filter(F.col("_reason").isNull()).select(*typed[name].columns)
-        return store(name, df) if store else df
+    def loaded(names: tuple[str, ...]) -> dict[str, DataFrame]:
+        frames = {n: tagged[n].filter(F.col("_reason").isNull()).select(*typed[n].columns) for n in names}
+        return store(frames) if store else frames
 
-    parents = {name: loaded(name) for name in ("customers", "products", "orders")}
+    parents = loaded(("customers", "products", "orders"))
     tagged["items"] = tag_foreign_keys(tagged["items"], parents["orders"], parents["products"])
-    tables = ShopTables(items=loaded("items"), **parents)
+    tables = ShopTables(items=loaded(("items",))["items"], **parents)
     quarantine = {name: t.filter(F.col("_reason").isNotNull())
                   .select(*typed[name].columns, F.col("_reason").alias("reason"), F.col("_copies").alias("copies"))
                   for name, t in tagged.items()}
