@@ -55,14 +55,14 @@ def loaded_tables(spark: SparkSession, root: str) -> ShopTables:
     import tessera.plans.commerce.loading as loading_mod
     paths = [f"{root.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
     tag = input_fingerprint(spark, paths, [cleaning, loading_mod, text_mod, dates_mod, numbers_mod])
-    folder = f"{job_dir(spark, 'loaded_shop', root)}/{tag}"
-    def build():
+    base = f"{job_dir(spark, 'loaded_shop', root)}/{tag}"
+    def build(folder: str) -> dict:
         # The store hook writes all four loaded tables as the load runs.
         cleaned, _ = cleaning.clean_shop(raw_tables(spark, root))
         load_checked(cleaned, storing_into(spark, folder))
         return {}
 
-    tables = stored_layer(spark, folder, ["customers", "products", "orders", "items"], build)
+    tables = stored_layer(spark, base, ["customers", "products", "orders", "items"], build)
     return ShopTables(**tables)
 
 

@@ -47,9 +47,9 @@ def silver_enrolments_plan(spark: SparkSession, root: str) -> DataFrame:
     import tessera.operators.dedup as dedup_mod
     paths = [f"{root.rstrip('/')}/{n}.parquet" for n in RAW + ("instructors",)]
     tag = input_fingerprint(spark, paths, [silver, dedup_mod, text_mod, dates_mod, numbers_mod])
-    folder = f"{job_dir(spark, 'silver_layer', root)}/{tag}"
-    return stored_layer(spark, folder, ["silver_enrolments"],
-                        lambda: {"silver_enrolments": silver_plan(spark, root)})["silver_enrolments"]
+    base = f"{job_dir(spark, 'silver_layer', root)}/{tag}"
+    return stored_layer(spark, base, ["silver_enrolments"],
+                        lambda folder: {"silver_enrolments": silver_plan(spark, root)})["silver_enrolments"]
 
 
 # --- layers ---------------------------------------------------------------------------

@@ -3,12 +3,14 @@
 A layer lives in a folder named by a fingerprint of its inputs (path, size and
 modification time of each input table) and of the code that builds it, so a changed
 input or a changed rule builds a fresh layer, and an unchanged one is read back
-instead of being recomputed by each query.
+instead of being recomputed by each query. Versions inside it are published by a
+marker file only once complete.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 from types import ModuleType
 
@@ -30,11 +32,35 @@ def input_fingerprint(spark: SparkSession, paths: list[str], modules: list[Modul
     return digest.hexdigest()[:16]
 
 
-def stored_layer(spark: SparkSession, folder: str, names: list[str],
-                 build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
-    """Read the tables ``names`` under ``folder``; build and write them first when any
-    is missing (a write that stopped midway has no commit marker and is redone)."""
-    if not all(table_exists(spark, f"{folder}/{n}") for n in names):
-        for name, df in build().items():
+def _published(spark: SparkSession, base: str) -> list[str]:
+    fs, hpath = _hadoop_path(spark, base)
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_DONE_*")
+    found = fs.globStatus(pattern) or []
+    return sorted(st.getPath().getName()[len("_DONE_"):] for st in found)
+
+
+def stored_layer(spark: SparkSession, base: str, names: list[str],
+                 build: Callable[[str], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Read the tables ``names`` of the layer under ``base``, building it first when no
+    version has been published.
+
+    A build writes a fresh ``v-<id>`` folder (``build(folder)`` may write tables itself
+    and returns any further frames to write there) and then publishes it by creating
+    the marker ``_DONE_<id>``. Readers use the earliest published version, so a build
+    that stopped midway is never read, concurrent builders never overwrite each other,
+    and nothing is deleted."""
+    published = _published(spark, base)
+    if not published:
+        version = uuid.uuid4().hex[:16]
+        folder = f"{base}/v-{version}"
+        for name, df in build(folder).items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        missing = [n for n in names if not table_exists(spark, f"{folder}/{n}")]
+        if missing:
+            raise RuntimeError(f"layer build did not write {missing}")
+        fs, hpath = _hadoop_path(spark, base)
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, f"_DONE_{version}")
+        fs.create(marker, False).close()
+        published = _published(spark, base)
+    folder = f"{base}/v-{published[0]}"
     return {n: spark.read.parquet(f"{folder}/{n}") for n in names}

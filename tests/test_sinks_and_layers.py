@@ -105,3 +105,18 @@ def test_csv_readers_infer_types_and_read_many_files(spark, scratch):
     both = read_csv(spark, [scratch + "/a", scratch + "/b"], infer_types=True)
     assert dict(both.dtypes) == {"id": "int", "t": "string", "p": "double"}
     assert sorted((r.id, r.t) for r in both.collect()) == [(1, 'x, "y"'), (2, '{"k": [1]}')]
+
+
+def test_stored_layer_publishes_once_and_ignores_unfinished_builds(spark, scratch):
+    from tessera.sources.layers import stored_layer
+    calls = []
+
+    def build(folder):
+        calls.append(folder)
+        return {"t": spark.range(5)}
+
+    # An unfinished build: tables written but never published.
+    spark.range(99).write.parquet(os.path.join(scratch, "v-unfinished", "t"))
+    first = stored_layer(spark, scratch, ["t"], build)["t"]
+    second = stored_layer(spark, scratch, ["t"], build)["t"]
+    assert len(calls) == 1 and first.count() == 5 and second.count() == 5
