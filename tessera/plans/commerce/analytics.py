@@ -70,7 +70,8 @@ def add_months(day: dt.date, months: int) -> dt.date:
     return dt.date(year, month, min(day.day, last_day))
 
 
-def _as_date(value) -> dt.date:
+def as_date(value) -> dt.date:
+    """A date from a date, a datetime or ISO text."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -82,7 +83,7 @@ def monthly_orders(orders: DataFrame, as_of="2026-07-01", months: int = 12) -> D
     """Orders per ``yyyy-MM`` from midnight ``months`` calendar months before ``as_of``,
     with no upper bound. Loaded orders are unique by id, so counting rows counts
     distinct orders. The start is a literal, so the filter reaches the Parquet scan."""
-    start = add_months(_as_date(as_of), -months)
+    start = add_months(as_date(as_of), -months)
     return (_dated(orders)
             .filter(F.col("order_date") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
             .groupBy(F.date_format("order_date", "yyyy-MM").alias("order_month"))

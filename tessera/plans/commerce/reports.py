@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions import line_revenue
 from tessera.functions.numbers import REVENUE_TYPE
-from tessera.plans.commerce.analytics import _as_date, revenue_per_order
+from tessera.plans.commerce.analytics import as_date, revenue_per_order
 from tessera.plans.commerce.model import ShopTables
 
 
 def previous_period(start, end) -> tuple[dt.date, dt.date]:
     """The equal-length range that ends the day before ``start``."""
-    s, e = _as_date(start), _as_date(end)
+    s, e = as_date(start), as_date(end)
     length = (e - s).days + 1
     prev_end = s - dt.timedelta(days=1)
     return prev_end - dt.timedelta(days=length - 1), prev_end
@@ -46,7 +46,7 @@ def _kpis(orders: DataFrame, per_order: DataFrame) -> DataFrame:
 
 def period_kpis(t: ShopTables, start="2026-01-01", end="2026-03-31") -> DataFrame:
     """One row: orders, distinct customers (``UNKNOWN`` is one) and exact revenue."""
-    s, e = _as_date(start), _as_date(end)
+    s, e = as_date(start), as_date(end)
     orders = _period_orders(t.orders, s, e)
     lines = t.items.join(orders.select("order_id"), "order_id", "left_semi")
     return _kpis(orders, revenue_per_order(lines))
@@ -54,7 +54,7 @@ def period_kpis(t: ShopTables, start="2026-01-01", end="2026-03-31") -> DataFram
 
 def period_top_products(t: ShopTables, start="2026-01-01", end="2026-03-31", k: int = 3) -> DataFrame:
     """The k products with the most exact revenue in the range, ties by product_id."""
-    s, e = _as_date(start), _as_date(end)
+    s, e = as_date(start), as_date(end)
     orders = _period_orders(t.orders, s, e).select("order_id")
     per = (t.items.join(orders, "order_id", "left_semi")
            .groupBy("product_id")
@@ -72,7 +72,7 @@ def period_comparison(t: ShopTables, start="2026-01-01", end="2026-03-31") -> Da
     One scan of the orders tags both ranges; revenue is summed per order, then orders
     are reduced per customer (so distinct customers per range are plain counts, with no
     distinct-aggregate expansion) and a single global aggregate gives all six values."""
-    s, e = _as_date(start), _as_date(end)
+    s, e = as_date(start), as_date(end)
     ps, pe = previous_period(s, e)
     cur, prev = _in_range(s, e), _in_range(ps, pe)
     tagged = (t.orders.filter((F.col("status") != "CANCELLED") & (cur | prev))

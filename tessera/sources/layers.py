@@ -16,13 +16,13 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.sources.tables import _hadoop_path, table_exists
+from tessera.sources.tables import hadoop_path, table_exists
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], modules: list[ModuleType]) -> str:
     digest = hashlib.sha1()
     for path in paths:
-        fs, hpath = _hadoop_path(spark, path)
+        fs, hpath = hadoop_path(spark, path)
         status = fs.getFileStatus(hpath)
         summary = fs.getContentSummary(hpath)
         digest.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}".encode())
@@ -33,7 +33,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str], modules: list[Modul
 
 
 def _published(spark: SparkSession, base: str) -> list[str]:
-    fs, hpath = _hadoop_path(spark, base)
+    fs, hpath = hadoop_path(spark, base)
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_DONE_*")
     found = fs.globStatus(pattern) or []
     return sorted(st.getPath().getName()[len("_DONE_"):] for st in found)
@@ -58,7 +58,7 @@ def stored_layer(spark: SparkSession, base: str, names: list[str],
         missing = [n for n in names if not table_exists(spark, f"{folder}/{n}")]
         if missing:
             raise RuntimeError(f"layer build did not write {missing}")
-        fs, hpath = _hadoop_path(spark, base)
+        fs, hpath = hadoop_path(spark, base)
         marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, f"_DONE_{version}")
         fs.create(marker, False).close()
         published = _published(spark, base)
