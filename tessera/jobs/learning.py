@@ -279,3 +279,8 @@ def dropout_outcome_counts(spark, root):
     """Latest learner-course pairs per re-enrolment flag and mapped outcome."""
     mart = gold_dropout_reenrolment(spark, root)
     return mart.groupBy("is_reenrolment", "learner_outcome").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+
+
+def instructor_roster_coverage(spark, root):
+    """Instructors in the lookup without courses, and course instructor ids the lookup lacks."""
+    return silver.instructor_coverage(_raw(spark, root, "courses"), _raw(spark, root, "instructors"))

@@ -321,3 +321,15 @@ LEARNING_SQL.update({
     "engagement_status_counts": ENGAGEMENT_STATUS_COUNTS_SQL,
     "dropout_outcome_counts": DROPOUT_OUTCOME_COUNTS_SQL,
 })
+
+INSTRUCTOR_ROSTER_COVERAGE_SQL = """
+WITH used AS (SELECT NULLIF(instructor_id, '') AS instructor_id, COUNT(*) AS course_rows FROM courses
+              WHERE NULLIF(instructor_id, '') IS NOT NULL GROUP BY 1)
+SELECT COALESCE(u.instructor_id, i.instructor_id) AS instructor_id, i.name_lookup,
+       CAST(COALESCE(u.course_rows, 0) AS BIGINT) AS course_rows,
+       CASE WHEN u.course_rows IS NULL THEN 'no course' ELSE 'missing from lookup' END AS issue
+FROM used u FULL OUTER JOIN instructors i ON u.instructor_id = i.instructor_id
+WHERE u.course_rows IS NULL OR i.name_lookup IS NULL
+"""
+
+LEARNING_SQL["instructor_roster_coverage"] = INSTRUCTOR_ROSTER_COVERAGE_SQL

@@ -136,3 +136,19 @@ def silver_enrolments(activity: DataFrame, learners: DataFrame, courses: DataFra
     return (activity.join(lrn, F.col("learner_id") == F.col("_lid"), "left")
             .join(crs, F.col("course_id") == F.col("_cid"), "left")
             .select(*SILVER_ENROLMENT_COLUMNS))
+
+
+def instructor_coverage(courses: DataFrame, instructors: DataFrame) -> DataFrame:
+    """Roster gaps: lookup instructors with no course row ('no course') and instructor
+    ids used by courses but absent from the lookup ('missing from lookup'), with the
+    number of course rows naming each id. Both sides are catalog-sized."""
+    used = (courses.select(empty_to_null(F.col("instructor_id")).alias("instructor_id"))
+            .filter(F.col("instructor_id").isNotNull())
+            .groupBy("instructor_id").agg(F.count(F.lit(1)).cast("bigint").alias("course_rows")))
+    roster = instructors.select("instructor_id", "name_lookup")
+    both = used.join(roster, "instructor_id", "full_outer")
+    issue = (F.when(F.col("course_rows").isNull(), F.lit("no course"))
+              .when(F.col("name_lookup").isNull(), F.lit("missing from lookup")))
+    return (both.withColumn("issue", issue).filter(F.col("issue").isNotNull())
+            .select("instructor_id", "name_lookup", F.coalesce("course_rows", F.lit(0)).cast("bigint")
+                    .alias("course_rows"), "issue"))
