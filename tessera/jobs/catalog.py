@@ -20,16 +20,20 @@ def clean_catalog(spark, root):
 
 
 def catalog_profile(spark, root):
+    """Per listing column: position, type and non-null count, with the row count."""
     return catalog.catalog_profile(_listings(spark, root))
 
 
 def catalog_duplicate_rows(spark, root):
+    """Row count, distinct whole rows and surplus copies of the listing table."""
     return catalog.catalog_duplicate_rows(_listings(spark, root))
 
 
 def catalog_premium_listings(spark, root):
+    """Cleaned listings priced above 1000, with title, price, rating and seller."""
     return catalog.premium_listings(catalog.clean_catalog(_listings(spark, root)))
 
 
 def catalog_head_tail(spark, root):
+    """The first and last five listings by product id, with their rank from each end."""
     return catalog.head_tail(_listings(spark, root))

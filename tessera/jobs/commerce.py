@@ -20,6 +20,7 @@ PERIOD_START, PERIOD_END = "2026-01-01", "2026-03-31"
 
 
 def raw_tables(spark: SparkSession, root: str) -> ShopTables:
+    """The four raw shop exports under ``root``."""
     return ShopTables.read_raw(spark, root)
 
 
@@ -69,14 +70,17 @@ def loaded_tables(spark: SparkSession, root: str) -> ShopTables:
 # --- cleaning -----------------------------------------------------------------------
 
 def normalize_order_dates(spark, root):
+    """Order dates parsed to zoneless timestamps, with how each text was read."""
     return cleaning.normalize_order_dates(raw_tables(spark, root).orders)
 
 
 def normalize_product_names(spark, root):
+    """Product names title-cased by letter runs, flagged when changed."""
     return cleaning.normalize_product_names(raw_tables(spark, root).products)
 
 
 def invalid_emails(spark, root):
+    """Customers whose email lacks an at sign or a domain, with the reason."""
     return cleaning.invalid_emails(raw_tables(spark, root).customers)
 
 
@@ -91,6 +95,7 @@ def split_orphan_items(spark, root):
 
 
 def commerce_quality_report(spark, root):
+    """Counts of shop data defects found and repaired during cleaning."""
     return cleaning.quality_report(raw_tables(spark, root))
 
 
@@ -113,6 +118,8 @@ def clean_commerce(spark, root):
 
 
 def write_loaded(spark: SparkSession, cleaned: ShopTables, out: str) -> tuple[ShopTables, DataFrame]:
+    """Checked load of ``cleaned`` written under ``out`` (loaded tables, quarantine and
+    summary); returns the stored loaded tables and the summary."""
     result = load_checked(cleaned, storing_into(spark, f"{out}/loaded"))
     outputs = {f"{out}/quarantine/{name}": df for name, df in result.quarantine.items()}
     outputs[f"{out}/load_summary"] = result.summary
@@ -129,10 +136,12 @@ def commerce_load_checked(spark, root):
 
 
 def duplicate_primary_keys(spark, root):
+    """Key values repeated in each raw shop table, with copies and identity."""
     return checks.duplicate_primary_keys(raw_tables(spark, root))
 
 
 def item_rule_violations(spark, root):
+    """Order lines with bad discounts or zero quantity, and future-dated orders."""
     raw = raw_tables(spark, root)
     return checks.item_rule_violations(raw.items, raw.orders, f"{AS_OF} 00:00:00")
 
@@ -153,86 +162,107 @@ def checked_item_append(spark, root):
 # --- analyses -------------------------------------------------------------------------
 
 def revenue_by_category(spark, root):
+    """Total line revenue per product category over the loaded shop tables."""
     return analytics.revenue_by_category(loaded_tables(spark, root))
 
 
 def top_customers(spark, root):
+    """The ten registered customers with the highest total line revenue."""
     return analytics.top_customers(loaded_tables(spark, root))
 
 
 def monthly_orders(spark, root):
+    """Orders per month from twelve months before the as-of date onward."""
     return analytics.monthly_orders(loaded_tables(spark, root).orders, AS_OF)
 
 
 def never_delivered_customers(spark, root):
+    """Registered customers with orders but none delivered."""
     return analytics.never_delivered_customers(loaded_tables(spark, root))
 
 
 def net_returned_products(spark, root):
+    """Products more returned than sold (negative summed quantity)."""
     return analytics.net_returned_products(loaded_tables(spark, root))
 
 
 def return_rate_by_category(spark, root):
+    """Returned units as a share of all units moved, per category."""
     return analytics.return_rate_by_category(loaded_tables(spark, root))
 
 
 def regional_running_revenue(spark, root):
+    """Daily revenue per region with its running total."""
     return analytics.regional_running_revenue(loaded_tables(spark, root))
 
 
 def product_rank_in_category(spark, root):
+    """Revenue per product name, dense-ranked within its category."""
     return analytics.product_rank_in_category(loaded_tables(spark, root))
 
 
 def order_gaps(spark, root):
+    """Days between a customer's consecutive orders, with an at-risk flag."""
     return analytics.order_gaps(loaded_tables(spark, root).orders)
 
 
 def monthly_spend_segments(spark, root):
+    """Customers per month in High, Medium and Low spend bands."""
     return analytics.monthly_spend_segments(loaded_tables(spark, root))
 
 
 def ltv_quartiles(spark, root):
+    """Customers in four near-equal lifetime-value quartiles, Platinum to Bronze."""
     return analytics.ltv_quartiles(loaded_tables(spark, root))
 
 
 def yoy_revenue(spark, root):
+    """Monthly revenue beside the same month a year earlier, with growth."""
     return analytics.yoy_revenue(loaded_tables(spark, root))
 
 
 def category_shift(spark, root):
+    """Each customer's first and last purchased category and whether it changed."""
     return analytics.category_shift(loaded_tables(spark, root))
 
 
 def revenue_pareto(spark, root):
+    """Customers by revenue with cumulative revenue and cumulative share."""
     return analytics.revenue_pareto(loaded_tables(spark, root))
 
 
 def cohort_retention(spark, root):
+    """Registration-month cohorts ordering 0 to 3 months after registering."""
     return analytics.cohort_retention(loaded_tables(spark, root))
 
 
 def bought_together(spark, root):
+    """Product pairs bought in the same order, counted over line pairs."""
     return analytics.bought_together(loaded_tables(spark, root))
 
 
 def ltv_quartiles_approx(spark, root):
+    """Lifetime-value quartiles from approximate cut points, without a global sort."""
     return approximate.ltv_quartiles_approx(loaded_tables(spark, root))
 
 
 def monthly_active_customers_approx(spark, root):
+    """Approximate distinct known customers ordering in each month."""
     return approximate.monthly_active_customers_approx(loaded_tables(spark, root).orders)
 
 
 def period_kpis(spark, root):
+    """Orders, customers and revenue of non-cancelled orders in the report period."""
     return reports.period_kpis(loaded_tables(spark, root), PERIOD_START, PERIOD_END)
 
 
 def period_top_products(spark, root):
+    """The three products with the most revenue in the report period."""
     return reports.period_top_products(loaded_tables(spark, root), PERIOD_START, PERIOD_END)
 
 
 def period_comparison(spark, root):
+    """Period KPIs against the previous equal-length period, with change in percent."""
     return reports.period_comparison(loaded_tables(spark, root), PERIOD_START, PERIOD_END)
 
 
@@ -303,10 +333,12 @@ def run_shop_flow(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def commerce_full_run(spark, root):
+    """The whole shop flow (clean, load, analyses, period report), each result written; returns rows per output."""
     return run_shop_flow(spark, root, job_dir(spark, "commerce_full_run", root))
 
 
 def generate_commerce(spark, root):
+    """Generates shop tables as large as the inputs from a seed; returns their row counts."""
     from tessera.plans.commerce.generator import generate_from_tables
     out = job_dir(spark, "generate_commerce", root)
     return generate_from_tables(spark, root, out)

@@ -55,6 +55,7 @@ def silver_enrolments_plan(spark: SparkSession, root: str) -> DataFrame:
 # --- layers ---------------------------------------------------------------------------
 
 def write_bronze(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -> dict[str, str]:
+    """Land the three raw tables under ``<out>/bronze`` as concurrent writes."""
     paths = {name: f"{out}/bronze/{name}" for name in RAW}
     write_tables({paths[name]: bronze.land(_raw(spark, root, name), ingested_at) for name in RAW})
     return paths
@@ -69,95 +70,117 @@ def bronze_ingest(spark, root):
 
 
 def silver_learners(spark, root):
+    """Typed learners: registration date parsed, other columns as text."""
     return silver.silver_learners(_raw(spark, root, "learners"))
 
 
 def silver_courses(spark, root):
+    """Typed courses with instructor names backfilled from the lookup."""
     return silver.silver_courses(_raw(spark, root, "courses"), _raw(spark, root, "instructors"))
 
 
 def silver_activity(spark, root):
+    """Typed activity, one row per enrolment id (earliest record wins)."""
     return silver.silver_activity(_raw(spark, root, "enrolment_activity"))
 
 
 def silver_enrolments(spark, root):
+    """The 26-column silver enrolment table (stored once per input state)."""
     return silver_enrolments_plan(spark, root)
 
 
 def gold_course_completion(spark, root):
+    """Course completion mart over the stored silver enrolments."""
     return gold.gold_course_completion(silver_enrolments_plan(spark, root))
 
 
 def gold_learner_engagement(spark, root):
+    """Open enrolments with idle days and an engagement band."""
     return gold.gold_learner_engagement(silver_enrolments_plan(spark, root))
 
 
 def gold_instructor_effectiveness(spark, root):
+    """Per instructor completion, score and feedback means, rank and tier."""
     return gold.gold_instructor_effectiveness(silver_enrolments_plan(spark, root))
 
 
 def gold_assessment_performance(spark, root):
+    """Per course assessment counts, score statistics, pass rate and difficulty."""
     return gold.gold_assessment_performance(silver_enrolments_plan(spark, root))
 
 
 def gold_dropout_reenrolment(spark, root):
+    """Latest enrolment per learner and course with re-enrolment flag and outcome."""
     return gold.gold_dropout_reenrolment(silver_enrolments_plan(spark, root))
 
 
 # --- reports --------------------------------------------------------------------------
 
 def course_completion_report(spark, root):
+    """Completion report from the mart, highest completion rate first."""
     return reports.course_completion_report(gold_course_completion(spark, root))
 
 
 def repeat_enrolments(spark, root):
+    """Learner and course pairs with more than one enrolment row."""
     return reports.repeat_enrolments(silver_enrolments_plan(spark, root))
 
 
 def course_rank_in_category(spark, root):
+    """Completion rate per course group, dense-ranked within its category."""
     return reports.course_rank_in_category(silver_enrolments_plan(spark, root))
 
 
 def latest_enrolments(spark, root):
+    """Latest enrolment per learner and course, labelled by attempts."""
     return reports.latest_enrolments(silver_enrolments_plan(spark, root))
 
 
 def assessment_bottlenecks(spark, root):
+    """Assessment report with difficulty labels, lowest pass rate first."""
     return reports.assessment_bottlenecks(gold_assessment_performance(spark, root))
 
 
 def disengaged_learners(spark, root):
+    """Open enrolments banded Disengaged, longest idle first."""
     return reports.disengaged_learners(gold_learner_engagement(spark, root))
 
 
 def top_instructors(spark, root):
+    """The first five instructors by completion rank."""
     return reports.top_instructors(gold_instructor_effectiveness(spark, root))
 
 
 def category_completion(spark, root):
+    """Enrolment-weighted completion rate per category."""
     return reports.category_completion(gold_course_completion(spark, root))
 
 
 def reenrolment_outcomes(spark, root):
+    """Pairs, mean score and mean progress per re-enrolment flag and outcome."""
     return reports.reenrolment_outcomes(gold_dropout_reenrolment(spark, root))
 
 
 def city_completion(spark, root):
+    """Distinct learners, enrolments and completion rate per learner city."""
     return reports.city_completion(silver_enrolments_plan(spark, root))
 
 
 # --- audits ---------------------------------------------------------------------------
 
 def silver_dedup_audit(spark, root):
+    """Activity rows before and after keeping one row per enrolment id."""
     return silver.dedup_audit(_raw(spark, root, "enrolment_activity"))
 
 
 def enrolment_null_counts(spark, root):
+    """Missing (null or empty) cells per raw activity column."""
     return quality.null_counts(_raw(spark, root, "enrolment_activity")).select(
         "column_name", F.col("null_count").cast("bigint"), F.col("row_count").cast("bigint"))
 
 
 def duplicate_enrolment_keys(spark, root):
+    """Enrolment ids on more than one raw row, with copies and distinct versions."""
     return quality.repeated_keys(_raw(spark, root, "enrolment_activity"), "enrolment_id")
 
 
@@ -176,6 +199,7 @@ def frequent_cities(spark, root, min_rows: int = 100):
 
 
 def status_counts(spark, root):
+    """Rows per enrolment status value, exactly as written."""
     return quality.value_counts(silver_enrolments_plan(spark, root), "status", "row_count")
 
 
@@ -221,10 +245,12 @@ def refresh(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -
 
 
 def learning_full_refresh(spark, root):
+    """Raw to bronze, silver and the five gold marts, each written whole; returns rows per table."""
     return refresh(spark, root, job_dir(spark, "learning_full_refresh", root))
 
 
 def stored_tables(out: str) -> dict[str, str]:
+    """View name -> path of the silver and gold tables a refresh wrote under ``out``."""
     tables = {"silver_enrolments": f"{out}/silver/silver_enrolments"}
     tables.update({name: f"{out}/gold/{name}" for name in GOLD})
     return tables
