@@ -354,3 +354,43 @@ SELECT item_id, order_id, product_id, 'duplicate key' FROM b WHERE n > 1
 """
 
 SHOP_SQL["checked_item_append"] = CHECKED_ITEM_APPEND_SQL
+
+# Rows written per step by the end-to-end shop run.
+_RUN_STEPS = ["clean_commerce", "commerce_load_checked", "revenue_by_category", "top_customers", "monthly_orders",
+              "never_delivered_customers", "net_returned_products", "return_rate_by_category",
+              "regional_running_revenue", "product_rank_in_category", "order_gaps", "monthly_spend_segments",
+              "ltv_quartiles", "yoy_revenue", "category_shift", "revenue_pareto", "cohort_retention",
+              "bought_together", "period_comparison", "period_top_products"]
+COMMERCE_FULL_RUN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS output, (SELECT COUNT(*) FROM ({SHOP_SQL[name]})) AS row_count" for name in _RUN_STEPS)
+
+# Distinct rejected versions with their reason and raw row count.
+SHOP_QUARANTINE_SQL = LOADED_SHOP + """
+, q AS (
+  SELECT 'customers' AS table_name, customer_id AS key_value,
+         CASE WHEN customer_id IS NULL THEN 'null key' ELSE 'conflicting key' END AS reason,
+         (SELECT COUNT(*) FROM typed_customers t WHERE t IS NOT DISTINCT FROM v) AS copies
+  FROM (SELECT * EXCLUDE (nv) FROM v_customers WHERE nv > 1 OR customer_id IS NULL) v
+  UNION ALL
+  SELECT 'products', product_id, CASE WHEN product_id IS NULL THEN 'null key' ELSE 'conflicting key' END,
+         (SELECT COUNT(*) FROM typed_products t WHERE t IS NOT DISTINCT FROM v)
+  FROM (SELECT * EXCLUDE (nv) FROM v_products WHERE nv > 1 OR product_id IS NULL) v
+  UNION ALL
+  SELECT 'orders', order_id, CASE WHEN order_id IS NULL THEN 'null key' ELSE 'conflicting key' END,
+         (SELECT COUNT(*) FROM typed_orders t WHERE t IS NOT DISTINCT FROM v)
+  FROM (SELECT * EXCLUDE (nv) FROM v_orders WHERE nv > 1 OR order_id IS NULL) v
+  UNION ALL
+  SELECT 'items', item_id,
+         CASE WHEN item_id IS NULL THEN 'null key' WHEN nv > 1 THEN 'conflicting key'
+              WHEN order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM orders) THEN 'unknown order'
+              ELSE 'unknown product' END,
+         (SELECT COUNT(*) FROM typed_items t WHERE t IS NOT DISTINCT FROM v.r)
+  FROM (SELECT *, struct_pack(item_id, order_id, product_id, quantity, unit_price, discount_percent) AS r
+        FROM v_items) v
+  WHERE item_id IS NULL OR nv > 1
+     OR (order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM orders))
+     OR (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products)))
+SELECT table_name, key_value, reason, CAST(copies AS BIGINT) AS copies FROM q
+"""
+
+SHOP_SQL.update({"commerce_full_run": COMMERCE_FULL_RUN_SQL, "shop_quarantine": SHOP_QUARANTINE_SQL})

@@ -333,3 +333,36 @@ WHERE u.course_rows IS NULL OR i.name_lookup IS NULL
 """
 
 LEARNING_SQL["instructor_roster_coverage"] = INSTRUCTOR_ROSTER_COVERAGE_SQL
+
+
+def _count(sql: str) -> str:
+    return f"(SELECT COUNT(*) FROM ({sql}))"
+
+
+# Rows written per table by the full refresh: bronze keeps every raw row.
+LEARNING_FULL_REFRESH_SQL = " UNION ALL ".join(
+    [f"SELECT 'bronze' AS layer, '{t}' AS table_name, (SELECT COUNT(*) FROM {t}) AS row_count"
+     for t in ("learners", "courses", "enrolment_activity")]
+    + [f"SELECT 'silver', 'silver_enrolments', {_count(SILVER_ENROLMENTS_SQL)}"]
+    + [f"SELECT 'gold', '{name}', {_count(sql)}" for name, sql in (
+        ("gold_course_completion", GOLD_COURSE_COMPLETION_SQL),
+        ("gold_learner_engagement", GOLD_LEARNER_ENGAGEMENT_SQL),
+        ("gold_instructor_effectiveness", GOLD_INSTRUCTOR_EFFECTIVENESS_SQL),
+        ("gold_assessment_performance", GOLD_ASSESSMENT_PERFORMANCE_SQL),
+        ("gold_dropout_reenrolment", GOLD_DROPOUT_REENROLMENT_SQL))])
+
+# The ten reports in batch order, each succeeding with its row count.
+SQL_REPORT_BATCH_SQL = " UNION ALL ".join(
+    f"SELECT CAST({seq} AS INTEGER) AS seq, '{name}' AS report, 'Yes' AS succeeded, {_count(sql)} AS row_count, "
+    f"CAST(NULL AS VARCHAR) AS error"
+    for seq, (name, sql) in enumerate((
+        ("course_completion_report", COURSE_COMPLETION_REPORT_SQL), ("repeat_enrolments", REPEAT_ENROLMENTS_SQL),
+        ("course_rank_in_category", COURSE_RANK_IN_CATEGORY_SQL), ("latest_enrolments", LATEST_ENROLMENTS_SQL),
+        ("assessment_bottlenecks", ASSESSMENT_BOTTLENECKS_SQL), ("disengaged_learners", DISENGAGED_LEARNERS_SQL),
+        ("top_instructors", TOP_INSTRUCTORS_SQL), ("category_completion", CATEGORY_COMPLETION_SQL),
+        ("reenrolment_outcomes", REENROLMENT_OUTCOMES_SQL), ("city_completion", CITY_COMPLETION_SQL)), start=1))
+
+LEARNING_SQL.update({
+    "learning_full_refresh": LEARNING_FULL_REFRESH_SQL,
+    "sql_report_batch": SQL_REPORT_BATCH_SQL,
+})
