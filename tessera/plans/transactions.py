@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 from tessera.operators.dedup import first_per_key
 
+# Prices are summed and averaged as decimals, so results do not depend on the order in
+# which partitions are combined; they are presented as double.
+_EXACT = "decimal(38,10)"
+
+
+def _sum_price(col: str = "price"):
+    return F.sum(F.col(col).cast(_EXACT)).cast("double")
+
+
+def _avg_price(col: str = "price"):
+    return F.avg(F.col(col).cast(_EXACT)).cast("double")
+
 
 def store_revenue(txns: DataFrame) -> DataFrame:
     """Remove exact duplicate rows, *then* treat missing price as 0, and sum per store.
     The order matters: rows differing only in null versus 0 price both stay."""
     deduped = txns.dropDuplicates().na.fill({"price": 0.0})
-    return deduped.groupBy("store_id").agg(F.sum("price").alias("total_revenue"))
+    return deduped.groupBy("store_id").agg(_sum_price().alias("total_revenue"))
 
 
 def with_user_id(txns: DataFrame) -> DataFrame:
@@ -40,12 +52,12 @@ def region_or_priority(txns: DataFrame, region: str = "North", priority: str = "
 
 def store_price_stats(txns: DataFrame) -> DataFrame:
     return txns.groupBy("store_id").agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-                                        F.avg("price").alias("avg_price"))
+                                        _avg_price().alias("avg_price"))
 
 
 def price_summary(txns: DataFrame) -> DataFrame:
     return txns.agg(F.min("price").alias("min_price"), F.max("price").alias("max_price"),
-                    F.avg("price").alias("avg_price"))
+                    _avg_price().alias("avg_price"))
 
 
 def complete_rows(txns: DataFrame) -> DataFrame:

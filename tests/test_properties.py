@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions import title_case_runs
 from tessera.jobs import commerce as shop_jobs
 from tessera.jobs import learning as learning_jobs
+from tessera.jobs import transactions as tx_jobs
 from tessera.plans.commerce import cleaning
 from tessera.plans.commerce.model import ShopTables
 
@@ -42,7 +43,8 @@ def test_cleaning_is_idempotent_and_split_is_lossless(spark, data_dir):
 def test_results_do_not_depend_on_partition_count(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     jobs = [shop_jobs.ltv_quartiles, shop_jobs.revenue_pareto, shop_jobs.order_gaps,
-            shop_jobs.product_rank_in_category, learning_jobs.latest_enrolments]
+            shop_jobs.product_rank_in_category, learning_jobs.latest_enrolments, tx_jobs.store_revenue,
+            tx_jobs.store_price_stats, learning_jobs.gold_instructor_effectiveness]
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
         results = []
