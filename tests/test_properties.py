@@ -50,7 +50,8 @@ def test_results_do_not_depend_on_partition_count(spark, data_dir):
         results = []
         for parts in ("1", "13"):
             spark.conf.set("spark.sql.shuffle.partitions", parts)
-            results.append([sorted(job(spark, root).collect()) for job in jobs])
+            results.append([sorted(job(spark, root).collect(), key=lambda r: tuple((v is None, str(v)) for v in r))
+                            for job in jobs])
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
