@@ -356,3 +356,9 @@ def shop_quarantine(spark, root):
                              "CAST(copies AS BIGINT) AS copies")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def order_cadence(spark, root):
+    """Per customer type: gap count, mean gap and approximate median and 90th percentile
+    days between a customer's consecutive orders."""
+    return approximate.order_cadence(loaded_tables(spark, root))

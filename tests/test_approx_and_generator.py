@@ -48,3 +48,27 @@ def test_generator_is_seeded_and_dirty(spark):
     assert 0.04 < forms["day_first"] / 4000 < 0.12 and "unparsable" not in forms
     loaded = load_checked(cleaning.clean_shop(raw)[0])
     assert {r.table_name: r.rows_quarantined for r in loaded.summary.collect()}["items"] == 0
+
+
+def test_order_cadence_quantiles_within_rank_error(spark, data_dir):
+    import bisect
+    from decimal import Decimal
+    t = shop_jobs.loaded_tables(spark, os.path.join(data_dir, "sf0.01"))
+    got = {r.customer_type: r for r in approximate.order_cadence(t).collect()}
+    gaps = (analytics.order_gaps(t.orders).join(t.customers.select("customer_id", "customer_type"), "customer_id")
+            .select("customer_type", "days_gap").collect())
+    by_type = {}
+    for r in gaps:
+        by_type.setdefault(r.customer_type, []).append(r.days_gap)
+    assert set(got) == set(by_type)
+    for kind, values in by_type.items():
+        values.sort()
+        n = len(values)
+        row = got[kind]
+        assert row.gaps == n
+        exact_mean = (sum(Decimal(str(v)) for v in values) / n).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        assert row.mean_gap_days == float(exact_mean)
+        for q, value in ((0.5, row.median_gap_days), (0.9, row.p90_gap_days)):
+            rank_lo, rank_hi = bisect.bisect_left(values, value), bisect.bisect_right(values, value)
+            target = q * n
+            assert rank_lo - 0.001 * n - 1 <= target <= rank_hi + 0.001 * n + 1, (kind, q)
