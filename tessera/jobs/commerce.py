@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,24 +48,40 @@ def storing_into(spark: SparkSession, folder: str):
     return store
 
 
-def loaded_tables(spark: SparkSession, root: str) -> ShopTables:
-    """The loaded shop tables every analysis reads: built once per input state (and
-    code version) and stored, then read back as typed Parquet."""
+QUARANTINE_TABLES = ("customers", "products", "orders", "items")
+
+
+def shop_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The stored shop layer: the four loaded tables, the quarantined rows of each
+    (``quarantine_<table>``) and the load summary, built once per input state and code
+    version and read back as Parquet."""
     import tessera.functions.dates as dates_mod
     import tessera.functions.numbers as numbers_mod
     import tessera.functions.text as text_mod
     import tessera.plans.commerce.loading as loading_mod
     paths = [f"{root.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
-    tag = input_fingerprint(spark, paths, [cleaning, loading_mod, text_mod, dates_mod, numbers_mod])
+    tag = input_fingerprint(spark, paths, [cleaning, loading_mod, text_mod, dates_mod, numbers_mod,
+                                           sys.modules[__name__]])
     base = f"{job_dir(spark, 'loaded_shop', root)}/{tag}"
+
     def build(folder: str) -> dict:
-        # The store hook writes all four loaded tables as the load runs.
+        # The store hook writes the four loaded tables as the load runs; the quarantine
+        # and summary read the stored parents.
         cleaned, _ = cleaning.clean_shop(raw_tables(spark, root))
-        load_checked(cleaned, storing_into(spark, folder))
-        return {}
+        result = load_checked(cleaned, storing_into(spark, folder))
+        frames = {f"quarantine_{n}": df for n, df in result.quarantine.items()}
+        frames["load_summary"] = result.summary
+        return frames
 
-    tables = stored_layer(spark, base, ["customers", "products", "orders", "items"], build)
-    return ShopTables(**tables)
+    names = ["customers", "products", "orders", "items", "load_summary",
+             *[f"quarantine_{n}" for n in QUARANTINE_TABLES]]
+    return stored_layer(spark, base, names, build)
+
+
+def loaded_tables(spark: SparkSession, root: str) -> ShopTables:
+    """The loaded shop tables every analysis reads, from the stored shop layer."""
+    layer = shop_layer(spark, root)
+    return ShopTables(*(layer[n] for n in ("customers", "products", "orders", "items")))
 
 
 # --- cleaning -----------------------------------------------------------------------
@@ -347,10 +364,10 @@ def generate_commerce(spark, root):
 def shop_quarantine(spark, root):
     """Rows the checked load set aside, one row per distinct rejected version: table,
     key, reason and how many raw rows it stands for."""
-    cleaned, _ = cleaning.clean_shop(raw_tables(spark, root))
-    result = load_checked(cleaned)
+    layer = shop_layer(spark, root)
     out = None
-    for name, df in result.quarantine.items():
+    for name in QUARANTINE_TABLES:
+        df = layer[f"quarantine_{name}"]
         key = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "items": "item_id"}[name]
         part = df.selectExpr(f"'{name}' AS table_name", f"{key} AS key_value", "reason",
                              "CAST(copies AS BIGINT) AS copies")

@@ -16,7 +16,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.sources.tables import hadoop_path, table_exists
+from tessera.sources.tables import hadoop_path, table_exists, write_tables
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], modules: list[ModuleType]) -> str:
@@ -53,8 +53,7 @@ def stored_layer(spark: SparkSession, base: str, names: list[str],
     if not published:
         version = uuid.uuid4().hex[:16]
         folder = f"{base}/v-{version}"
-        for name, df in build(folder).items():
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        write_tables({f"{folder}/{name}": df for name, df in build(folder).items()})
         missing = [n for n in names if not table_exists(spark, f"{folder}/{n}")]
         if missing:
             raise RuntimeError(f"layer build did not write {missing}")
