@@ -78,3 +78,43 @@ def test_dense_rank_within_matches_window(spark):
     ours = dense_rank_within(df, "g", "v", "r", partitions=6).select("id", "r")
     ref = df.select("id", F.dense_rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())).alias("r"))
     assert sorted(ours.collect()) == sorted(ref.collect())
+
+
+def test_first_per_key_with_a_hot_key_matches_brute_force(spark):
+    rnd = random.Random(21)
+    rows = [("hot" if i % 3 == 0 else f"k{rnd.randint(1, 200)}", rnd.choice([None, 1, 2, 3]), rnd.randint(0, 9), i)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, d long, t long, id long")
+    got = {r.k: r.id for r in first_per_key(df, ["k"], [F.col("d"), F.col("t")]).collect()}
+
+    def sort_key(r):
+        return (r[1] is not None, r[1] if r[1] is not None else 0, r[2], r[3])
+    want = {}
+    for r in sorted(rows, key=sort_key):
+        want.setdefault(r[0], r[3])
+    assert got == want
+
+
+def test_pair_counts_with_a_hot_order_match_brute_force(spark):
+    from collections import Counter
+    from itertools import combinations
+
+    from tessera.plans.commerce import analytics
+    from tessera.plans.commerce.model import ShopTables
+    rnd = random.Random(4)
+    lines = [("O1" if i < 400 else f"O{rnd.randint(2, 60)}", f"P{rnd.randint(1, 25):02d}") for i in range(1200)]
+    items = spark.createDataFrame([(f"I{i}", o, p, 1, 1.0, 0.0) for i, (o, p) in enumerate(lines)],
+                                  "item_id string, order_id string, product_id string, quantity int, "
+                                  "unit_price double, discount_percent double")
+    products = spark.createDataFrame([(f"P{i:02d}", f"n{i}") for i in range(1, 26)], "product_id string, product_name string")
+    t = ShopTables(None, products, None, items)
+    got = {(r.product_a, r.product_b): r.times_bought_together for r in analytics.bought_together(t).collect()}
+    by_order = {}
+    for o, p in lines:
+        by_order.setdefault(o, []).append(p)
+    want = Counter()
+    for products_ in by_order.values():
+        for a, b in combinations(products_, 2):
+            if a != b:
+                want[tuple(sorted((a, b)))] += 1
+    assert got == dict(want)
