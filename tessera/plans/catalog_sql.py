@@ -12,8 +12,8 @@ LISTING_COLUMNS = [
 ]
 
 CATALOG_DUPLICATE_ROWS_SQL = """
-SELECT CAST(COUNT(*) AS BIGINT) AS row_count, CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM catalog_listings)) AS BIGINT)
-       AS distinct_rows,
+SELECT CAST(COUNT(*) AS BIGINT) AS row_count,
+       CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM catalog_listings)) AS BIGINT) AS distinct_rows,
        CAST(COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM catalog_listings)) AS BIGINT) AS duplicate_rows
 FROM catalog_listings
 """
@@ -37,7 +37,8 @@ SELECT product_id, title, initial_price, rating, seller_name FROM ({CLEAN_CATALO
 """
 
 CATALOG_HEAD_TAIL_SQL = """
-SELECT 'head' AS "end", CAST(ROW_NUMBER() OVER (ORDER BY product_id) AS INTEGER) AS rank, product_id, title, initial_price
+SELECT 'head' AS "end", CAST(ROW_NUMBER() OVER (ORDER BY product_id) AS INTEGER) AS rank,
+       product_id, title, initial_price
 FROM (SELECT * FROM catalog_listings ORDER BY product_id LIMIT 5)
 UNION ALL
 SELECT 'tail', CAST(ROW_NUMBER() OVER (ORDER BY product_id DESC) AS INTEGER), product_id, title, initial_price

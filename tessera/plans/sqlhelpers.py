@@ -42,7 +42,8 @@ def iso_date(x: str) -> str:
 
 
 def int_text(x: str) -> str:
-    return rf"(CASE WHEN regexp_full_match({x}, '\s*[+-]?\d+\s*') THEN TRY_CAST(regexp_replace({x}, '\s', '', 'g') AS INTEGER) END)"
+    return (rf"(CASE WHEN regexp_full_match({x}, '\s*[+-]?\d+\s*') "
+            rf"THEN TRY_CAST(regexp_replace({x}, '\s', '', 'g') AS INTEGER) END)")
 
 
 def dec_text(x: str, p: int, s: int) -> str:

@@ -15,9 +15,11 @@ WHERE region = 'West' AND product_category IS NOT NULL GROUP BY 1
 COMPLETED_LARGE_TRANSACTIONS_SQL = "SELECT * FROM store_transactions WHERE status = 'Completed' AND amount > 1000"
 NORTH_OR_HIGH_PRIORITY_SQL = "SELECT * FROM store_transactions WHERE region = 'North' OR priority = 'High'"
 STORE_PRICE_STATS_SQL = """
-SELECT store_id, MIN(price) AS min_price, MAX(price) AS max_price, AVG(price) AS avg_price FROM store_transactions GROUP BY 1
+SELECT store_id, MIN(price) AS min_price, MAX(price) AS max_price, AVG(price) AS avg_price
+FROM store_transactions GROUP BY 1
 """
-PRICE_SUMMARY_SQL = "SELECT MIN(price) AS min_price, MAX(price) AS max_price, AVG(price) AS avg_price FROM store_transactions"
+PRICE_SUMMARY_SQL = ("SELECT MIN(price) AS min_price, MAX(price) AS max_price, AVG(price) AS avg_price "
+                     "FROM store_transactions")
 DROP_INCOMPLETE_TRANSACTIONS_SQL = """
 SELECT * FROM store_transactions WHERE txn_id IS NOT NULL AND user_id IS NOT NULL AND store_id IS NOT NULL
   AND transaction_date IS NOT NULL AND amount IS NOT NULL AND price IS NOT NULL AND status IS NOT NULL

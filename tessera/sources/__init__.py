@@ -14,6 +14,7 @@ from tessera.sources.csv import read_csv, read_csv_text, write_csv
 from tessera.sources.sql_batch import sql_batch
 
 __all__ = [
-    "layer_path", "path_exists", "read_layer", "read_source", "register_views", "table_exists", "write_table", "write_tables",
+    "layer_path", "path_exists", "read_layer", "read_source", "register_views", "table_exists",
+    "write_table", "write_tables",
     "read_csv", "read_csv_text", "write_csv", "sql_batch",
 ]
