@@ -17,24 +17,24 @@ _ROUND_TRIP = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", null_token: str = NULL_TOKEN) -> str:
     """Write with a header and no index column, replacing earlier output.
 
     Leading and trailing spaces are kept (Spark trims them by default); empty text is
-    written as ``""`` and null as the null token.
+    written as ``""`` and null as ``null_token``.
     """
     (df.write.mode(mode)
        .options(**_ROUND_TRIP)
        .option("ignoreLeadingWhiteSpace", "false")
        .option("ignoreTrailingWhiteSpace", "false")
        .option("emptyValue", '""')
-       .option("nullValue", NULL_TOKEN)
+       .option("nullValue", null_token)
        .csv(path))
     return path
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
-             infer_types: bool = False) -> DataFrame:
+             infer_types: bool = False, null_token: str = NULL_TOKEN) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or any quoted CSV with a header).
 
     With ``schema`` the types are declared; with ``infer_types`` Spark samples them
@@ -44,7 +44,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .option("emptyValue", "")
-              .option("nullValue", NULL_TOKEN))
+              .option("nullValue", null_token))
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -52,9 +52,10 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return reader.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Raw landing read: every column as text, empty cells as null."""
+def read_csv_text(spark: SparkSession, path: str | list[str], null_token: str = "") -> DataFrame:
+    """Raw landing read: every column as text; cells equal to ``null_token`` (by default
+    empty cells) become null."""
     return (spark.read.options(**_ROUND_TRIP)
             .option("inferSchema", "false")
-            .option("nullValue", "")
+            .option("nullValue", null_token)
             .csv(path))
