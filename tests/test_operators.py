@@ -106,7 +106,8 @@ def test_pair_counts_with_a_hot_order_match_brute_force(spark):
     items = spark.createDataFrame([(f"I{i}", o, p, 1, 1.0, 0.0) for i, (o, p) in enumerate(lines)],
                                   "item_id string, order_id string, product_id string, quantity int, "
                                   "unit_price double, discount_percent double")
-    products = spark.createDataFrame([(f"P{i:02d}", f"n{i}") for i in range(1, 26)], "product_id string, product_name string")
+    products = spark.createDataFrame([(f"P{i:02d}", f"n{i}") for i in range(1, 26)],
+                                     "product_id string, product_name string")
     t = ShopTables(None, products, None, items)
     got = {(r.product_a, r.product_b): r.times_bought_together for r in analytics.bought_together(t).collect()}
     by_order = {}
