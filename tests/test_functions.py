@@ -33,7 +33,8 @@ def test_email_rules(spark):
 def test_order_dates(spark):
     rows = [("05-03-2024",), ("  2026-02-07 11:37:41 ",), ("2026-04-01T13:33:47",), ("2025-02-03",),
             ("31-02-2025",), ("unknown",), (None,), ("   ",), ("2025-2-3",), ("2025-02-03 10:11:12.5",)]
-    df = spark.createDataFrame(rows, "s string").select(order_timestamp("s").alias("t"), order_date_form("s").alias("f"))
+    df = spark.createDataFrame(rows, "s string").select(order_timestamp("s").alias("t"),
+                                                        order_date_form("s").alias("f"))
     got = [(r.t, r.f) for r in df.collect()]
     assert got == [
         (dt.datetime(2024, 3, 5), "day_first"), (dt.datetime(2026, 2, 7, 11, 37, 41), "generic"),

@@ -23,7 +23,8 @@ def test_catalog_csv_round_trip(spark, data_dir, scratch):
 
 def test_csv_keeps_padding_quotes_and_empty_text(spark, scratch):
     # Made-up cells that stress CSV quoting.
-    rows = [(1, '  padded  ', 'say "hi", ok', ''), (2, '{"a": [1, 2]}', 'line\nbreak', None), (3, '₹1,299.00', '"', 'x')]
+    rows = [(1, '  padded  ', 'say "hi", ok', ''), (2, '{"a": [1, 2]}', 'line\nbreak', None),
+            (3, '₹1,299.00', '"', 'x')]
     df = spark.createDataFrame(rows, "id long, a string, b string, c string")
     write_csv(df, scratch + "/t")
     back = read_csv(spark, scratch + "/t", schema=df.schema)
