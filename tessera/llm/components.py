@@ -1,0 +1,43 @@
+"""Connected components of a graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.llm.scratch import stored
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Return ``id, component``: the smallest id reachable from each id in ``edges(a, b)``.
+
+    Alternating large-star and small-star steps hang every node under a smaller neighbour
+    until each component is a star around its smallest node. Each step groups and joins
+    on node ids only, so no component is ever gathered in one place; the number of steps
+    grows with the logarithm of the longest path. Self links and repeated or null-ended
+    edges are ignored.
+    """
+    links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    state = None
+    while True:
+        found = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if found == state:
+            break
+        state = found
+        links = stored(_small_star(_large_star(links)), "links")
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+        links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+            .where("a != b").distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
