@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.embedding_dedup import near_duplicate_vectors
+from tessera.llm.jaccard_join import similar_documents
+from tessera.llm.language_model import language_model_scores
 from tessera.llm.mixing import mix_sources, mixed_words
 from tessera.llm.nearest import top_inner_products
 from tessera.llm.passages import remove_repeated_passages
@@ -34,6 +36,21 @@ def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")))
 
 
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word phrases."""
+    return similar_documents(read_source(spark, root, "documents", ["doc_id", "text"]))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language model scores of all documents; one in five is held out from training."""
+    return language_model_scores(read_source(spark, root, "documents", ["doc_id", "text"]), id_remainder(5) == 1)
+
+
+def id_remainder(divisor: int) -> Column:
+    """The fold of a document: the CRC-32 of its id as text, modulo ``divisor``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches of every fiftieth embedding."""
     return top_inner_products(read_source(spark, root, "embeddings"))
