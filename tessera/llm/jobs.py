@@ -15,6 +15,7 @@ from tessera.llm.mixing import mix_sources, mixed_words
 from tessera.llm.nearest import top_inner_products
 from tessera.llm.passages import remove_repeated_passages
 from tessera.llm.pieces import encoded_pieces
+from tessera.llm.toxicity import toxicity_scores
 from tessera.sources.tables import read_source
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -46,6 +47,12 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     return language_model_scores(read_source(spark, root, "documents", ["doc_id", "text"]), id_remainder(5) == 1)
 
 
+def toxic_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity scores of all documents; one labelled document in three is held out."""
+    return toxicity_scores(read_source(spark, root, "documents", ["doc_id", "text"]),
+                           read_source(spark, root, "labels", ["doc_id", "toxic"]), id_remainder(3) == 1).drop("text")
+
+
 def id_remainder(divisor: int) -> Column:
     """The fold of a document: the CRC-32 of its id as text, modulo ``divisor``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
