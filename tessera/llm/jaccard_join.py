@@ -36,8 +36,9 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     without words, or null, has an empty set and links with nothing. Two documents link
     when the intersection holds at least ``percent`` percent of the union. Returns one row
     per input row: ``doc_id``, ``n_shingles`` (set size) and ``component_id``, the smallest
-    id reachable by links. Rows with equal ids share their links; a null id stays null
-    unless it links with others.
+    id reachable by links, ``row`` (a hash of id and text) and ``kept``, true for the
+    first row of each group, for its exact repeats and for rows with an empty set. A null
+    id stays null unless it links with others.
     """
     key = F.xxhash64("doc_id", "text")
     texts = docs.select("doc_id", "text", key.alias("row"))
@@ -60,9 +61,12 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     groups = connected_components(links)
     known = rows.join(groups, F.col("node") == F.col("id"), "left").withColumn("component", F.coalesce("component", "node"))
     known = known.withColumn("component", F.when(F.col("n_shingles") > 0, F.col("component")))
-    least = known.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    least = known.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("least"), F.min(place).alias("first"))
     return (known.join(least, "component", "left")
-            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"), "row",
+                    F.coalesce(F.col("first") == place, F.lit(True)).alias("kept")))
 
 
 def _sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:

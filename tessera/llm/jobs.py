@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tessera.llm.embedding_dedup import near_duplicate_vectors
 from tessera.llm.jaccard_join import similar_documents
 from tessera.llm.language_model import language_model_scores
+from tessera.llm.licenses import find_licenses
+from tessera.llm.main_text import main_text
 from tessera.llm.mixing import mix_sources, mixed_words
 from tessera.llm.nearest import top_inner_products
 from tessera.llm.passages import remove_repeated_passages
@@ -31,6 +33,16 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     return mixed_words(mix_sources(read_source(spark, root, "documents"), SOURCE_WEIGHTS))
 
 
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices found in documents."""
+    return find_licenses(read_source(spark, root, "documents", ["doc_id", "text"]))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of all web pages."""
+    return main_text(read_source(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def passage_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Documents without passages of 35 words or more that recur; the kept text as a digest."""
     return (remove_repeated_passages(read_source(spark, root, "documents", ["doc_id", "text"]))

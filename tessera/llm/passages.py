@@ -27,14 +27,15 @@ _SENT = "bucket int, docs binary, starts binary, lengths binary, windows binary"
 _FOUND = "doc_key long, first int, last int"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, keep_layout: bool = False) -> DataFrame:
     """Drop each word of ``text`` covered by a ``window``-word run that starts elsewhere too.
 
     Returns the columns of ``docs`` with ``text`` replaced by the words that stay, joined
     by one space, plus ``n_words`` and ``n_removed``. Words are runs of bytes other than
     space and control characters 9 to 13. A null text counts as no words and becomes
     empty; texts under ``window`` words keep all words. Repeated rows repeat each other's
-    windows, so all their full windows go. Windows are judged on the input.
+    windows, so all their full windows go. Windows are judged on the input. With
+    ``keep_layout``, a text that loses nothing keeps its white space.
     """
     key = F.xxhash64("doc_id", "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -50,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
               .join(passages, F.col("p_doc") == F.col("p_key"), "left").drop("p_doc", "p_key"))
     schema = docs.select(*(f.name for f in fields)).limit(0).selectExpr(
         "*", "0L as n_words", "0L as n_removed").schema
-    return joined.mapInArrow(_remover(window), schema)
+    return joined.mapInArrow(_remover(window, keep_layout), schema)
 
 
 def _sender(window: int, buckets: int):
@@ -168,7 +169,7 @@ def _covered(text: str, first: np.ndarray, passages: list, window: int) -> np.nd
     return np.cumsum(change[:-1]) > 0
 
 
-def _remover(window: int):
+def _remover(window: int, keep_layout: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             words = hashed_words(part.column("text"))
@@ -180,6 +181,9 @@ def _remover(window: int):
             texts = [_kept(raw, starts[a:b][~gone[a:b]], ends[a:b][~gone[a:b]])
                      for a, b in zip(words.first[:-1], words.first[1:])]
             total = np.concatenate(([0], np.cumsum(gone)))
+            if keep_layout:
+                lost = total[words.first[1:]] > total[words.first[:-1]]
+                texts = [new if cut else old or "" for new, old, cut in zip(texts, part.column("text").to_pylist(), lost)]
             columns = {n: part.column(n) for n in part.schema.names if n not in ("p_first", "p_last")}
             columns["text"] = pa.array(texts, pa.string())
             columns["n_words"] = pa.array(np.diff(words.first).astype(np.int64))
