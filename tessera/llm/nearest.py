@@ -45,13 +45,16 @@ def top_inner_products(vectors: DataFrame, k: int = 5, every: int = 50, scale: i
              .groupBy("shard", "width").applyInArrow(_build, _PAGES)
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))))
     queries = (points.where(F.col("vec_id") % every == 0)
+               .groupBy("vec_id", "vector", "width").agg(F.count("*").alias("n"))
+               .withColumn("query", F.xxhash64("vector"))
                .withColumn("block", F.expr(f"cast(pmod(xxhash64(vec_id), {blocks}) as int)"))
                .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
     keys = ("shard", "width", "block")
     found = pages.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(
-        _searcher(k), "query_id long, copy long, vec_id long, score long")
-    best = Window.partitionBy("query_id", "copy").orderBy(F.col("score").desc(), "vec_id")
+        _searcher(k), "query_id long, query long, n long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "query").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(f"rank <= {k}")
+            .withColumn("row", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
             .select("query_id", "rank", "vec_id", "score"))
 
 
@@ -105,10 +108,11 @@ def _searcher(k: int):
         if tree.num_rows and queries.num_rows:
             nodes = _Tree(tree)
             asked = matrix(queries.column("vector"))
-            for copy, (own, query) in enumerate(zip(queries.column("vec_id").to_pylist(), asked)):
-                out += [(own, copy, i, s) for s, i in nodes.best(query, own, k)]
-        columns = list(zip(*out)) or [[]] * 4
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "copy", "vec_id", "score"), columns)})
+            names = (queries.column(c).to_pylist() for c in ("vec_id", "query", "n"))
+            for own, query, n, vector in zip(*names, asked):
+                out += [(own, query, n, i, s) for s, i in nodes.best(vector, own, k)]
+        columns = list(zip(*out)) or [[]] * 5
+        return pa.table({c: pa.array(v, pa.int64()) for c, v in zip(("query_id", "query", "n", "vec_id", "score"), columns)})
     return search
 
 
