@@ -135,7 +135,8 @@ def _linker(words: int, percent: int):
 
 
 def linked_sets(sets: list[np.ndarray], tokens: int, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the same groups of ``sets`` as all pairs at the threshold do.
+    """Links that connect the same groups of ``sets`` as all pairs at the threshold do,
+    one fewer than each group has members.
 
     ``sets`` are sorted arrays of numbers below ``tokens``."""
     tree = PrefixTree(sets)
@@ -143,6 +144,13 @@ def linked_sets(sets: list[np.ndarray], tokens: int, percent: int) -> list[tuple
     near, must, probed = set(), set(), set()
     due = list(range(len(sets) - 1, -1, -1))
     held = np.zeros(tokens, bool)
+    above = list(range(len(sets)))  # a smaller or equal member of the same group
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = i = above[above[i]]
+        return i
+
     pairs = []
     while due:
         probe = due.pop()
@@ -154,8 +162,10 @@ def linked_sets(sets: list[np.ndarray], tokens: int, percent: int) -> list[tuple
             if other == probe:
                 continue
             if 100 * shared >= percent * union:
-                pairs.append((probe, other))
                 near.add(other)
+                if (a := top(probe)) != (b := top(other)):
+                    above[max(a, b)] = min(a, b)
+                    pairs.append((probe, other))
             else:
                 must.add(other)
                 due.append(other)
