@@ -29,9 +29,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word phrases."""
-    kept = similar_documents(docs, words=5, percent=80).where("kept").select("row").distinct()
-    return (docs.withColumn("row", F.xxhash64("doc_id", "text")).join(kept, "row", "left_semi")
-            .dropDuplicates(["row"]).select(*docs.columns))
+    kept = similar_documents(docs, words=5, percent=80).where("kept").select(F.col("row").alias("near_copy_row")).distinct()
+    return (docs.withColumn("near_copy_row", F.xxhash64("doc_id", "text")).join(kept, "near_copy_row", "left_semi")
+            .dropDuplicates(["near_copy_row"]).select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

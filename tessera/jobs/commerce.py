@@ -319,7 +319,7 @@ def run_shop_flow(spark: SparkSession, root: str, out: str) -> DataFrame:
         except Exception as exc:  # a failed step must not stop the run
             log.warning("step %s failed: %s", name, exc)
             rows.append((name, None))
-            failures.append((name, str(exc)[:2000]))
+            failures.append((name, str(exc)))
 
     state: dict = {}
 
@@ -354,13 +354,6 @@ def commerce_full_run(spark, root):
     return run_shop_flow(spark, root, job_dir(spark, "commerce_full_run", root))
 
 
-def generate_commerce(spark, root):
-    """Generates shop tables as large as the inputs from a seed; returns their row counts."""
-    from tessera.plans.commerce.generator import generate_from_tables
-    out = job_dir(spark, "generate_commerce", root)
-    return generate_from_tables(spark, root, out)
-
-
 def shop_quarantine(spark, root):
     """Rows the checked load set aside, one row per distinct rejected version: table,
     key, reason and how many raw rows it stands for."""

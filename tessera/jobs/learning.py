@@ -269,7 +269,7 @@ def run_report_batch(spark: SparkSession, tables: dict[str, str], out: str) -> D
             rows.append((seq, name, "Yes", spark.read.parquet(path).count(), None))
         except Exception as exc:  # one failing report must not stop the batch
             log.warning("report %s failed: %s", name, exc)
-            rows.append((seq, name, "No", None, (str(exc).strip() or type(exc).__name__)[:2000]))
+            rows.append((seq, name, "No", None, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(rows, "seq int, report string, succeeded string, row_count bigint, error string")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.runtime import shared_dir
+
 
 def _slices(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -19,6 +21,15 @@ def _slices(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def _fixed(sliced: DataFrame) -> DataFrame:
+    """Write the slices down once. Spark samples split points anew for every exchange, so
+    two branches over one range partitioning could otherwise see different slices."""
+    sc = sliced.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_dir(sliced.sparkSession)}/checkpoints")
+    return sliced.checkpoint()
+
+
 def _partition_offsets(tagged: DataFrame, weight: Column, name: str) -> DataFrame:
     """Per partition id: the sum of ``weight`` over all earlier partitions, and the grand
     total. At most one row per partition."""
@@ -42,10 +53,10 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position",
     bits, row index in the lower 33 bits), offsets from the per-partition counts.
     """
     ranged = df.repartitionByRange(_slices(df, partitions), *order).sortWithinPartitions(*order)
-    tagged = (ranged
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_idx", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
+    tagged = _fixed(ranged
+                    .withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_idx", F.monotonically_increasing_id()
+                                - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)))
     offsets = _partition_offsets(tagged, F.lit(1).cast("bigint"), "_off")
     return (tagged.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.col("_off") + F.col("_idx") + 1)
@@ -76,7 +87,7 @@ def cumulative_by_value(df: DataFrame, value: str, name: str = "cumulative",
     """
     per_value = df.groupBy(value).agg(F.sum(value).alias("_vs"))
     ranged = per_value.repartitionByRange(_slices(df, partitions), F.col(value).desc())
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    tagged = _fixed(ranged.withColumn("_pid", F.spark_partition_id()))
     running = Window.partitionBy("_pid").orderBy(F.col(value).desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("_run", F.sum("_vs").over(running))
@@ -99,7 +110,7 @@ def previous_in_group(df: DataFrame, group: str, order: list[str], value: str, n
     slice when it belongs to the same group (a broadcast table of one row per slice)."""
     keys = [group] + order
     ranged = df.repartitionByRange(_slices(df, partitions), *[F.col(k) for k in keys])
-    tagged = ranged.withColumn("_pid", F.spark_partition_id())
+    tagged = _fixed(ranged.withColumn("_pid", F.spark_partition_id()))
     w = Window.partitionBy("_pid", group).orderBy(*[F.col(c) for c in order])
     local = tagged.withColumn("_lag", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
     last = tagged.groupBy("_pid").agg(F.max(F.struct(*[F.col(k) for k in keys], F.col(value).alias("_v")))

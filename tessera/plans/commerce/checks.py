@@ -77,10 +77,11 @@ def append_violations(batch: DataFrame, target: DataFrame, loaded: ShopTables) -
 
 def checked_append(batch: DataFrame, target_path: str, loaded: ShopTables) -> DataFrame:
     """Append ``batch`` to the items table at ``target_path`` only if no line breaks a
-    rule; otherwise append nothing. Returns the violations (empty when appended)."""
+    rule; otherwise append nothing. Lines take the target's column types first. Returns the violations (empty when appended)."""
     spark = batch.sparkSession
     target = spark.read.parquet(target_path)
+    batch = batch.select(*(F.col(f.name).cast(f.dataType) for f in target.schema))
     violations = append_violations(batch, target, loaded)
     if violations.isEmpty():
-        batch.select(*target.columns).write.mode("append").parquet(target_path)
+        batch.write.mode("append").parquet(target_path)
     return violations

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions import empty_to_null, iso_date, parse_decimal, parse_int
 from tessera.operators.dedup import first_per_key
-from tessera.operators.joins import broadcast_if_small
 
 LEARNER_COLUMNS = ["learner_id", "learner_name", "email", "phone_number", "city",
                    "registration_date", "subscription_type"]
@@ -25,8 +24,6 @@ DATE_COLUMNS = ["enrol_date", "expected_completion_date", "actual_completion_dat
 INT_COLUMNS = ["progress_pct", "attempts", "feedback_rating"]
 SCORE_TYPE = "decimal(5,2)"
 PRICE_TYPE = "decimal(10,2)"
-# Fixed lookups (course catalog, instructors) are broadcast up to this many rows.
-LOOKUP_ROWS = 100_000
 
 
 def _text(df: DataFrame, cols: list[str]) -> list:
@@ -43,9 +40,7 @@ def silver_courses(courses: DataFrame, instructors: DataFrame) -> DataFrame:
     """Instructor names backfilled from the lookup (the course's own value wins), hours
     as int and price as decimal(10,2)."""
     c = courses.select(*_text(courses, COURSE_COLUMNS))
-    lookup = broadcast_if_small(
-        instructors.select(F.col("instructor_id").alias("_iid"), F.col("name_lookup").alias("_lookup")),
-        LOOKUP_ROWS)
+    lookup = instructors.select(F.col("instructor_id").alias("_iid"), F.col("name_lookup").alias("_lookup"))
     joined = c.join(lookup, F.col("instructor_id") == F.col("_iid"), "left")
     return joined.select(
         "course_id", "course_title", "category", "instructor_id",
@@ -124,15 +119,14 @@ SILVER_ENROLMENT_COLUMNS = (
 def silver_enrolments(activity: DataFrame, learners: DataFrame, courses: DataFrame) -> DataFrame:
     """Typed activity left-joined to every matching learner and course row.
 
-    The course catalog is a fixed lookup and is broadcast after a size check, so the
+    The course catalog is a fixed lookup that Spark broadcasts by its size, so the
     course that holds a large share of enrolments never concentrates in one task;
     learners are joined by a shuffle on learner_id (adaptive execution splits skew).
     """
     lrn = learners.select(F.col("learner_id").alias("_lid"), "learner_name", "email", "city",
                           "subscription_type", "registration_date")
-    crs = broadcast_if_small(courses.select(F.col("course_id").alias("_cid"), "course_title", "category",
-                                            "instructor_id", "instructor_name", "duration_hours",
-                                            "difficulty_level", "price_inr"), LOOKUP_ROWS)
+    crs = courses.select(F.col("course_id").alias("_cid"), "course_title", "category", "instructor_id",
+                         "instructor_name", "duration_hours", "difficulty_level", "price_inr")
     return (activity.join(lrn, F.col("learner_id") == F.col("_lid"), "left")
             .join(crs, F.col("course_id") == F.col("_cid"), "left")
             .select(*SILVER_ENROLMENT_COLUMNS))

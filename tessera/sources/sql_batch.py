@@ -28,5 +28,5 @@ def sql_batch(spark: SparkSession, statements: dict[str, str], out: str | None =
             rows.append((seq, name, "Yes", count, None))
         except Exception as exc:  # one failing statement must not stop the batch
             log.warning("statement %s failed: %s", name, exc)
-            rows.append((seq, name, "No", None, (str(exc).strip() or type(exc).__name__)[:2000]))
+            rows.append((seq, name, "No", None, str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(rows, "seq int, name string, succeeded string, row_count bigint, error string")

@@ -63,6 +63,7 @@ def register_views(spark: SparkSession, tables: dict[str, str], fmt: str = "parq
     registered = []
     for name, path in tables.items():
         if not table_exists(spark, path):
+            spark.catalog.dropTempView(name)  # an earlier batch may have left one
             continue
         spark.read.format(fmt).load(path).createOrReplaceTempView(name)
         registered.append(name)

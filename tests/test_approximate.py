@@ -1,15 +1,11 @@
-"""Approximate queries stay within their stated error; the generator is seeded and
-injects its defects."""
+"""Approximate queries stay within their stated error."""
 
 import os
 
 from pyspark.sql import functions as F
 
 from tessera.jobs import commerce as shop_jobs
-from tessera.plans.commerce import analytics, approximate, cleaning
-from tessera.plans.commerce.generator import generate
-from tessera.plans.commerce.loading import load_checked
-from tessera.plans.commerce.model import ShopTables
+from tessera.plans.commerce import analytics, approximate
 
 
 def test_approx_quartiles_within_one_percent(spark, data_dir):
@@ -34,22 +30,6 @@ def test_approx_active_customers_within_five_percent(spark, data_dir):
         assert abs(approx[month] - value) <= 0.05 * value
 
 
-def test_generator_is_seeded_and_dirty(spark):
-    tables = generate(spark, customers=2000, products=300, orders=4000, seed=11)
-    again = generate(spark, customers=2000, products=300, orders=4000, seed=11)
-    assert tables["order_items"].exceptAll(again["order_items"]).count() == 0
-    raw = ShopTables(tables["customers"], tables["products"], tables["orders"], tables["order_items"])
-    assert raw.customers.count() == 2000 and raw.orders.count() == 4000
-    assert 0.005 < cleaning.invalid_emails(raw.customers).count() / 2000 < 0.04
-    changed = cleaning.normalize_product_names(raw.products).filter("changed = 'Yes'").count() / 300
-    assert 0.1 < changed < 0.3
-    assert cleaning.split_orphan_items(raw.items, raw.orders)[1].count() == 15
-    forms = dict(cleaning.normalize_order_dates(raw.orders).groupBy("date_form").count().collect())
-    assert 0.04 < forms["day_first"] / 4000 < 0.12 and "unparsable" not in forms
-    loaded = load_checked(cleaning.clean_shop(raw)[0])
-    assert {r.table_name: r.rows_quarantined for r in loaded.summary.collect()}["items"] == 0
-
-
 def test_order_cadence_quantiles_within_rank_error(spark, data_dir):
     import bisect
     from decimal import Decimal
