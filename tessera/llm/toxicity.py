@@ -51,7 +51,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, held_out, threshold: flo
     frequency = {r.term: r.n for r in seen.collect()}
     total = max(1, frequency.pop(0, 0))
     idf = np.array([np.log((total + 1) / (frequency.get(int(t), 0) + 1)) + 1 for t in terms.view(np.int64)])
-    index = ExampleIndex(terms, idf, examples.toArrow())
+    index = ExampleIndex(terms, idf, examples.mapInArrow(_within(terms), examples.schema).toArrow())
     keep = [c for c in docs.columns if c not in ("held_out", "score", "predicted", "evidence")]
     schema = docs.select(*keep).limit(0).selectExpr(
         "*", "false as held_out", "0D as score", "0 as predicted", "cast(array() as array<long>) as evidence").schema
@@ -117,6 +117,19 @@ def _document_frequency(terms: np.ndarray):
     return count
 
 
+def _within(terms: np.ndarray):
+    """Examples with the terms of the vocabulary only."""
+    def keep(batches):
+        for part in batches:
+            lists, counts = part.column("terms"), part.column("counts")
+            _, hit = _find(terms, lists.flatten().to_numpy().view(np.uint64))
+            starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+            ends = np.concatenate(([0], np.cumsum(hit)))[starts].astype(np.int32)
+            chosen = [pa.ListArray.from_arrays(ends, c.flatten().filter(pa.array(hit))) for c in (lists, counts)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("toxic"), *chosen], names=part.schema.names)
+    return keep
+
+
 def _find(terms: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place in the sorted ``terms`` and whether the hash is there."""
     if not len(terms):
