@@ -29,7 +29,7 @@ _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 class PieceCodec:
     """Encoder and decoder for one model file of the merge type with byte fallback."""
 
-    def __init__(self, model_file: str, remembered: int = 1 << 19):
+    def __init__(self, model_file: str, remembered: int = 1 << 18):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = range(model.get_piece_size())
         plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]

@@ -97,7 +97,7 @@ def ngrams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix((total[at + n] - total[at]) * inverse[at] + np.uint64(n)), at
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``limit`` bytes of text, so that working
     arrays stay small; a longer text comes alone."""
     for batch in batches:
