@@ -21,8 +21,8 @@ from tessera.llm.scratch import stored
 from tessera.llm.words import slices, span_hashes, text_bytes, word_bounds
 
 EXAMPLES = 20_000
-VOCABULARY = 2_000
-LEAST_SURE = 4.0  # standard errors above an even share
+VOCABULARY = 500
+LEAST_SURE = 6.0  # standard errors above an even share
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 0.5
