@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +16,7 @@ from tessera.sources.layers import input_fingerprint, stored_layer
 log = logging.getLogger(__name__)
 
 AS_OF = "2026-07-01"
+LOADED_VERSION = 1  # raise it when the rules that build the stored loaded shop change
 PERIOD_START, PERIOD_END = "2026-01-01", "2026-03-31"
 
 
@@ -25,12 +25,6 @@ def raw_tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables.read_raw(spark, root)
 
 
-def loaded_plan(spark: SparkSession, root: str) -> ShopTables:
-    """Cleaned and key-checked shop tables, as a lazy plan over the raw exports."""
-    cleaned, _ = cleaning.clean_shop(raw_tables(spark, root))
-    return load_checked(cleaned).tables
-
-
 def storing_into(spark: SparkSession, folder: str):
     """A ``store`` hook for :func:`load_checked` that writes under ``folder``.
 
@@ -55,13 +49,8 @@ def shop_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The stored shop layer: the four loaded tables, the quarantined rows of each
     (``quarantine_<table>``) and the load summary, built once per input state and code
     version and read back as Parquet."""
-    import tessera.functions.dates as dates_mod
-    import tessera.functions.numbers as numbers_mod
-    import tessera.functions.text as text_mod
-    import tessera.plans.commerce.loading as loading_mod
     paths = [f"{root.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
-    tag = input_fingerprint(spark, paths, [cleaning, loading_mod, text_mod, dates_mod, numbers_mod,
-                                           sys.modules[__name__]])
+    tag = input_fingerprint(spark, paths, LOADED_VERSION)
     base = f"{job_dir(spark, 'loaded_shop', root)}/{tag}"
 
     def build(folder: str) -> dict:
@@ -112,8 +101,12 @@ def split_orphan_items(spark, root):
 
 
 def commerce_quality_report(spark, root):
-    """Counts of shop data defects found and repaired during cleaning."""
-    return cleaning.quality_report(raw_tables(spark, root))
+    """Counts of shop data defects found and repaired during cleaning; the invalid emails
+    and orphan lines themselves are written as lists."""
+    raw, out = raw_tables(spark, root), job_dir(spark, "commerce_quality_report", root)
+    write_tables({f"{out}/invalid_emails": cleaning.invalid_emails(raw.customers),
+                  f"{out}/orphan_items": cleaning.split_orphan_items(raw.items, raw.orders)[1]})
+    return cleaning.quality_report(raw)
 
 
 def write_clean(spark: SparkSession, root: str, out: str) -> ShopTables:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tessera.operators import quality
 from tessera.plans.learning import bronze, gold, reports, silver
 from tessera.runtime import job_dir
-from tessera.sources import read_source, register_views, table_exists, write_tables
+from tessera.sources import read_source, register_views, table_exists, write_table, write_tables
 from tessera.sources.layers import input_fingerprint, stored_layer
 
 log = logging.getLogger(__name__)
 
 INGESTED_AT = "2026-02-01 00:00:00"
+SILVER_VERSION = 1  # raise it when the rules that build the stored silver layer change
 RAW = ("learners", "courses", "enrolment_activity")
 GOLD = {
     "gold_course_completion": gold.gold_course_completion,
@@ -40,18 +41,31 @@ def silver_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_enrolments_plan(spark: SparkSession, root: str) -> DataFrame:
     """The silver enrolment table the marts and reports read: built once per input
-    state (and code version), stored, and read back."""
-    import tessera.functions.dates as dates_mod
-    import tessera.functions.numbers as numbers_mod
-    import tessera.functions.text as text_mod
-    import tessera.operators.dedup as dedup_mod
+    state and ``SILVER_VERSION``, stored, and read back."""
     paths = [f"{root.rstrip('/')}/{n}.parquet" for n in RAW + ("instructors",)]
-    tag = input_fingerprint(spark, paths, [silver, dedup_mod, text_mod, dates_mod, numbers_mod])
+    tag = input_fingerprint(spark, paths, SILVER_VERSION)
     base = f"{job_dir(spark, 'silver_layer', root)}/{tag}"
     return stored_layer(spark, base, ["silver_enrolments"],
                         lambda folder: {"silver_enrolments": silver_plan(spark, root)})["silver_enrolments"]
 
 
+def mart(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A gold mart as a lazy plan over the stored silver enrolments."""
+    return GOLD[name](silver_enrolments_plan(spark, root))
+
+
+def publish(spark: SparkSession, root: str, name: str, table: DataFrame, counted_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``table`` as ``<job folder>/<name>``, replacing it whole, and beside it its
+    row count (``report/rows``) and its rows per value of each column of ``counted_by``
+    (``report/<column>``). Returns the stored table."""
+    out = job_dir(spark, name, root)
+    stored = spark.read.schema(table.schema).parquet(write_table(table, f"{out}/{name}"))
+    reports_out = {f"{out}/report/rows": stored.agg(F.count(F.lit(1)).alias("row_count"))}
+    reports_out.update({f"{out}/report/{c}": quality.value_counts(stored, c, "row_count") for c in counted_by})
+    write_tables(reports_out)
+    return stored
+
+
 # --- layers ---------------------------------------------------------------------------
 
 def write_bronze(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -> dict[str, str]:
@@ -75,50 +89,58 @@ def silver_learners(spark, root):
 
 
 def silver_courses(spark, root):
-    """Typed courses with instructor names backfilled from the lookup."""
-    return silver.silver_courses(_raw(spark, root, "courses"), _raw(spark, root, "instructors"))
+    """Typed courses with instructor names backfilled from the lookup; the count of names
+    still missing is written beside them."""
+    courses = silver.silver_courses(_raw(spark, root, "courses"), _raw(spark, root, "instructors"))
+    write_table(silver.missing_instructor_names(courses), f"{job_dir(spark, 'silver_courses', root)}/report/missing_names")
+    return courses
 
 
 def silver_activity(spark, root):
-    """Typed activity, one row per enrolment id (earliest record wins)."""
-    return silver.silver_activity(_raw(spark, root, "enrolment_activity"))
+    """Typed activity, one row per enrolment id (earliest record wins). Rows before and
+    after that choice and unparsable cells per column are written as reports."""
+    raw, out = _raw(spark, root, "enrolment_activity"), job_dir(spark, "silver_activity", root)
+    write_tables({f"{out}/report/dedup": silver.dedup_audit(raw), f"{out}/report/unparsable_cells": silver.unparsable_cells(raw)})
+    return silver.silver_activity(raw)
 
 
 def silver_enrolments(spark, root):
-    """The 26-column silver enrolment table (stored once per input state)."""
-    return silver_enrolments_plan(spark, root)
+    """Writes the 26-column silver enrolment table with its row count and rows per status."""
+    return publish(spark, root, "silver_enrolments", silver_plan(spark, root), ("status",))
 
 
 def gold_course_completion(spark, root):
-    """Course completion mart over the stored silver enrolments."""
-    return gold.gold_course_completion(silver_enrolments_plan(spark, root))
+    """Writes the course completion mart and its row count."""
+    return publish(spark, root, "gold_course_completion", mart(spark, root, "gold_course_completion"))
 
 
 def gold_learner_engagement(spark, root):
-    """Open enrolments with idle days and an engagement band."""
-    return gold.gold_learner_engagement(silver_enrolments_plan(spark, root))
+    """Writes open enrolments with idle days and an engagement band, and rows per band."""
+    return publish(spark, root, "gold_learner_engagement", mart(spark, root, "gold_learner_engagement"), ("engagement_status",))
 
 
 def gold_instructor_effectiveness(spark, root):
-    """Per instructor completion, score and feedback means, rank and tier."""
-    return gold.gold_instructor_effectiveness(silver_enrolments_plan(spark, root))
+    """Writes per instructor completion, score and feedback means, rank and tier."""
+    return publish(spark, root, "gold_instructor_effectiveness", mart(spark, root, "gold_instructor_effectiveness"))
 
 
 def gold_assessment_performance(spark, root):
-    """Per course assessment counts, score statistics, pass rate and difficulty."""
-    return gold.gold_assessment_performance(silver_enrolments_plan(spark, root))
+    """Writes per course assessment counts, score statistics, pass rate and difficulty."""
+    return publish(spark, root, "gold_assessment_performance", mart(spark, root, "gold_assessment_performance"))
 
 
 def gold_dropout_reenrolment(spark, root):
-    """Latest enrolment per learner and course with re-enrolment flag and outcome."""
-    return gold.gold_dropout_reenrolment(silver_enrolments_plan(spark, root))
+    """Writes the latest enrolment per learner and course with re-enrolment flag and outcome,
+    and rows per flag and per outcome."""
+    return publish(spark, root, "gold_dropout_reenrolment", mart(spark, root, "gold_dropout_reenrolment"),
+                   ("is_reenrolment", "learner_outcome"))
 
 
 # --- reports --------------------------------------------------------------------------
 
 def course_completion_report(spark, root):
     """Completion report from the mart, highest completion rate first."""
-    return reports.course_completion_report(gold_course_completion(spark, root))
+    return reports.course_completion_report(mart(spark, root, "gold_course_completion"))
 
 
 def repeat_enrolments(spark, root):
@@ -138,27 +160,27 @@ def latest_enrolments(spark, root):
 
 def assessment_bottlenecks(spark, root):
     """Assessment report with difficulty labels, lowest pass rate first."""
-    return reports.assessment_bottlenecks(gold_assessment_performance(spark, root))
+    return reports.assessment_bottlenecks(mart(spark, root, "gold_assessment_performance"))
 
 
 def disengaged_learners(spark, root):
     """Open enrolments banded Disengaged, longest idle first."""
-    return reports.disengaged_learners(gold_learner_engagement(spark, root))
+    return reports.disengaged_learners(mart(spark, root, "gold_learner_engagement"))
 
 
 def top_instructors(spark, root):
     """The first five instructors by completion rank."""
-    return reports.top_instructors(gold_instructor_effectiveness(spark, root))
+    return reports.top_instructors(mart(spark, root, "gold_instructor_effectiveness"))
 
 
 def category_completion(spark, root):
     """Enrolment-weighted completion rate per category."""
-    return reports.category_completion(gold_course_completion(spark, root))
+    return reports.category_completion(mart(spark, root, "gold_course_completion"))
 
 
 def reenrolment_outcomes(spark, root):
     """Pairs, mean score and mean progress per re-enrolment flag and outcome."""
-    return reports.reenrolment_outcomes(gold_dropout_reenrolment(spark, root))
+    return reports.reenrolment_outcomes(mart(spark, root, "gold_dropout_reenrolment"))
 
 
 def city_completion(spark, root):
@@ -236,9 +258,9 @@ def refresh(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -
     write_tables(outputs)
     for name in GOLD:
         counts.append(("gold", name, spark.read.parquet(f"{out}/gold/{name}").count()))
-    mart = spark.read.parquet(f"{out}/gold/gold_learner_engagement")
+    engagement = spark.read.parquet(f"{out}/gold/gold_learner_engagement")
     dropout = spark.read.parquet(f"{out}/gold/gold_dropout_reenrolment")
-    write_tables({f"{out}/audit/engagement": quality.value_counts(mart, "engagement_status"),
+    write_tables({f"{out}/audit/engagement": quality.value_counts(engagement, "engagement_status"),
                   f"{out}/audit/reenrolment": quality.value_counts(dropout, "is_reenrolment"),
                   f"{out}/audit/outcome": quality.value_counts(dropout, "learner_outcome")})
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
@@ -298,13 +320,13 @@ def courses_missing_instructor(spark, root):
 
 def engagement_status_counts(spark, root):
     """Open enrolments per engagement band (Active, At Risk, Disengaged)."""
-    return quality.value_counts(gold_learner_engagement(spark, root), "engagement_status", "row_count")
+    return quality.value_counts(mart(spark, root, "gold_learner_engagement"), "engagement_status", "row_count")
 
 
 def dropout_outcome_counts(spark, root):
     """Latest learner-course pairs per re-enrolment flag and mapped outcome."""
-    mart = gold_dropout_reenrolment(spark, root)
-    return mart.groupBy("is_reenrolment", "learner_outcome").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    pairs = mart(spark, root, "gold_dropout_reenrolment")
+    return pairs.groupBy("is_reenrolment", "learner_outcome").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
 
 
 def instructor_roster_coverage(spark, root):

@@ -23,8 +23,3 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column], latest: b
     rest = [F.col(c) for c in df.columns if c not in keys]
     w = Window.partitionBy(*keys).orderBy(*[direction(o) for o in order], *[direction(c) for c in rest])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact duplicates removed (nulls compare equal)."""
-    return df.dropDuplicates()

@@ -66,9 +66,3 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 def value_counts(df: DataFrame, column: str, name: str = "row_count") -> DataFrame:
     """Frequency of each value exactly as written (null is one value)."""
     return df.groupBy(column).agg(F.count(F.lit(1)).cast("bigint").alias(name))
-
-
-def range_violations(df: DataFrame, column: str, low, high) -> DataFrame:
-    """Rows whose value lies outside ``[low, high]`` (bounds pass; null passes)."""
-    c = F.col(column)
-    return df.filter((c < low) | (c > high))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_ratio, line_revenue, month_offset, round_money
+from tessera.operators.dedup import first_per_key
 from tessera.operators.ranking import (cumulative_by_value, dense_rank_within, global_position, ntile_of,
                                        previous_in_group)
 from tessera.plans.commerce.cleaning import UNKNOWN_CUSTOMER
@@ -218,15 +219,20 @@ def yoy_revenue(t: ShopTables) -> DataFrame:
 
 
 def category_shift(t: ShopTables) -> DataFrame:
-    """Category of each known customer's first and last line by (order_date, item_id)."""
-    lines = (t.items.select("item_id", "order_id", "product_id")
-             .join(t.products.select("product_id", "category"), "product_id")
-             .join(_known(_dated(t.orders)).select("order_id", "customer_id", "order_date"), "order_id"))
-    key = F.struct("order_date", "item_id", "category")
-    per = lines.groupBy("customer_id").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-    first, last = F.col("_first.category"), F.col("_last.category")
-    return per.select("customer_id", first.alias("first_category"), last.alias("last_category"),
-                      F.when(first.eqNullSafe(last), F.lit("No")).otherwise(F.lit("Yes")).alias("category_shift"))
+    """Category of each known customer's first and last line by (order_date, item_id).
+
+    Lines are reduced to two per customer before they meet their products; loaded lines
+    always have one unless their product id is null."""
+    lines = (t.items.where("product_id is not null").select("item_id", "order_id", "product_id")
+             .join(_known(_dated(t.orders)).select("order_id", "customer_id", "order_date"), "order_id").drop("order_id"))
+    order = [F.col("order_date"), F.col("item_id")]
+    first = first_per_key(lines, ["customer_id"], order).select("customer_id", F.col("product_id").alias("_first"))
+    last = first_per_key(lines, ["customer_id"], order, latest=True).select("customer_id", F.col("product_id").alias("_last"))
+    category = lambda end: t.products.select(F.col("product_id").alias(f"_{end}"), F.col("category").alias(f"{end}_category"))
+    same = F.col("first_category").eqNullSafe(F.col("last_category"))
+    return (first.join(last, "customer_id").join(category("first"), "_first").join(category("last"), "_last")
+            .select("customer_id", "first_category", "last_category",
+                    F.when(same, F.lit("No")).otherwise(F.lit("Yes")).alias("category_shift")))
 
 
 def revenue_pareto(t: ShopTables) -> DataFrame:

@@ -1,9 +1,7 @@
 """Readers and writers: raw input tables, layered Parquet tables and CSV."""
 
 from tessera.sources.tables import (
-    layer_path,
     path_exists,
-    read_layer,
     read_source,
     register_views,
     table_exists,
@@ -14,7 +12,7 @@ from tessera.sources.csv import read_csv, read_csv_text, write_csv
 from tessera.sources.sql_batch import sql_batch
 
 __all__ = [
-    "layer_path", "path_exists", "read_layer", "read_source", "register_views", "table_exists",
+    "path_exists", "read_source", "register_views", "table_exists",
     "write_table", "write_tables",
     "read_csv", "read_csv_text", "write_csv", "sql_batch",
 ]

@@ -1,8 +1,8 @@
 """Stored layers: tables derived once from the inputs and read by every later query.
 
 A layer lives in a folder named by a fingerprint of its inputs (path, size and
-modification time of each input table) and of the code that builds it, so a changed
-input or a changed rule builds a fresh layer, and an unchanged one is read back
+modification time of every file) and the version of the rules that build it, so a
+changed input or a new version builds a fresh layer, and an unchanged one is read back
 instead of being recomputed by each query. Versions inside it are published by a
 marker file only once complete.
 """
@@ -12,24 +12,21 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.sources.tables import hadoop_path, table_exists, write_tables
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str], modules: list[ModuleType]) -> str:
-    digest = hashlib.sha1()
-    for path in paths:
-        fs, hpath = hadoop_path(spark, path)
-        status = fs.getFileStatus(hpath)
-        summary = fs.getContentSummary(hpath)
-        digest.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{status.getModificationTime()}".encode())
-    for module in modules:
-        with open(module.__file__, "rb") as handle:
-            digest.update(handle.read())
-    return digest.hexdigest()[:16]
+def input_fingerprint(spark: SparkSession, paths: list[str], version: int) -> str:
+    """A name for the state of all files under ``paths`` and the ``version`` of the rules.
+
+    Spark lists the files; only their path, size and time are read, never their content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(
+        F.count("*").alias("n"), F.bit_xor("h").alias("x")).first()
+    return hashlib.sha1(f"{version}|{state.n}|{state.x}".encode()).hexdigest()[:16]
 
 
 def _published(spark: SparkSession, base: str) -> list[str]:

@@ -12,10 +12,6 @@ def read_source(spark: SparkSession, root: str, name: str, columns: list[str] |
     return df.select(*columns) if columns else df
 
 
-def layer_path(root: str, layer: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{layer}/{name}"
-
-
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system and path object for ``path`` (for listings and markers)."""
     jvm = spark.sparkContext._jvm
@@ -51,10 +47,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
-def read_layer(spark: SparkSession, root: str, layer: str, name: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(layer_path(root, layer, name))
-
-
 def register_views(spark: SparkSession, tables: dict[str, str], fmt: str = "parquet") -> list[str]:
     """Expose stored tables to SQL under their names; missing tables are skipped.
 

@@ -108,3 +108,16 @@ def test_quartiles_split_remainder_first(spark):
     got = sorted((r.quartile, r.customer_id) for r in analytics.ltv_quartiles(t).collect())
     assert [q for q, _ in got] == [1, 1, 2, 2, 3, 3, 4]
     assert [c for q, c in got if q == 1] == ["C5", "C6"]
+
+
+def test_category_shift_breaks_date_ties_by_item_id(spark):
+    day = dt.datetime(2025, 1, 1)
+    orders = spark.createDataFrame(
+        [("O1", "C1", day), ("O2", "C1", day), ("O3", "C2", day), ("O4", "UNKNOWN", day), ("O5", "C3", None)],
+        "order_id string, customer_id string, order_date timestamp")
+    items = spark.createDataFrame(
+        [("I2", "O1", "P1"), ("I1", "O2", "P2"), ("I3", "O2", "P1"), ("I0", "O1", None), ("I4", "O3", "P3"),
+         ("I5", "O4", "P1"), ("I6", "O5", "P1")], "item_id string, order_id string, product_id string")
+    products = spark.createDataFrame([("P1", "Toys"), ("P2", "Books"), ("P3", None)], "product_id string, category string")
+    got = analytics.category_shift(ShopTables(customers=None, products=products, orders=orders, items=items))
+    assert sorted(map(tuple, got.collect())) == [("C1", "Books", "Toys", "Yes"), ("C2", None, None, "No")]

@@ -1,6 +1,7 @@
 """Writers round-trip their data; layer jobs are rerunnable and report their rows."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,9 @@ from tessera.jobs import catalog as catalog_jobs
 from tessera.jobs import learning as learning_jobs
 from tessera.jobs import transactions as tx_jobs
 from tessera.plans import catalog
+from tessera.runtime import job_dir
 from tessera.sources import read_csv, read_source, write_csv
+from tessera.sources.layers import input_fingerprint
 
 
 def test_catalog_csv_round_trip(spark, data_dir, scratch):
@@ -121,3 +124,24 @@ def test_stored_layer_publishes_once_and_ignores_unfinished_builds(spark, scratc
     first = stored_layer(spark, scratch, ["t"], build)["t"]
     second = stored_layer(spark, scratch, ["t"], build)["t"]
     assert len(calls) == 1 and first.count() == 5 and second.count() == 5
+
+
+def test_marts_are_stored_whole_with_their_reports(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    for _ in range(2):
+        rows = learning_jobs.gold_dropout_reenrolment(spark, root).count()
+    out = job_dir(spark, "gold_dropout_reenrolment", root)
+    assert spark.read.parquet(f"{out}/gold_dropout_reenrolment").count() == rows > 0
+    assert spark.read.parquet(f"{out}/report/rows").first().row_count == rows
+    for column in ("is_reenrolment", "learner_outcome"):
+        assert spark.read.parquet(f"{out}/report/{column}").agg({"row_count": "sum"}).first()[0] == rows
+
+
+def test_fingerprint_sees_a_replaced_part_file(spark, scratch):
+    table = f"{scratch}/table"
+    spark.range(10).selectExpr("id", "id % 2 as half").write.partitionBy("half").parquet(table)
+    before = input_fingerprint(spark, [table], 1)
+    assert input_fingerprint(spark, [table], 1) == before != input_fingerprint(spark, [table], 2)
+    part = next(Path(table).glob("half=0/*.parquet"))
+    os.utime(part, (1, 1))
+    assert input_fingerprint(spark, [table], 1) != before
