@@ -53,6 +53,11 @@ class PieceCodec:
         self.fits = lru_cache(1 << 18)(self._fits)
         self.unit = lru_cache(remembered)(self._unit)
 
+    def forget(self) -> None:
+        """Free the memory of the words and pairs met so far."""
+        self.unit.cache_clear()
+        self.fits.cache_clear()
+
     def encode(self, text: str) -> bytes:
         """All ids, begin and end included, as little-endian unsigned 32-bit integers."""
         units = _UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else ()
@@ -118,7 +123,7 @@ class PieceCodec:
 
 @lru_cache(1)
 def _codec(model_file: str) -> PieceCodec:
-    """One codec for each worker process; it keeps the words it has met between tasks."""
+    """One codec for each worker process; building it takes longer than a small task."""
     return PieceCodec(model_file)
 
 
@@ -130,10 +135,13 @@ def encoded_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     def encode(batches):
         codec = _codec(model_file)
-        for part in slices(batches, "text"):
-            ids = [codec.encode(text or "") for text in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in keep), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array([codec.decode(np.frombuffer(i, "<u4").tolist()) for i in ids], pa.string())], names=schema.names)
+        try:
+            for part in slices(batches, "text"):
+                ids = [codec.encode(text or "") for text in part.column("text").to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c) for c in keep), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                     pa.array([codec.decode(np.frombuffer(i, "<u4").tolist()) for i in ids], pa.string())], names=schema.names)
+        finally:
+            codec.forget()  # the worker process goes on to other tasks
 
     return docs.mapInArrow(encode, schema)

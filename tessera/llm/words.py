@@ -108,3 +108,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20)
             high = max(low + 1, int(np.searchsorted(ends, done + limit, side="right")))
             yield batch.slice(low, high - low)
             low = high
+    pa.default_memory_pool().release_unused()  # worker processes outlive their tasks
