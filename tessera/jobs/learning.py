@@ -100,7 +100,8 @@ def silver_activity(spark, root):
     """Typed activity, one row per enrolment id (earliest record wins). Rows before and
     after that choice and unparsable cells per column are written as reports."""
     raw, out = _raw(spark, root, "enrolment_activity"), job_dir(spark, "silver_activity", root)
-    write_tables({f"{out}/report/dedup": silver.dedup_audit(raw), f"{out}/report/unparsable_cells": silver.unparsable_cells(raw)})
+    write_tables({f"{out}/report/dedup": silver.dedup_audit(raw),
+                  f"{out}/report/unparsable_cells": silver.unparsable_cells(raw)})
     return silver.silver_activity(raw)
 
 
@@ -116,7 +117,8 @@ def gold_course_completion(spark, root):
 
 def gold_learner_engagement(spark, root):
     """Writes open enrolments with idle days and an engagement band, and rows per band."""
-    return publish(spark, root, "gold_learner_engagement", mart(spark, root, "gold_learner_engagement"), ("engagement_status",))
+    return publish(spark, root, "gold_learner_engagement", mart(spark, root, "gold_learner_engagement"),
+                   ("engagement_status",))
 
 
 def gold_instructor_effectiveness(spark, root):
