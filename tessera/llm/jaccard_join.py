@@ -8,8 +8,8 @@ frequent n-grams first, go into a prefix tree. A probe walks the tree once for a
 carrying the overlap of shared beginnings, and leaves a subtree as soon as the remaining
 lengths cannot reach the threshold. Jaccard distance is a metric, so a set close to a
 probe needs no probe of its own unless some other set lies between the threshold
-distance and twice that distance. Large blocks are cut into parts, and each pair of
-parts is a group.
+distance and twice that distance. Blocks of many or long texts are cut into parts of
+bounded size, and each pair of parts is a group.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from tessera.llm.words import Words, hashed_words, mix, ngrams, slices
 HASHES = 64
 GROUPS = 40
 GROUP_SIZE = 6
-PART = 1500
+PART = 1500  # documents
+PART_NGRAMS = 1_000_000
 
 
 def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -45,15 +46,17 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     rows = stored(texts.mapInArrow(_summarise(words), "doc_id long, row long, n_shingles long, node long, keys array<long>"),
                   "sets")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
-        F.min("row").alias("row"), F.first("keys").alias("keys"))
+        F.min("row").alias("row"), F.first("keys").alias("keys"), F.first("n_shingles").alias("size"))
     met = nodes.select("node", F.explode("keys").alias("key"))
     stars = (met.groupBy("key").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
              .join(met, "key").select(F.col("node").alias("a"), "b"))
     blocks = connected_components(stars)
-    sizes = (blocks.groupBy("component").agg(F.ceil(F.count("*") / PART).alias("parts")))
+    members = blocks.join(nodes.select("node", "size", F.col("row").alias("text_row")), F.col("id") == F.col("node"))
+    sizes = members.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / PART, F.sum("size") / PART_NGRAMS)).alias("parts"))
     placed = stored(
-        blocks.join(sizes, "component").join(nodes.select("node", F.col("row").alias("text_row")), F.col("id") == F.col("node"))
-        .select("component", "node", "text_row", "parts", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")), "blocks")
+        members.join(sizes, "component").select(
+            "component", "node", "text_row", "parts", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")), "blocks")
     links = (texts.groupBy("row").agg(F.first("text").alias("text")).join(placed, F.col("row") == F.col("text_row"))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
              .groupBy("component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))

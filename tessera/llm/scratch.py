@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame
 
 from tessera.runtime import shared_dir
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to a fresh shared folder and return a DataFrame that reads it."""
+    """Write ``df`` once to a fresh shared folder and return a DataFrame that reads it.
+
+    Rows hold whole texts, so they reach Python a thousand at a time during the write."""
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/tessera-corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    usual = spark.conf.get(_BATCH_ROWS)
+    spark.conf.set(_BATCH_ROWS, "1000")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_ROWS, usual)
     return spark.read.schema(df.schema).parquet(path)

@@ -20,6 +20,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_REMEMBERED = 1 << 21
 _cache: dict[int, np.ndarray] = {}
 
 
@@ -30,12 +31,15 @@ class Words(NamedTuple):
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base^2, ... modulo 2^64; the longest run so far is kept."""
+    """1, base, base^2, ... modulo 2^64; the longest run so far is kept, but for those
+    that only a very long text needs."""
     known = _cache.get(base)
     if known is None or len(known) < n:
         run = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         run[0] = 1
-        known = _cache[base] = np.multiply.accumulate(run)
+        known = np.multiply.accumulate(run)
+        if len(known) <= _REMEMBERED:
+            _cache[base] = known
     return known[:n]
 
 
