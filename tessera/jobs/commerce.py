@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.commerce import analytics, approximate, checks, cleaning, reports
-from tessera.plans.commerce.loading import load_checked
-from tessera.plans.commerce.model import TABLE_NAMES, ShopTables
+from tessera.plans.commerce.loading import LoadResult, load_checked
+from tessera.plans.commerce.model import KEYS, TABLE_NAMES, ShopTables
 from tessera.runtime import job_dir
 from tessera.sources import write_tables
 from tessera.sources.layers import input_fingerprint, stored_layer
@@ -16,7 +17,7 @@ from tessera.sources.layers import input_fingerprint, stored_layer
 log = logging.getLogger(__name__)
 
 AS_OF = "2026-07-01"
-LOADED_VERSION = 1  # raise it when the rules that build the stored loaded shop change
+LOADED_VERSION = 2  # raise it when the rules that build the stored loaded shop change
 PERIOD_START, PERIOD_END = "2026-01-01", "2026-03-31"
 
 
@@ -42,35 +43,22 @@ def storing_into(spark: SparkSession, folder: str):
     return store
 
 
-QUARANTINE_TABLES = ("customers", "products", "orders", "items")
-
-
-def shop_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored shop layer: the four loaded tables, the quarantined rows of each
-    (``quarantine_<table>``) and the load summary, built once per input state and code
-    version and read back as Parquet."""
+def checked_shop(spark: SparkSession, root: str) -> LoadResult:
+    """The stored checked load of the shop tables, built once per input state and version
+    of the rules and read back as Parquet."""
     paths = [f"{root.rstrip('/')}/{n}.parquet" for n in TABLE_NAMES]
     tag = input_fingerprint(spark, paths, LOADED_VERSION)
-    base = f"{job_dir(spark, 'loaded_shop', root)}/{tag}"
 
     def build(folder: str) -> dict:
-        # The store hook writes the four loaded tables as the load runs; the quarantine
-        # and summary read the stored parents.
-        cleaned, _ = cleaning.clean_shop(raw_tables(spark, root))
-        result = load_checked(cleaned, storing_into(spark, folder))
-        frames = {f"quarantine_{n}": df for n, df in result.quarantine.items()}
-        frames["load_summary"] = result.summary
-        return frames
+        load_checked(cleaning.clean_shop(raw_tables(spark, root))[0], storing_into(spark, folder))
+        return {}  # the load has written all tables
 
-    names = ["customers", "products", "orders", "items", "load_summary",
-             *[f"quarantine_{n}" for n in QUARANTINE_TABLES]]
-    return stored_layer(spark, base, names, build)
+    return LoadResult(stored_layer(spark, f"{job_dir(spark, 'loaded_shop', root)}/{tag}", list(KEYS), build))
 
 
 def loaded_tables(spark: SparkSession, root: str) -> ShopTables:
-    """The loaded shop tables every analysis reads, from the stored shop layer."""
-    layer = shop_layer(spark, root)
-    return ShopTables(*(layer[n] for n in ("customers", "products", "orders", "items")))
+    """The loaded shop tables every analysis reads, from the stored checked load."""
+    return checked_shop(spark, root).tables
 
 
 # --- cleaning -----------------------------------------------------------------------
@@ -130,8 +118,9 @@ def clean_commerce(spark, root):
 def write_loaded(spark: SparkSession, cleaned: ShopTables, out: str) -> tuple[ShopTables, DataFrame]:
     """Checked load of ``cleaned`` written under ``out`` (loaded tables, quarantine and
     summary); returns the stored loaded tables and the summary."""
-    result = load_checked(cleaned, storing_into(spark, f"{out}/loaded"))
-    outputs = {f"{out}/quarantine/{name}": df for name, df in result.quarantine.items()}
+    result = load_checked(cleaned, storing_into(spark, f"{out}/checked"))
+    outputs = {f"{out}/loaded/{name}": df for name, df in result.tables.as_dict().items()}
+    outputs |= {f"{out}/quarantine/{name}": df for name, df in result.quarantine.items()}
     outputs[f"{out}/load_summary"] = result.summary
     write_tables(outputs)
     return ShopTables.read_stored(spark, f"{out}/loaded"), spark.read.parquet(f"{out}/load_summary")
@@ -350,15 +339,9 @@ def commerce_full_run(spark, root):
 def shop_quarantine(spark, root):
     """Rows the checked load set aside, one row per distinct rejected version: table,
     key, reason and how many raw rows it stands for."""
-    layer = shop_layer(spark, root)
-    out = None
-    for name in QUARANTINE_TABLES:
-        df = layer[f"quarantine_{name}"]
-        key = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "items": "item_id"}[name]
-        part = df.selectExpr(f"'{name}' AS table_name", f"{key} AS key_value", "reason",
-                             "CAST(copies AS BIGINT) AS copies")
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = [df.selectExpr(f"'{name}' AS table_name", f"{KEYS[name]} AS key_value", "reason", "CAST(copies AS BIGINT) AS copies")
+             for name, df in checked_shop(spark, root).quarantine.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def order_cadence(spark, root):

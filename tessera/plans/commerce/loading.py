@@ -2,15 +2,15 @@
 
 Columns get their declared types, primary keys are enforced (identical repeated rows
 load once; every row of a key whose rows differ is quarantined) and order lines must
-reference a loaded order and product (null references pass). Each table is tagged in
-one pass, so the loaded rows, the quarantined rows and the counts come from the same
-plan.
+reference a loaded order and product (null references pass). Each table is tagged and
+stored once; the loaded rows, the quarantined rows and the counts read what was stored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,10 +51,12 @@ def typed_items(df: DataFrame) -> DataFrame:
 def tag_key_conflicts(df: DataFrame, key: str) -> DataFrame:
     """Distinct versions of the rows with ``_copies`` (how many input rows each stands
     for) and ``_reason``: null when the key has exactly one version, else why the rows
-    are set aside. Copies combine map-side before the key shuffle."""
+    are set aside. Copies combine map-side before the key shuffle, and rows with a null
+    key spread by their content instead of meeting in one window group."""
     cols = df.columns
     versions = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    n_versions = F.count(F.lit(1)).over(Window.partitionBy(key))
+    n_versions = F.count(F.lit(1)).over(
+        Window.partitionBy(key, F.when(F.col(key).isNull(), F.xxhash64(*cols))))
     return versions.withColumn(
         "_reason",
         F.when(F.col(key).isNull(), F.lit("null key"))
@@ -76,9 +78,26 @@ def tag_foreign_keys(items: DataFrame, orders: DataFrame, products: DataFrame) -
 
 @dataclass
 class LoadResult:
-    tables: ShopTables
-    quarantine: dict[str, DataFrame]
-    summary: DataFrame
+    """``checked`` holds each table's distinct rows with ``_copies`` and ``_reason``."""
+
+    checked: dict[str, DataFrame]
+
+    @property
+    def tables(self) -> ShopTables:
+        """The rows that passed, in their declared types."""
+        return ShopTables(**{name: df.filter(F.col("_reason").isNull()).drop("_reason", "_copies")
+                             for name, df in self.checked.items()})
+
+    @property
+    def quarantine(self) -> dict[str, DataFrame]:
+        """The rows set aside, with ``reason`` and ``copies``."""
+        return {name: df.filter(F.col("_reason").isNotNull())
+                .withColumnsRenamed({"_reason": "reason", "_copies": "copies"}) for name, df in self.checked.items()}
+
+    @property
+    def summary(self) -> DataFrame:
+        """Rows in, loaded and quarantined per table."""
+        return reduce(DataFrame.unionByName, (_summary(name, self.checked[name]) for name in KEYS))
 
 
 def _summary(name: str, tagged: DataFrame) -> DataFrame:
@@ -93,29 +112,15 @@ def _summary(name: str, tagged: DataFrame) -> DataFrame:
 
 
 def load_checked(cleaned: ShopTables,
-                 store: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] | None = None) -> LoadResult:
-    """Typed, key-checked shop tables plus quarantined rows (with ``reason`` and
-    ``copies``) and a per-table summary of rows in, loaded and quarantined.
-
-    ``store``, when given, writes loaded tables (name -> frame) and returns them read
-    back; customers, products and orders are stored before the order lines are checked
-    against them, so the line check reads stored parents instead of recomputing them."""
-    typed = {"customers": typed_customers(cleaned.customers), "products": typed_products(cleaned.products),
-             "orders": typed_orders(cleaned.orders), "items": typed_items(cleaned.items)}
-    tagged = {name: tag_key_conflicts(df, KEYS[name]) for name, df in typed.items()}
-
-    def loaded(names: tuple[str, ...]) -> dict[str, DataFrame]:
-        frames = {n: tagged[n].filter(F.col("_reason").isNull()).select(*typed[n].columns) for n in names}
-        return store(frames) if store else frames
-
-    parents = loaded(("customers", "products", "orders"))
-    tagged["items"] = tag_foreign_keys(tagged["items"], parents["orders"], parents["products"])
-    tables = ShopTables(items=loaded(("items",))["items"], **parents)
-    quarantine = {name: t.filter(F.col("_reason").isNotNull())
-                  .select(*typed[name].columns, F.col("_reason").alias("reason"), F.col("_copies").alias("copies"))
-                  for name, t in tagged.items()}
-    summary = None
-    for name in ("customers", "products", "orders", "items"):
-        part = _summary(name, tagged[name])
-        summary = part if summary is None else summary.unionByName(part)
-    return LoadResult(tables=tables, quarantine=quarantine, summary=summary)
+                 store: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = lambda frames: frames) -> LoadResult:
+    """Typed shop tables with their key checks.
+
+    ``store`` writes tagged tables (name -> frame) and returns them read back, so the
+    checks run once, however many results are taken from them. Customers, products and
+    orders are stored before the order lines are checked against them."""
+    checked = store({"customers": tag_key_conflicts(typed_customers(cleaned.customers), KEYS["customers"]),
+                     "products": tag_key_conflicts(typed_products(cleaned.products), KEYS["products"]),
+                     "orders": tag_key_conflicts(typed_orders(cleaned.orders), KEYS["orders"])})
+    orders, products = (checked[name].filter(F.col("_reason").isNull()) for name in ("orders", "products"))
+    items = tag_key_conflicts(typed_items(cleaned.items), KEYS["items"])
+    return LoadResult(checked | store({"items": tag_foreign_keys(items, orders, products)}))
