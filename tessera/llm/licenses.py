@@ -1,87 +1,111 @@
 """Find licence notices in documents.
 
-Texts become five-word shingles of lower-case letters and digits. Overlapping windows of
-a few shingles give one min-hash per band; a document whose window shares a band value
-with a notice is a candidate for it. A window inside a notice holds at least three of its
-four shingles, so one band agrees with chance 3/4 and all BANDS fail once in 4,000
-placements. Exact containment of the notice's shingles then decides. The whole search is
-one projection of DataFrame functions: no join, no shuffle, and long texts stay one row.
+Texts and the known wordings become five-word shingles of lower-case letters and digits; a
+shorter wording is one shingle of its own length. Every shingle of a text is looked up
+among those of all wordings, so no notice is missed by chance. Hits that put the start of a
+wording at about the same place belong to one passage, and the share of the wording's
+shingles in it decides. Wordings of different licences and versions are much alike, so words
+count for one wording only, the one that covers most of them. The catalogue has a fixed size and travels to every task: no join,
+no shuffle, and long texts stay one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-}
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from tessera.llm.license_catalogue import wordings
+from tessera.llm.words import Words, hashed_words, ngrams, slices
+
 WORDS = 5
-WINDOW = 4
-STEP = 2
-BANDS = 6
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, share: float = 0.8) -> DataFrame:
-    """``doc_id, license, containment`` for every notice that a row of ``docs(doc_id, text)`` holds.
+def find_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] | None = None, share: float = 0.8) -> DataFrame:
+    """``doc_id, license, containment`` for every licence that a row of ``docs(doc_id, text)`` states.
 
-    ``containment`` is the share of the notice's shingles found in the text; only values
-    of at least ``share`` count. Texts that are null or under five words match nothing;
-    repeated rows match each on their own. The notices are part of the plan, so they are
-    a catalogue of hundreds, not a table, and need five words or more each.
+    ``notices`` are pairs of a licence and a wording. ``containment`` is the share of a
+    wording's shingles found in one passage, the highest of the licence; only values of at
+    least ``share`` count. Null and empty texts match nothing; repeated rows match each on
+    their own.
     """
-    notices = notices or NOTICES
-    catalogue = _catalogue(docs, notices)
-    wanted = sorted({key for _, _, keys in catalogue for key in keys})
-    known = F.array(*(F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, shingles)).alias("shingles"),
-                               F.array(*map(F.lit, keys)).alias("keys")) for name, shingles, keys in catalogue))
-
-    def matches(shingles: Column) -> Column:
-        hits = F.filter(_band_values(shingles, STEP), lambda key: key.isin(wanted))
-        return F.when(F.size(hits) > 0, F.filter(F.transform(
-            F.filter(known, lambda n: F.arrays_overlap(n["keys"], hits)),
-            lambda n: F.struct(n["license"].alias("license"), (
-                F.size(F.array_intersect(n["shingles"], shingles)) / F.size(n["shingles"])).alias("containment"))),
-            lambda m: m["containment"] >= share))
-
-    found = F.transform(F.array(_shingles("text")), matches)[0]
-    return (docs.select("doc_id", F.explode_outer(found).alias("match")).where("match is not null")
-            .select("doc_id", "match.license", "match.containment"))
-
-
-def _catalogue(docs: DataFrame, notices: dict[str, str]) -> list[tuple[str, list[int], list[int]]]:
-    """Each notice with its shingles and the band values of its windows at every offset."""
-    table = docs.sparkSession.createDataFrame(list(notices.items()), "license string, text string")
-    rows = table.select("license", F.array_distinct(_shingles("text")).alias("shingles"),
-                        F.array_distinct(_band_values(_shingles("text"), 1)).alias("keys")).collect()
-    return [(r.license, r.shingles, r["keys"]) for r in rows if r.shingles]
-
-
-def _shingles(text: str) -> Column:
-    """Hashes of all runs of five words; empty for null and shorter texts."""
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    runs = lambda words: F.when(F.size(words) >= WORDS, F.transform(
-        F.sequence(F.lit(1), F.size(words) - WORDS + 1), lambda i: F.xxhash64(F.slice(words, i, WORDS)))).otherwise(
-            F.array().cast("array<bigint>"))
-    return F.transform(F.array(F.split(plain, " ")), runs)[0]
-
-
-def _band_values(shingles: Column, step: int) -> Column:
-    """One min-hash per band for every window that starts at a multiple of ``step``."""
-    def least(start: Column, band: int) -> Column:
-        mask = F.lit((band * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % (1 << 63))
-        inside = [F.get(shingles, start + i).bitwiseXOR(mask) for i in range(WINDOW)]
-        return F.least(*inside)
-
-    starts = F.when(F.size(shingles) > 0, F.sequence(F.lit(0), F.size(shingles) - 1, F.lit(step)))
-    return F.flatten(F.transform(starts, lambda start: F.array(*(least(start, band) for band in range(BANDS)))))
+    catalogue = _Catalogue(list(notices or wordings()), share)
+    schema = docs.select("doc_id").limit(0).selectExpr("*", "'' as license", "0D as containment").schema
+
+    def find(batches):
+        for part in slices(batches, "text"):
+            found = [(row, license, value) for row, best in catalogue.search(part.column("text")).items()
+                     for license, value in best.items()]
+            rows, licenses, values = zip(*found) if found else ((), (), ())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(licenses, pa.string()),
+                                              pa.array(values, pa.float64())], names=["doc_id", "license", "containment"])
+
+    return docs.select("doc_id", "text").mapInArrow(find, schema)
+
+
+class _Catalogue:
+    """Shingles of all wordings, sorted, with the wordings and places where each stands."""
+
+    def __init__(self, notices: list[tuple[str, str]], share: float):
+        self.licenses, self.share = [license for license, _ in notices], share
+        words = _plain_words(pa.array([text for _, text in notices], pa.string()))
+        self.length = np.diff(words.first)
+        self.sizes = np.unique(np.minimum(self.length[self.length > 0], WORDS)).tolist()
+        hashes, at, size = _shingles(words, self.sizes)
+        own = size == np.minimum(self.length, WORDS)[words.rows[at]]
+        order = np.argsort(hashes[own], kind="stable")
+        hashes, at = hashes[own][order], at[own][order]
+        self.known, self.low = np.unique(hashes, return_index=True)
+        self.low = np.append(self.low, len(hashes))
+        self.wording = words.rows[at]
+        self.place = at - words.first[self.wording]
+        distinct = np.unique(np.stack((self.wording, np.repeat(np.arange(len(self.known)), np.diff(self.low)))), axis=1)
+        self.shingles = np.bincount(distinct[0], minlength=len(notices))
+
+    def search(self, texts: pa.Array) -> dict[int, dict[str, float]]:
+        """Licences and containments by row."""
+        words = _plain_words(texts)
+        hashes, at, size = _shingles(words, self.sizes)
+        shingle = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        hit = self.known[shingle] == hashes
+        shingle, at, size = shingle[hit], at[hit], size[hit]
+        times = self.low[shingle + 1] - self.low[shingle]
+        entry = np.arange(times.sum()) + np.repeat(self.low[shingle] - np.cumsum(times) + times, times)
+        shingle, at, size = (np.repeat(x, times) for x in (shingle, at, size))
+        row, wording, start = words.rows[at], self.wording[entry], at - self.place[entry]
+        order = np.lexsort((start, wording, row))
+        row, wording, start, shingle, at, size = (x[order] for x in (row, wording, start, shingle, at, size))
+        new = np.ones(len(row), bool)
+        new[1:] = (np.diff(row) != 0) | (np.diff(wording) != 0) | (np.diff(start) > self.length[wording[1:]] // 2)
+        passage, first = np.cumsum(new) - 1, np.flatnonzero(new)
+        distinct = np.unique(passage * len(self.known) + shingle) // len(self.known)
+        containment = np.bincount(distinct, minlength=len(first)) / self.shingles[wording[first]]
+        ends = np.append(first[1:], len(row))
+        fits = []
+        for p in np.flatnonzero(containment >= self.share).tolist():
+            low, high = first[p], ends[p]
+            covered = {w for a, n in zip(at[low:high].tolist(), size[low:high].tolist()) for w in range(a, a + n)}
+            fits.append((-len(covered), -float(containment[p]), int(wording[low]), int(row[low]), covered))
+        found: dict[int, dict[str, float]] = {}
+        taken: set[int] = set()
+        for _, value, of, text, covered in sorted(fits, key=lambda fit: fit[:4]):
+            best, license = found.setdefault(text, {}), self.licenses[of]
+            if 2 * len(covered & taken) < len(covered):
+                best[license] = max(best.get(license, 0.0), -value)
+                taken |= covered
+        return found
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """Runs of letters and digits, in small letters."""
+    return hashed_words(pc.replace_substring_regex(pc.utf8_lower(texts), pattern=r"[^\pL\pN]+", replacement=" "))
+
+
+def _shingles(words: Words, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and size of every run of so many words."""
+    runs = [(*ngrams(words, n), n) for n in sizes]
+    return (np.concatenate([h for h, _, _ in runs]), np.concatenate([at for _, at, _ in runs]),
+            np.concatenate([np.full(len(at), n) for _, at, n in runs]))
