@@ -5,7 +5,8 @@ shorter wording is one shingle of its own length. Every shingle of a text is loo
 among those of all wordings, so no notice is missed by chance. Hits that put the start of a
 wording at about the same place belong to one passage, and the share of the wording's
 shingles in it decides. Wordings of different licences and versions are much alike, so words
-count for one wording only, the one that covers most of them. The catalogue has a fixed size and travels to every task: no join,
+count for one wording only, the one that covers most of them, and the numbers that name a
+version must be there. The catalogue has a fixed size and travels to every task: no join,
 no shuffle, and long texts stay one row.
 """
 
@@ -22,6 +23,8 @@ from tessera.llm.license_catalogue import wordings
 from tessera.llm.words import Words, hashed_words, ngrams, slices
 
 WORDS = 5
+NOTICE = 100  # words; a longer wording is a full text, which names its version in the title
+TITLE = 12
 
 
 def find_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] | None = None, share: float = 0.8) -> DataFrame:
@@ -51,9 +54,14 @@ class _Catalogue:
 
     def __init__(self, notices: list[tuple[str, str]], share: float):
         self.licenses, self.share = [license for license, _ in notices], share
-        words = _plain_words(pa.array([text for _, text in notices], pa.string()))
+        texts = _plain(pa.array([text for _, text in notices], pa.string()))
+        words = hashed_words(texts)
         self.length = np.diff(words.first)
         self.sizes = np.unique(np.minimum(self.length[self.length > 0], WORDS)).tolist()
+        numbers = pc.match_substring_regex(pa.array(" ".join(texts.to_pylist()).split()), r"^\pN+$").to_numpy(zero_copy_only=False)
+        place = np.arange(len(numbers)) - words.first[words.rows]
+        named = np.flatnonzero(numbers & (place < np.where(self.length > NOTICE, TITLE, NOTICE)[words.rows]))
+        self.numbers = [set(own.tolist()) for own in np.split(place[named], np.searchsorted(named, words.first[1:-1]))]
         hashes, at, size = _shingles(words, self.sizes)
         own = size == np.minimum(self.length, WORDS)[words.rows[at]]
         order = np.argsort(hashes[own], kind="stable")
@@ -67,7 +75,7 @@ class _Catalogue:
 
     def search(self, texts: pa.Array) -> dict[int, dict[str, float]]:
         """Licences and containments by row."""
-        words = _plain_words(texts)
+        words = hashed_words(_plain(texts))
         hashes, at, size = _shingles(words, self.sizes)
         shingle = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         hit = self.known[shingle] == hashes
@@ -77,7 +85,7 @@ class _Catalogue:
         shingle, at, size = (np.repeat(x, times) for x in (shingle, at, size))
         row, wording, start = words.rows[at], self.wording[entry], at - self.place[entry]
         order = np.lexsort((start, wording, row))
-        row, wording, start, shingle, at, size = (x[order] for x in (row, wording, start, shingle, at, size))
+        row, wording, start, shingle, at, size, entry = (x[order] for x in (row, wording, start, shingle, at, size, entry))
         new = np.ones(len(row), bool)
         new[1:] = (np.diff(row) != 0) | (np.diff(wording) != 0) | (np.diff(start) > self.length[wording[1:]] // 2)
         passage, first = np.cumsum(new) - 1, np.flatnonzero(new)
@@ -87,6 +95,9 @@ class _Catalogue:
         fits = []
         for p in np.flatnonzero(containment >= self.share).tolist():
             low, high = first[p], ends[p]
+            seen = {w for a, n in zip(self.place[entry[low:high]].tolist(), size[low:high].tolist()) for w in range(a, a + n)}
+            if not self.numbers[wording[low]] <= seen:
+                continue
             covered = {w for a, n in zip(at[low:high].tolist(), size[low:high].tolist()) for w in range(a, a + n)}
             fits.append((-len(covered), -float(containment[p]), int(wording[low]), int(row[low]), covered))
         found: dict[int, dict[str, float]] = {}
@@ -99,9 +110,9 @@ class _Catalogue:
         return found
 
 
-def _plain_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits, in small letters."""
-    return hashed_words(pc.replace_substring_regex(pc.utf8_lower(texts), pattern=r"[^\pL\pN]+", replacement=" "))
+def _plain(texts: pa.Array) -> pa.Array:
+    """Runs of letters and digits, in small letters, with single spaces between them."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), pattern=r"[^\pL\pN]+", replacement=" ")
 
 
 def _shingles(words: Words, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
