@@ -2,25 +2,22 @@
 
 Texts and the known wordings become five-word shingles of lower-case letters and digits; a
 shorter wording is one shingle of its own length. Every shingle of a text is looked up
-among those of all wordings, so no notice is missed by chance. Hits that put the start of a
-wording at about the same place belong to one passage, and the share of the wording's
-shingles in it decides. Wordings of different licences and versions are much alike, so words
-count for one wording only, the one that covers most of them, and the numbers that name a
-version must be there. The catalogue has a fixed size and travels to every task: no join,
-no shuffle, and long texts stay one row.
+among those of all wordings, which are broadcast, so no notice is missed by chance and only
+hits are shuffled. Hits that put the start of a wording at about the same place belong to
+one passage, and the share of the wording's shingles in it decides. Wordings of different
+licences and versions are much alike, so words count for one wording only, the one that
+covers most of them, and the numbers that name a version must be there.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tessera.llm.license_catalogue import wordings
-from tessera.llm.words import Words, hashed_words, ngrams, slices
 
 WORDS = 5
 NOTICE = 100  # words; a longer wording is a full text, which names its version in the title
@@ -35,88 +32,76 @@ def find_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] | None = N
     least ``share`` count. Null and empty texts match nothing; repeated rows match each on
     their own.
     """
-    catalogue = _Catalogue(list(notices or wordings()), share)
-    schema = docs.select("doc_id").limit(0).selectExpr("*", "'' as license", "0D as containment").schema
-
-    def find(batches):
-        for part in slices(batches, "text"):
-            found = [(row, license, value) for row, best in catalogue.search(part.column("text")).items()
-                     for license, value in best.items()]
-            rows, licenses, values = zip(*found) if found else ((), (), ())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(licenses, pa.string()),
-                                              pa.array(values, pa.float64())], names=["doc_id", "license", "containment"])
-
-    return docs.select("doc_id", "text").mapInArrow(find, schema)
-
-
-class _Catalogue:
-    """Shingles of all wordings, sorted, with the wordings and places where each stands."""
-
-    def __init__(self, notices: list[tuple[str, str]], share: float):
-        self.licenses, self.share = [license for license, _ in notices], share
-        texts = _plain(pa.array([text for _, text in notices], pa.string()))
-        words = hashed_words(texts)
-        self.length = np.diff(words.first)
-        self.sizes = np.unique(np.minimum(self.length[self.length > 0], WORDS)).tolist()
-        numbers = pc.match_substring_regex(pa.array(" ".join(texts.to_pylist()).split()), r"^\pN+$").to_numpy(zero_copy_only=False)
-        place = np.arange(len(numbers)) - words.first[words.rows]
-        named = np.flatnonzero(numbers & (place < np.where(self.length > NOTICE, TITLE, NOTICE)[words.rows]))
-        self.numbers = [set(own.tolist()) for own in np.split(place[named], np.searchsorted(named, words.first[1:-1]))]
-        hashes, at, size = _shingles(words, self.sizes)
-        own = size == np.minimum(self.length, WORDS)[words.rows[at]]
-        order = np.argsort(hashes[own], kind="stable")
-        hashes, at = hashes[own][order], at[own][order]
-        self.known, self.low = np.unique(hashes, return_index=True)
-        self.low = np.append(self.low, len(hashes))
-        self.wording = words.rows[at]
-        self.place = at - words.first[self.wording]
-        distinct = np.unique(np.stack((self.wording, np.repeat(np.arange(len(self.known)), np.diff(self.low)))), axis=1)
-        self.shingles = np.bincount(distinct[0], minlength=len(notices))
-
-    def search(self, texts: pa.Array) -> dict[int, dict[str, float]]:
-        """Licences and containments by row."""
-        words = hashed_words(_plain(texts))
-        hashes, at, size = _shingles(words, self.sizes)
-        shingle = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        hit = self.known[shingle] == hashes
-        shingle, at, size = shingle[hit], at[hit], size[hit]
-        times = self.low[shingle + 1] - self.low[shingle]
-        entry = np.arange(times.sum()) + np.repeat(self.low[shingle] - np.cumsum(times) + times, times)
-        shingle, at, size = (np.repeat(x, times) for x in (shingle, at, size))
-        row, wording, start = words.rows[at], self.wording[entry], at - self.place[entry]
-        order = np.lexsort((start, wording, row))
-        row, wording, start, shingle, at, size, entry = (x[order] for x in (row, wording, start, shingle, at, size, entry))
-        new = np.ones(len(row), bool)
-        new[1:] = (np.diff(row) != 0) | (np.diff(wording) != 0) | (np.diff(start) > self.length[wording[1:]] // 2)
-        passage, first = np.cumsum(new) - 1, np.flatnonzero(new)
-        distinct = np.unique(passage * len(self.known) + shingle) // len(self.known)
-        containment = np.bincount(distinct, minlength=len(first)) / self.shingles[wording[first]]
-        ends = np.append(first[1:], len(row))
-        fits = []
-        for p in np.flatnonzero(containment >= self.share).tolist():
-            low, high = first[p], ends[p]
-            seen = {w for a, n in zip(self.place[entry[low:high]].tolist(), size[low:high].tolist()) for w in range(a, a + n)}
-            if not self.numbers[wording[low]] <= seen:
-                continue
-            covered = {w for a, n in zip(at[low:high].tolist(), size[low:high].tolist()) for w in range(a, a + n)}
-            fits.append((-len(covered), -float(containment[p]), int(wording[low]), int(row[low]), covered))
-        found: dict[int, dict[str, float]] = {}
-        taken: set[int] = set()
-        for _, value, of, text, covered in sorted(fits, key=lambda fit: fit[:4]):
-            best, license = found.setdefault(text, {}), self.licenses[of]
-            if 2 * len(covered & taken) < len(covered):
-                best[license] = max(best.get(license, 0.0), -value)
-                taken |= covered
-        return found
-
-
-def _plain(texts: pa.Array) -> pa.Array:
-    """Runs of letters and digits, in small letters, with single spaces between them."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), pattern=r"[^\pL\pN]+", replacement=" ")
-
-
-def _shingles(words: Words, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first word and size of every run of so many words."""
-    runs = [(*ngrams(words, n), n) for n in sizes]
-    return (np.concatenate([h for h, _, _ in runs]), np.concatenate([at for _, at, _ in runs]),
-            np.concatenate([np.full(len(at), n) for _, at, n in runs]))
+    known = [(i, license, re.findall(r"[^\W_]+", text.lower())) for i, (license, text) in enumerate(notices or wordings())]
+    short = {len(words): set() for _, _, words in known if 0 < len(words) < WORDS}
+    for _, _, words in known:
+        if len(words) in short:
+            short[len(words)].add(words[-1])
+    plain = F.trim(F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    runs = lambda words: F.concat(_shingles(words, WORDS), *(
+        F.when(F.arrays_overlap(words, F.array(*map(F.lit, sorted(last)))), _shingles(words, size)).otherwise(_none())
+        for size, last in short.items()))
+    hits = (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+            .select("doc_id", "row", F.inline(F.transform(F.array(F.split(plain, " ")), runs)[0]))
+            .join(F.broadcast(_catalogue(docs, known)), "shingle").repartition("row"))
+    return _best(_passages(hits, share))
+
+
+def _catalogue(docs: DataFrame, known: list[tuple[int, str, list[str]]]) -> DataFrame:
+    """One row per shingle of each wording, with its place there."""
+    rows = [(i, license, words, min(len(words), WORDS), [
+        at for at, word in enumerate(words[:TITLE if len(words) > NOTICE else NOTICE], 1) if word.isnumeric()])
+            for i, license, words in known if words]
+    table = docs.sparkSession.createDataFrame(rows, "wording int, license string, words array<string>, size int, numbers array<int>")
+    of_size = F.coalesce(*(F.when(F.col("size") == n, _shingles(F.col("words"), n)) for n in range(1, WORDS + 1)))
+    return (table.withColumn("runs", of_size)
+            .select("wording", "license", "size", "numbers", F.size("words").alias("length"),
+                    F.size(F.array_distinct("runs.shingle")).alias("shingles"), F.inline("runs"))
+            .withColumnRenamed("at", "place"))
+
+
+def _shingles(words: Column, size: int) -> Column:
+    """Place and hash of every run of ``size`` words."""
+    return F.when(F.size(words) >= size, F.transform(F.sequence(F.lit(1), F.size(words) - size + 1), lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.slice(words, i, size)).alias("shingle")))).otherwise(_none())
+
+
+def _none() -> Column:
+    """No runs."""
+    return F.array().cast("array<struct<at:int,shingle:bigint>>")
+
+
+def _passages(hits: DataFrame, share: float) -> DataFrame:
+    """Wordings found in a passage of a row, with the words that they cover."""
+    start = F.col("at") - F.col("place")
+    order = Window.partitionBy("row", "wording").orderBy("start")
+    apart = F.col("start") - F.lag("start").over(order) > F.col("length") / 2
+    spread = lambda places: F.array_distinct(F.flatten(F.transform(places, lambda a: F.sequence(a, a + F.col("size") - 1))))
+    return (hits.withColumn("start", start).withColumn("apart", F.coalesce(apart.cast("int"), F.lit(0)))
+            .withColumn("passage", F.sum("apart").over(order))
+            .groupBy("row", "wording", "passage")
+            .agg(*(F.first(c).alias(c) for c in ("doc_id", "license", "size", "numbers", "shingles")),
+                 F.size(F.collect_set("shingle")).alias("found"),
+                 F.collect_set("at").alias("at"), F.collect_set("place").alias("place"))
+            .withColumn("containment", F.col("found") / F.col("shingles")).where(F.col("containment") >= share)
+            .where(F.size(F.array_except("numbers", spread(F.col("place")))) == 0)
+            .withColumn("covered", spread(F.col("at"))))
+
+
+def _best(passages: DataFrame) -> DataFrame:
+    """Take wordings by the words they cover, unless half of those are taken already."""
+    fit = F.struct((-F.size("covered")).alias("few"), (-F.col("containment")).alias("low"), "wording", "license", "containment", "covered")
+    start = F.struct(F.array().cast("array<int>").alias("taken"),
+                     F.array().cast("array<struct<license:string,containment:double>>").alias("best"))
+
+    def take(so_far: Column, fit: Column) -> Column:
+        free = 2 * F.size(F.array_intersect(fit["covered"], so_far["taken"])) < F.size(fit["covered"])
+        return F.when(free, F.struct(
+            F.array_union(so_far["taken"], fit["covered"]).alias("taken"),
+            F.concat(so_far["best"], F.array(F.struct(fit["license"].alias("license"), fit["containment"].alias("containment")))).alias("best"),
+        )).otherwise(so_far)
+
+    return (passages.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(fit)).alias("fits"))
+            .select("row", "doc_id", F.inline(F.aggregate("fits", start, take)["best"]))
+            .groupBy("row", "license").agg(F.first("doc_id").alias("doc_id"), F.max("containment").alias("containment"))
+            .select("doc_id", "license", "containment"))
