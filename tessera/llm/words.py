@@ -61,9 +61,9 @@ def text_bytes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     return (_LOWER[raw] if lower else raw), offsets - offsets[0]
 
 
-def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; words never cross rows."""
-    solid = ~_SPACE[raw]
+def word_bounds(raw: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word; words never cross rows nor hold bytes of ``space``."""
+    solid = ~space[raw]
     edge = np.zeros(len(raw) + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([False], solid[:-1])) if len(raw) else solid
