@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.embedding_dedup import near_duplicate_vectors
+from tessera.llm.item_search import best_documents
 from tessera.llm.jaccard_join import similar_documents
 from tessera.llm.language_model import language_model_scores
 from tessera.llm.licenses import find_licenses
@@ -84,3 +85,9 @@ def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     """Documents encoded to piece ids and decoded again, both as digests."""
     return encoded_pieces(read_source(spark, root, "documents", ["doc_id", "text"]), default_model()).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def item_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty best documents for every benchmark item."""
+    return best_documents(read_source(spark, root, "documents", ["doc_id", "text"]),
+                          read_source(spark, root, "benchmark", ["item_id", "text"]))
