@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from tessera.plans import catalog
 from tessera.runtime import job_dir
-from tessera.sources import read_csv, read_source, write_csv
+from tessera.sources import read_csv, read_source, write_csv, write_tables
 
 
 def _listings(spark, root):
@@ -37,3 +37,12 @@ def catalog_premium_listings(spark, root):
 def catalog_head_tail(spark, root):
     """The first and last five listings by product id, with their rank from each end."""
     return catalog.head_tail(_listings(spark, root))
+
+
+def catalog_typed(spark, root):
+    """Writes the listings with typed prices, image links and lists, and beside them the cells
+    that could not be read."""
+    out = job_dir(spark, "catalog_typed", root)
+    typed, unread = catalog.typed_catalog(_listings(spark, root))
+    write_tables({f"{out}/catalog": typed, f"{out}/unreadable_cells": unread})
+    return spark.read.schema(typed.schema).parquet(f"{out}/catalog")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.commerce import analytics, approximate, checks, cleaning, reports
+from tessera.plans.commerce import analytics, approximate, checks, cleaning, identities, period_batch, reports
 from tessera.plans.commerce.loading import LoadResult, load_checked
 from tessera.plans.commerce.model import KEYS, TABLE_NAMES, ShopTables
 from tessera.runtime import job_dir
-from tessera.sources import write_tables
+from tessera.sources import write_table, write_tables
 from tessera.sources.layers import input_fingerprint, stored_layer
 
 log = logging.getLogger(__name__)
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 AS_OF = "2026-07-01"
 LOADED_VERSION = 2  # raise it when the rules that build the stored loaded shop change
 PERIOD_START, PERIOD_END = "2026-01-01", "2026-03-31"
+BATCH_START, BATCH_END = dt.date(2024, 7, 1), dt.date(2026, 6, 30)
 
 
 def raw_tables(spark: SparkSession, root: str) -> ShopTables:
@@ -265,6 +267,25 @@ def period_comparison(spark, root):
     return reports.period_comparison(loaded_tables(spark, root), PERIOD_START, PERIOD_END)
 
 
+def period_report_batch(spark, root):
+    """KPIs of every month and quarter of the reporting span against the range before it;
+    the three best products of each are written beside them."""
+    periods = period_batch.months_and_quarters(BATCH_START, BATCH_END)
+    found = period_batch.period_reports(loaded_tables(spark, root), period_batch.requested_periods(spark, periods))
+    write_table(found.top_products, f"{job_dir(spark, 'period_report_batch', root)}/top_products")
+    return found.reports
+
+
+def customer_identities(spark, root):
+    """Shop accounts grouped by person through shared email addresses."""
+    return identities.customer_identities(raw_tables(spark, root).customers)
+
+
+def order_gap_distribution(spark, root):
+    """Exact quantiles of the days between customers' consecutive orders, per customer type."""
+    return analytics.order_gap_distribution(loaded_tables(spark, root))
+
+
 ANALYSES = {
     "revenue_by_category": lambda t: analytics.revenue_by_category(t),
     "top_customers": lambda t: analytics.top_customers(t),

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import quality
-from tessera.plans.learning import bronze, gold, reports, silver
+from tessera.plans.learning import bronze, dropout_risk as risk, gold, history, recommendations, reports, silver
 from tessera.runtime import job_dir
-from tessera.sources import read_source, register_views, table_exists, write_table, write_tables
+from tessera.sources import (read_csv_text, read_source, register_views, table_exists, write_counted, write_csv_export,
+                             write_table, write_tables)
 from tessera.sources.layers import input_fingerprint, stored_layer
 
 log = logging.getLogger(__name__)
 
 INGESTED_AT = "2026-02-01 00:00:00"
 SILVER_VERSION = 1  # raise it when the rules that build the stored silver layer change
+RISK_CUTOFF = dt.date(2025, 7, 1)
 RAW = ("learners", "courses", "enrolment_activity")
 GOLD = {
     "gold_course_completion": gold.gold_course_completion,
@@ -59,8 +62,9 @@ def publish(spark: SparkSession, root: str, name: str, table: DataFrame, counted
     row count (``report/rows``) and its rows per value of each column of ``counted_by``
     (``report/<column>``). Returns the stored table."""
     out = job_dir(spark, name, root)
-    stored = spark.read.schema(table.schema).parquet(write_table(table, f"{out}/{name}"))
-    reports_out = {f"{out}/report/rows": stored.agg(F.count(F.lit(1)).alias("row_count"))}
+    rows = write_counted({f"{out}/{name}": table})[f"{out}/{name}"]
+    stored = spark.read.schema(table.schema).parquet(f"{out}/{name}")
+    reports_out = {f"{out}/report/rows": spark.createDataFrame([(rows,)], "row_count bigint")}
     reports_out.update({f"{out}/report/{c}": quality.value_counts(stored, c, "row_count") for c in counted_by})
     write_tables(reports_out)
     return stored
@@ -68,21 +72,39 @@ def publish(spark: SparkSession, root: str, name: str, table: DataFrame, counted
 
 # --- layers ---------------------------------------------------------------------------
 
-def write_bronze(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -> dict[str, str]:
-    """Land the three raw tables under ``<out>/bronze`` as concurrent writes."""
-    paths = {name: f"{out}/bronze/{name}" for name in RAW}
-    write_tables({paths[name]: bronze.land(_raw(spark, root, name), ingested_at) for name in RAW})
-    return paths
+def write_bronze(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -> dict[str, int]:
+    """Land the three raw tables as ``<out>/bronze/<name>`` in concurrent writes; returns the
+    rows of each."""
+    rows = write_counted({f"{out}/bronze/{name}": bronze.land(_raw(spark, root, name), ingested_at) for name in RAW})
+    return {name: rows[f"{out}/bronze/{name}"] for name in RAW}
 
 
 def bronze_ingest(spark, root):
     """Lands the three raw tables as text with one ingest stamp; returns the audits."""
     out = job_dir(spark, "bronze_ingest", root)
-    paths = write_bronze(spark, root, out)
-    stored = {n: spark.read.parquet(p) for n, p in paths.items()}
+    write_bronze(spark, root, out)
+    stored = {name: spark.read.parquet(f"{out}/bronze/{name}") for name in RAW}
     return bronze.audits(stored["learners"], stored["courses"], stored["enrolment_activity"])
 
 
+def land_csv(spark: SparkSession, files: dict[str, tuple[str, list[str]]], out: str, ingested_at=INGESTED_AT) -> dict[str, str]:
+    """Land CSV exports (table name -> path and columns) as text tables under ``out``, each
+    replaced whole, and write the rows of each to ``<out>/report/rows``."""
+    landed = {name: bronze.land(read_csv_text(spark, *source), ingested_at) for name, source in files.items()}
+    rows = write_counted({f"{out}/{name}": table for name, table in landed.items()})
+    counts = [(name, rows[f"{out}/{name}"]) for name in landed]
+    write_table(spark.createDataFrame(counts, "table_name string, row_count bigint"), f"{out}/report/rows")
+    return {name: f"{out}/{name}" for name in landed}
+
+
+def csv_bronze_landing(spark, root):
+    """Exports the three raw tables as CSV files and lands those as text tables with one
+    ingest stamp; returns the landed activity."""
+    out, raw = job_dir(spark, "csv_bronze_landing", root), {name: _raw(spark, root, name) for name in RAW}
+    files = {name: (write_csv_export(table, f"{out}/files/{name}"), table.columns) for name, table in raw.items()}
+    return spark.read.parquet(land_csv(spark, files, f"{out}/bronze")["enrolment_activity"])
+
+
 def silver_learners(spark, root):
     """Typed learners: registration date parsed, other columns as text."""
     return silver.silver_learners(_raw(spark, root, "learners"))
@@ -227,39 +249,60 @@ def status_counts(spark, root):
     return quality.value_counts(silver_enrolments_plan(spark, root), "status", "row_count")
 
 
+# --- planning and advice ---------------------------------------------------------------
+
+def _activity(spark, root):
+    return silver.silver_activity(_raw(spark, root, "enrolment_activity"))
+
+
+def enrolment_history(spark, root):
+    """Writes every version of each enrolment record with the dates it was valid."""
+    return publish(spark, root, "enrolment_history", history.enrolment_history(_raw(spark, root, "enrolment_activity")))
+
+
+def course_daily_learners(spark, root):
+    """Open enrolments and distinct learners per course and day."""
+    return history.course_daily_learners(_activity(spark, root))
+
+
+def course_recommendations(spark, root):
+    """Up to five further courses per learner, each with the taken course it resembles most."""
+    return recommendations.course_recommendations(_activity(spark, root), _raw(spark, root, "courses"))
+
+
+def dropout_risk(spark, root):
+    """Probability of being dropped for open and recent enrolments; the errors over those that
+    have ended are written beside a constant guess's."""
+    found = risk.dropout_risk(_activity(spark, root), _raw(spark, root, "learners"), _raw(spark, root, "courses"), RISK_CUTOFF)
+    write_table(found.errors, f"{job_dir(spark, 'dropout_risk', root)}/report/errors")
+    return found.enrolments
+
+
 # --- end to end -----------------------------------------------------------------------
 
 def refresh(spark: SparkSession, root: str, out: str, ingested_at=INGESTED_AT) -> DataFrame:
     """Raw -> bronze -> silver -> gold, every table written whole under ``out``.
 
     Each layer reads the stored tables of the layer before it, never the table it
-    writes, so a rerun after a stop rebuilds the same tables. Side audits (rows per
-    status and engagement band, unparsable cells, dedup counts, instructor names still
+    writes, so a rerun after a stop rebuilds the same tables. Rows are counted while they
+    are written. Side audits (the three landing audits, rows per status and engagement band, unparsable cells, dedup counts, instructor names still
     missing) are written under ``<out>/audit``.
     """
-    counts = []
-    paths = write_bronze(spark, root, out, ingested_at)
-    for name in RAW:
-        counts.append(("bronze", name, spark.read.parquet(paths[name]).count()))
-    b_learners = spark.read.parquet(paths["learners"]).drop("ingested_at")
-    b_courses = spark.read.parquet(paths["courses"]).drop("ingested_at")
-    b_activity = spark.read.parquet(paths["enrolment_activity"]).drop("ingested_at")
+    counts = [("bronze", name, rows) for name, rows in write_bronze(spark, root, out, ingested_at).items()]
+    b_learners, b_courses, b_activity = (spark.read.parquet(f"{out}/bronze/{name}").drop("ingested_at") for name in RAW)
     courses_s = silver.silver_courses(b_courses, _raw(spark, root, "instructors"))
     enrol = silver.silver_enrolments(silver.silver_activity(b_activity), silver.silver_learners(b_learners), courses_s)
     silver_path = f"{out}/silver/silver_enrolments"
-    enrol.write.mode("overwrite").parquet(silver_path)
+    counts.append(("silver", "silver_enrolments", write_counted({silver_path: enrol})[silver_path]))
     stored = spark.read.parquet(silver_path)
-    counts.append(("silver", "silver_enrolments", stored.count()))
     # The marts and audits read only stored bronze and silver, so they run as concurrent jobs.
-    outputs = {f"{out}/gold/{name}": build(stored) for name, build in GOLD.items()}
-    outputs.update({
+    rows = write_counted({f"{out}/gold/{name}": build(stored) for name, build in GOLD.items()} | {
+        f"{out}/audit/bronze": bronze.audits(b_learners, b_courses, b_activity),
         f"{out}/audit/silver_courses": silver.missing_instructor_names(courses_s),
         f"{out}/audit/silver_dedup": silver.dedup_audit(b_activity),
         f"{out}/audit/unparsable_cells": silver.unparsable_cells(b_activity),
         f"{out}/audit/status_counts": quality.value_counts(stored, "status")})
-    write_tables(outputs)
-    for name in GOLD:
-        counts.append(("gold", name, spark.read.parquet(f"{out}/gold/{name}").count()))
+    counts += [("gold", name, rows[f"{out}/gold/{name}"]) for name in GOLD]
     engagement = spark.read.parquet(f"{out}/gold/gold_learner_engagement")
     dropout = spark.read.parquet(f"{out}/gold/gold_dropout_reenrolment")
     write_tables({f"{out}/audit/engagement": quality.value_counts(engagement, "engagement_status"),

@@ -143,3 +143,38 @@ def dense_rank_within(df: DataFrame, group: str, value: str, name: str = "rank",
                      (F.col("_pos") - F.col("_start") + 1).cast("int").alias(name)))
     joined = df.join(ranks, F.col(group).eqNullSafe(F.col("_rg")) & F.col(value).eqNullSafe(F.col("_rv")))
     return joined.drop("_rg", "_rv")
+
+
+def exact_quantiles(df: DataFrame, group: str, value: str, quantiles: dict[str, str], weight: str | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Per ``group``: ``count``, ``least`` and ``most``, and the exact quantiles of ``value``.
+
+    ``quantiles`` maps output names to decimals such as ``"0.25"``. With n values in ascending
+    order, the quantile q lies at position ``1 + q (n - 1)``, interpolated between its
+    neighbours. ``weight`` says how often a row counts (default once). Null values are left
+    out; a null group is a group.
+
+    Equal values are counted first. Distinct (group, value) pairs then get their ranks from a
+    range-partitioned order, so no group is sorted in one task."""
+    each = F.lit(1) if weight is None else F.col(weight)
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.sum(each).cast("bigint").alias("_n"))
+    order = [F.col(group).asc_nulls_first(), F.col(value).asc()]
+    tagged = _fixed(counts.repartitionByRange(_slices(df, partitions), *order).withColumn("_pid", F.spark_partition_id()))
+    running = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (tagged.withColumn("_run", F.sum("_n").over(running))
+              .join(F.broadcast(_partition_offsets(tagged, F.col("_n"), "_off")), "_pid")
+              .select(group, value, "_n", (F.col("_off") + F.col("_run") - F.col("_n")).alias("_before")))
+    sizes = placed.groupBy(F.col(group).alias("_g")).agg(
+        F.min("_before").alias("_start"), F.sum("_n").alias("_count"), F.min(value).alias("_least"), F.max(value).alias("_most"))
+    ranked = placed.join(sizes, F.col(group).eqNullSafe(F.col("_g"))).withColumn("_before", F.col("_before") - F.col("_start"))
+    found, columns = [], []
+    for i, (name, q) in enumerate(quantiles.items()):
+        place = F.lit(q).cast("decimal(9,6)") * (F.col("_count") - 1).cast("decimal(20,0)")
+        for end, rank in (("low", F.floor(place)), ("high", F.ceil(place))):
+            holds = (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_n"))
+            found.append(F.max(F.when(holds, F.col(value))).cast("double").alias(f"_{end}{i}"))
+        found.append(F.first(place - F.floor(place)).cast("double").alias(f"_part{i}"))
+        columns.append((F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * F.col(f"_part{i}")).alias(name))
+    return ranked.groupBy(group).agg(
+        F.first("_count").alias("count"), F.first("_least").alias("least"), F.first("_most").alias("most"), *found).select(
+        group, "count", "least", "most", *columns)

@@ -45,7 +45,19 @@ SELECT 'tail', CAST(ROW_NUMBER() OVER (ORDER BY product_id DESC) AS INTEGER), pr
 FROM (SELECT * FROM catalog_listings ORDER BY product_id DESC LIMIT 5)
 """
 
+_LIST = "list_transform(CAST({cell} AS JSON[]), lambda e: {{'name': e->>'{name}', 'value': e->>'{value}'}})"
+
+CATALOG_TYPED_SQL = f"""
+SELECT product_id, title, category, TRY_CAST(regexp_replace(final_price, '["₹, ]', '', 'g') AS DECIMAL(12,2)) AS final_price,
+       string_split(images, ',') AS image_urls, CAST(CAST(delivery_options AS JSON) AS VARCHAR[]) AS delivery_options,
+       list_transform(CAST(breadcrumbs AS JSON[]), lambda e: e->>'name') AS breadcrumbs,
+       {_LIST.format(cell='product_specifications', name='specification_name', value='specification_value')} AS specifications,
+       {_LIST.format(cell='more_offers', name='offer_name', value='offer_value')} AS offers
+FROM (SELECT DISTINCT * FROM catalog_listings)
+"""
+
 CATALOG_SQL = {
+    "catalog_typed": CATALOG_TYPED_SQL,
     "catalog_duplicate_rows": CATALOG_DUPLICATE_ROWS_SQL,
     "catalog_profile": CATALOG_PROFILE_SQL,
     "clean_catalog": CLEAN_CATALOG_SQL,

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions import exact_ratio, line_revenue, month_offset, round_money
 from tessera.operators.dedup import first_per_key
-from tessera.operators.ranking import (cumulative_by_value, dense_rank_within, global_position, ntile_of,
-                                       previous_in_group)
+from tessera.operators.ranking import (cumulative_by_value, dense_rank_within, exact_quantiles, global_position,
+                                       ntile_of, previous_in_group)
 from tessera.plans.commerce.cleaning import UNKNOWN_CUSTOMER
 from tessera.plans.commerce.model import ShopTables
 
@@ -152,27 +152,48 @@ def product_rank_in_category(t: ShopTables) -> DataFrame:
                          "rank_in_category")
 
 
-def order_gaps(orders: DataFrame, risk_days: float = 30) -> DataFrame:
-    """Days since each known customer's previous order (rounded to 1 place) and a flag,
-    the same on all the customer's rows: ``At Risk`` when the mean rounded gap exceeds
-    ``risk_days``, compared exactly as ``sum > risk_days x count``.
+def consecutive_gaps(orders: DataFrame) -> DataFrame:
+    """Each known customer's orders but the first, with the previous order's date and
+    ``days_gap``, the days between them rounded to 1 place.
 
-    The previous order comes from a range-partitioned lag (a customer with a large share
-    of all orders spans several tasks) and the per-customer mean from a grouped
-    aggregate joined back, never from a window over a whole customer."""
+    The previous order comes from a range-partitioned lag, so a customer with a large share
+    of all orders spans several tasks."""
     o = _known(_dated(orders)).filter(F.col("customer_id").isNotNull()) \
         .select("customer_id", "order_date", "order_id")
     prev = previous_in_group(o, "customer_id", ["order_date", "order_id"], "order_date", "previous_order_date")
     seconds = F.expr("timestampdiff(SECOND, previous_order_date, order_date)")
-    gaps = (prev.filter(F.col("previous_order_date").isNotNull())
-            .withColumn("_gap", F.round(seconds.cast("decimal(20,0)") / F.lit(86400), 1)))
+    return (prev.filter(F.col("previous_order_date").isNotNull())
+            .withColumn("days_gap", F.round(seconds.cast("decimal(20,0)") / F.lit(86400), 1)))
+
+
+def order_gaps(orders: DataFrame, risk_days: float = 30) -> DataFrame:
+    """Days since each known customer's previous order and a flag, the same on all the
+    customer's rows: ``At Risk`` when the mean rounded gap exceeds ``risk_days``, compared
+    exactly as ``sum > risk_days x count``. The per-customer mean is a grouped aggregate
+    joined back, never a window over a whole customer."""
+    gaps = consecutive_gaps(orders)
     per = gaps.groupBy("customer_id").agg(
-        (F.sum("_gap") > F.lit(risk_days) * F.count(F.lit(1))).alias("_risk"))
+        (F.sum("days_gap") > F.lit(risk_days) * F.count(F.lit(1))).alias("_risk"))
     return gaps.join(per, "customer_id").select(
-        "customer_id", "order_date", "previous_order_date", F.col("_gap").cast("double").alias("days_gap"),
+        "customer_id", "order_date", "previous_order_date", F.col("days_gap").cast("double"),
         F.when(F.col("_risk"), F.lit("At Risk")).otherwise(F.lit("Active")).alias("status_flag"))
 
 
+QUANTILES = {"p25_days": "0.25", "median_days": "0.5", "p75_days": "0.75", "p90_days": "0.9", "p99_days": "0.99"}
+
+
+def order_gap_distribution(t: ShopTables) -> DataFrame:
+    """Exact quantiles of the days between consecutive orders, per customer type; customers
+    that are not loaded have the type ``UNKNOWN``. Equal gaps of a customer are counted
+    before they meet the customer's type."""
+    gaps = consecutive_gaps(t.orders).groupBy("customer_id", "days_gap").agg(F.count("*").alias("n"))
+    typed = gaps.join(t.customers.select("customer_id", "customer_type"), "customer_id", "left") \
+        .withColumn("customer_type", F.coalesce("customer_type", F.lit("UNKNOWN")))
+    found = exact_quantiles(typed, "customer_type", "days_gap", QUANTILES, weight="n")
+    return found.select("customer_type", F.col("count").alias("gap_count"), F.col("least").cast("double").alias("min_days"),
+                        *QUANTILES, F.col("most").cast("double").alias("max_days"))
+
+
 def monthly_spend_segments(t: ShopTables, high: float = 10000, medium: float = 5000) -> DataFrame:
     """Known customers per month in spend bands: above ``high``, at least ``medium``, else Low."""
     spend = (_known(_dated(t.orders))

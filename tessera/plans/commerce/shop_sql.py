@@ -394,3 +394,45 @@ SELECT table_name, key_value, reason, CAST(copies AS BIGINT) AS copies FROM q
 """
 
 SHOP_SQL.update({"commerce_full_run": COMMERCE_FULL_RUN_SQL, "shop_quarantine": SHOP_QUARANTINE_SQL})
+
+CUSTOMER_IDENTITIES_SQL = f"""
+WITH RECURSIVE
+e AS (SELECT DISTINCT customer_id, translate(s, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS email
+      FROM (SELECT customer_id, {strip('email')} AS s FROM shop_customers)
+      WHERE strpos(s, '@') > 0 AND NOT suffix(s, '@') AND split_part(s, '@', 2) <> ''),
+links AS (SELECT DISTINCT a.customer_id AS a, b.customer_id AS b FROM e a JOIN e b USING (email) WHERE a.customer_id <> b.customer_id),
+reach AS (SELECT DISTINCT customer_id, customer_id AS other FROM shop_customers
+          UNION SELECT r.customer_id, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT customer_id, MIN(other) AS person_id, COUNT(*) AS account_count FROM reach GROUP BY 1
+"""
+
+ORDER_GAP_DISTRIBUTION_SQL = f"""
+WITH gaps AS ({ORDER_GAPS_SQL}),
+types AS ({LOADED_SHOP} SELECT customer_id, customer_type FROM customers),
+g AS (SELECT COALESCE(customer_type, 'UNKNOWN') AS customer_type, days_gap FROM gaps LEFT JOIN types USING (customer_id))
+SELECT customer_type, COUNT(*) AS gap_count, MIN(days_gap) AS min_days, quantile_cont(days_gap, 0.25) AS p25_days,
+       quantile_cont(days_gap, 0.5) AS median_days, quantile_cont(days_gap, 0.75) AS p75_days,
+       quantile_cont(days_gap, 0.9) AS p90_days, quantile_cont(days_gap, 0.99) AS p99_days, MAX(days_gap) AS max_days
+FROM g GROUP BY 1
+"""
+
+PERIOD_REPORT_BATCH_SQL = LOADED_SHOP + """
+, starts AS (SELECT CAST(unnest(generate_series(DATE '2024-07-01', DATE '2026-06-01', INTERVAL 1 MONTH)) AS DATE) AS s),
+periods AS (SELECT s AS start_date, CAST(s + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS end_date FROM starts
+            UNION SELECT s, CAST(s + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) FROM starts WHERE month(s) % 3 = 1),
+both_ AS (SELECT start_date, end_date, start_date - CAST(end_date - start_date + 1 AS INTEGER) AS previous_start,
+                 CAST(start_date - 1 AS DATE) AS previous_end FROM periods),
+ranges AS (SELECT start_date AS lo, end_date AS hi FROM both_ UNION SELECT previous_start, previous_end FROM both_),
+per_order AS (SELECT order_id, SUM(rev) AS rev FROM lines GROUP BY 1),
+k AS (SELECT lo, hi, COUNT(o.order_id) AS n, COUNT(DISTINCT customer_id) AS c, CAST(COALESCE(SUM(rev), 0) AS DECIMAL(38,6)) AS r
+      FROM ranges LEFT JOIN (SELECT * FROM orders LEFT JOIN per_order USING (order_id) WHERE status <> 'CANCELLED') o
+        ON CAST(order_date AS DATE) BETWEEN lo AND hi GROUP BY 1, 2)
+SELECT start_date, end_date, previous_start, previous_end, a.n AS total_orders, a.c AS unique_customers, a.r AS total_revenue,
+       CASE WHEN b.n > 0 THEN (a.n - b.n) * 100.0 / b.n ELSE 0.0 END AS orders_change_pct,
+       CASE WHEN b.c > 0 THEN (a.c - b.c) * 100.0 / b.c ELSE 0.0 END AS customers_change_pct,
+       CASE WHEN b.r > 0 THEN (CAST(a.r AS DOUBLE) - CAST(b.r AS DOUBLE)) * 100.0 / CAST(b.r AS DOUBLE) ELSE 0.0 END AS revenue_change_pct
+FROM both_ JOIN k a ON a.lo = start_date AND a.hi = end_date JOIN k b ON b.lo = previous_start AND b.hi = previous_end
+"""
+
+SHOP_SQL.update({"customer_identities": CUSTOMER_IDENTITIES_SQL, "order_gap_distribution": ORDER_GAP_DISTRIBUTION_SQL,
+                 "period_report_batch": PERIOD_REPORT_BATCH_SQL})

@@ -366,3 +366,42 @@ LEARNING_SQL.update({
     "learning_full_refresh": LEARNING_FULL_REFRESH_SQL,
     "sql_report_batch": SQL_REPORT_BATCH_SQL,
 })
+
+# Every distinct raw row is a version; its typed cells as in the silver layer.
+ENROLMENT_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT {', '.join(f"NULLIF({c}, '') AS {c}" for c in _RAW)} FROM enrolment_activity),
+o AS (SELECT *, {iso_date('enrol_date')} AS d FROM v)
+SELECT enrolment_id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS version, d AS valid_from, LEAD(d) OVER w AS valid_to,
+       CASE WHEN LEAD(enrolment_id) OVER w IS NULL THEN 'Yes' ELSE 'No' END AS is_current,
+       {', '.join(_typed(c) for c in _RAW if c not in ('enrolment_id', 'enrol_date'))}
+FROM o WINDOW w AS (PARTITION BY enrolment_id ORDER BY d NULLS FIRST, {', '.join(f'o.{c} NULLS FIRST' for c in _TIE)}, o.enrol_date NULLS FIRST)
+"""
+
+COURSE_DAILY_LEARNERS_SQL = SILVER + """
+, days AS (SELECT course_id, learner_id, CAST(unnest(generate_series(enrol_date, last_activity_date, INTERVAL 1 DAY)) AS DATE) AS activity_day
+           FROM activity WHERE enrol_date <= last_activity_date)
+SELECT course_id, activity_day, COUNT(*) AS open_enrolments, COUNT(DISTINCT learner_id) AS active_learners FROM days GROUP BY 1, 2
+"""
+
+COURSE_RECOMMENDATIONS_SQL = SILVER + """
+, t AS (SELECT DISTINCT learner_id, course_id FROM activity WHERE learner_id IS NOT NULL AND course_id IN (SELECT course_id FROM courses)),
+n AS (SELECT course_id, COUNT(*) AS n FROM t GROUP BY 1),
+b AS (SELECT x.course_id AS a, y.course_id AS b, COUNT(*) AS n FROM t x JOIN t y USING (learner_id) WHERE x.course_id <> y.course_id GROUP BY 1, 2),
+s AS (SELECT b.a, b.b, b.n / (p.n + q.n - b.n) AS score FROM b JOIN n p ON p.course_id = b.a JOIN n q ON q.course_id = b.b),
+c AS (SELECT learner_id, s.b AS course_id, score, s.a AS because,
+             ROW_NUMBER() OVER (PARTITION BY learner_id, s.b ORDER BY score DESC, s.a) AS best
+      FROM t JOIN s ON s.a = t.course_id WHERE NOT EXISTS (SELECT 1 FROM t o WHERE o.learner_id = t.learner_id AND o.course_id = s.b)),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY learner_id ORDER BY score DESC, course_id) AS place FROM c WHERE best = 1)
+SELECT learner_id, CAST(place AS INTEGER) AS recommendation_rank, course_id, score, because AS because_course_id FROM r WHERE place <= 5
+"""
+
+CSV_BRONZE_LANDING_SQL = f"""
+SELECT {', '.join(f"NULLIF({c}, '') AS {c}" for c in _RAW)}, TIMESTAMP '2026-02-01 00:00:00' AS ingested_at FROM enrolment_activity
+"""
+
+LEARNING_SQL.update({
+    "enrolment_history": ENROLMENT_HISTORY_SQL,
+    "course_daily_learners": COURSE_DAILY_LEARNERS_SQL,
+    "course_recommendations": COURSE_RECOMMENDATIONS_SQL,
+    "csv_bronze_landing": CSV_BRONZE_LANDING_SQL,
+})

@@ -54,8 +54,10 @@ def missing_instructor_names(courses_silver: DataFrame) -> DataFrame:
                               .alias("null_instructor_names"))
 
 
-def _typed_activity(df: DataFrame) -> DataFrame:
-    cols = []
+def typed_activity(df: DataFrame, more: list[str] | None = None) -> DataFrame:
+    """Raw activity text as dates and numbers, with the learning duration; columns ``more``
+    come along."""
+    cols = [F.col(c) for c in more or []]
     for c in ACTIVITY_COLUMNS:
         if c in DATE_COLUMNS:
             cols.append(iso_date(c).alias(c))
@@ -78,7 +80,7 @@ def silver_activity(activity: DataFrame) -> DataFrame:
     others = [c for c in ACTIVITY_COLUMNS if c not in ("enrolment_id", "enrol_date")]
     keyed = raw.withColumn("_enrol", iso_date("enrol_date"))
     first = first_per_key(keyed, ["enrolment_id"], [F.col("_enrol")] + [F.col(c) for c in others])
-    return _typed_activity(first.drop("_enrol"))
+    return typed_activity(first.drop("_enrol"))
 
 
 def unparsable_cells(activity: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tessera.functions import empty_to_null
 
 # Options shared by reader and writer so that a written file reads back cell for cell.
 # Null is written as the conventional backslash-N token and empty text as ``""``, so the two
@@ -52,10 +55,21 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | st
     return reader.csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], null_token: str = "") -> DataFrame:
-    """Raw landing read: every column as text; cells equal to ``null_token`` (by default
-    empty cells) become null."""
-    return (spark.read.options(**_ROUND_TRIP)
-            .option("inferSchema", "false")
-            .option("nullValue", null_token)
-            .csv(path))
+def write_csv_export(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
+    """Write ``df`` as other systems export tables: a header, every cell in quotes, null as an
+    empty cell. Cells may hold line breaks, so a file can only be read by one task; files
+    are therefore kept to ``rows_per_file``."""
+    (df.select(*[F.col(f"`{c}`").cast("string") for c in df.columns]).write.mode("overwrite").options(**_ROUND_TRIP)
+       .option("quoteAll", "true").option("maxRecordsPerFile", rows_per_file)
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+       .option("emptyValue", "").option("nullValue", "")
+       .csv(path))
+    return path
+
+
+def read_csv_text(spark: SparkSession, path: str | list[str], columns: list[str]) -> DataFrame:
+    """Raw landing read: every column as text exactly as it stands in the file, an empty
+    cell as null."""
+    cells = (spark.read.options(**_ROUND_TRIP).schema(StructType([StructField(c, StringType()) for c in columns]))
+             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    return cells.select(*[empty_to_null(f"`{c}`").alias(c) for c in columns])

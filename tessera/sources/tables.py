@@ -3,7 +3,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.runtime import shared_dir
 
 
 def read_source(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
@@ -47,6 +52,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return path
 
 
+def write_counted(outputs: dict[str, DataFrame]) -> dict[str, int]:
+    """Write DataFrames (path -> frame) whole, as :func:`write_tables` does, and return the
+    rows of each, counted while they were written instead of by another scan."""
+    seen = {path: Observation() for path in outputs}
+    write_tables({path: df.observe(seen[path], F.count(F.lit(1)).alias("rows")) for path, df in outputs.items()})
+    return {path: rows.get["rows"] for path, rows in seen.items()}
+
+
 def register_views(spark: SparkSession, tables: dict[str, str], fmt: str = "parquet") -> list[str]:
     """Expose stored tables to SQL under their names; missing tables are skipped.
 
@@ -79,3 +92,13 @@ def write_tables(outputs: dict[str, DataFrame], fmt: str = "parquet", max_parall
     with ThreadPoolExecutor(max_workers=min(max_parallel, len(outputs))) as pool:
         list(pool.map(one, outputs.items()))
     return {p: p for p in outputs}
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder that all executors share and return it read back.
+
+    This cuts the lineage: later stages and lost executors read files instead of computing
+    ``df`` again. The folder stays until the owner of the shared folder clears it, because
+    the returned DataFrame reads it lazily."""
+    path = f"{shared_dir(df.sparkSession)}/tessera/scratch/{name}-{uuid.uuid4().hex}"
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, path))

@@ -26,6 +26,10 @@ def _norm(v):
         return "nan"
     if isinstance(v, (decimal.Decimal, float)):
         return round(float(v), 6)
+    if isinstance(v, dict):  # a struct
+        v = list(v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
