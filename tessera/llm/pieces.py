@@ -4,15 +4,17 @@ Merging in score order gives one sequence of pieces. The encoder finds it direct
 takes the longest piece at each position (an Aho-Corasick automaton lists them), accepts
 it only if merging it together with its left neighbour gives back the same two pieces,
 else tries shorter ones, and steps back when none fits; a bitfield remembers positions
-from which no encoding exists. No piece continues over the start of a word, so words are
-encoded one by one and remembered.
+from which no encoding exists. No piece continues over the start of a word or over two
+characters that no piece holds side by side, so texts are encoded part by part, and parts
+are remembered.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import add
 
 import ahocorasick
 import numpy as np
@@ -23,13 +25,14 @@ from pyspark.sql import DataFrame
 from tessera.llm.words import slices
 
 SPACE = "▁"
+_NO_PIECE = float("-inf")
 _UNIT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
 class PieceCodec:
     """Encoder and decoder for one model file of the merge type with byte fallback."""
 
-    def __init__(self, model_file: str, remembered: int = 1 << 18):
+    def __init__(self, model_file: str, remembered: int = 1 << 17):
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         size = range(model.get_piece_size())
         plain = [i for i in size if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
@@ -37,6 +40,7 @@ class PieceCodec:
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in plain}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("a piece continues over the start of a word")
+        self.pairs = {pair for piece in self.ids for pair in map(add, piece, piece[1:])}
         self.packed = {piece: np.array([i], "<u4").tobytes() for piece, i in self.ids.items()}
         self.bytes = {int(model.id_to_piece(i)[3:5], 16): i for i in size if model.is_byte(i)}
         self.begin, self.end = (np.array([i], "<u4").tobytes() for i in (model.bos_id(), model.eos_id()))
@@ -44,18 +48,24 @@ class PieceCodec:
         for piece in self.ids:
             self.finder.add_word(piece, len(piece))
         self.finder.make_automaton()
+        # The next choice after each piece: the longest one that it begins with, or one character.
+        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 1, -1) if piece[:n] in self.ids), piece[0])
+                        for piece in self.ids if len(piece) > 1}
         self.spelled = [b""] * len(size)
         for piece, i in self.ids.items():
             self.spelled[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.bytes.items():
             self.spelled[i] = bytes([value])
         self.spelled[model.unk_id()] = " ⁇ ".encode()
+        self.edges: dict[str, tuple[list | None, list | None]] = {}
         self.fits = lru_cache(1 << 18)(self._fits)
+        self.part = lru_cache(remembered)(self._part)
         self.unit = lru_cache(remembered)(self._unit)
 
     def forget(self) -> None:
         """Free the memory of the words and pairs met so far."""
         self.unit.cache_clear()
+        self.part.cache_clear()
         self.fits.cache_clear()
 
     def encode(self, text: str) -> bytes:
@@ -69,7 +79,14 @@ class PieceCodec:
         return b"".join(map(self.spelled.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
     def _unit(self, unit: str) -> bytes:
-        return b"".join([self.packed.get(piece) or self._spelt(piece) for piece in self.split(unit)])
+        """No piece continues over two characters that stand together in none."""
+        cuts = [i for i, pair in enumerate(map(add, unit, unit[1:]), 1) if pair not in self.pairs]
+        if not cuts:
+            return self.part(unit)
+        return b"".join([self.part(unit[a:b]) for a, b in zip([0, *cuts], [*cuts, len(unit)])])
+
+    def _part(self, part: str) -> bytes:
+        return b"".join([self.packed.get(piece) or self._spelt(piece) for piece in self.split(part)])
 
     def _spelt(self, character: str) -> bytes:
         return np.array([self.bytes[b] for b in character.encode()], "<u4").tobytes()
@@ -83,42 +100,82 @@ class PieceCodec:
 
     def _search(self, unit: str) -> list[str]:
         """Longest pieces first, stepping back where no choice fits."""
-        size = len(unit)
-        matches: list[list[int]] = [[1] for _ in range(size)]  # piece lengths by start, growing
-        for end, length in self.finder.iter(unit):
-            if length > 1:
-                matches[end + 1 - length].append(length)
-        dead = bytearray(size + 1)
-        taken: list[tuple[int, int]] = []  # start and choice of each piece so far
-        at, last, choice = 0, "", -1
+        size, at, dead = len(unit), 0, 0  # a bit of ``dead`` for each position without a way on
+        fits, shorter, matches = self.fits, self.shorter, self.finder.iter_long
+        taken, last, piece = [], "", ""
         while at < size:
-            own = matches[at]
-            for choice in range(len(own) + choice if choice < 0 else choice, -1, -1):
-                piece = unit[at:at + own[choice]]
-                if not dead[at + len(piece)] and (not last or self.fits(last, piece)):
-                    taken.append((at, choice))
-                    at, last, choice = at + len(piece), piece, -1
-                    break
-            else:
-                dead[at] = 1
-                at, choice = taken.pop()
-                last = unit[taken[-1][0]:at] if taken else ""
-        cuts = [start for start, _ in taken] + [size]
-        return [unit[a:b] for a, b in zip(cuts, cuts[1:])]
+            if not piece:
+                end, length = next(matches(unit, at), (at, 1))
+                piece = unit[at:end + 1] if end + 1 - length == at else unit[at]
+            while piece and (dead and dead >> at + len(piece) & 1 or last and not fits(last, piece)):
+                piece = shorter.get(piece)
+            if piece:
+                taken.append(piece)
+                at += len(piece)
+                last, piece = piece, ""
+            while piece is None:  # no choice fits here
+                dead |= 1 << at
+                back = taken.pop()
+                at -= len(back)
+                last, piece = taken[-1] if taken else "", shorter.get(back)
+        return taken
 
     def _fits(self, left: str, right: str) -> bool:
-        """Whether merging both pieces' characters from scratch gives these two pieces."""
-        return self.merge(left + right) == [left, right]
+        """Whether merging both pieces' characters from scratch gives these two pieces.
+
+        Both are merged again only along the boundary: it falls if the parts that meet there
+        join before one of them joins its other neighbour."""
+        ends, starts = self._edges(left)[1], self._edges(right)[0]
+        if ends is None or starts is None:
+            return self.merge(left + right) == [left, right]
+        i = j = 0
+        while True:
+            (a, a_goes), (b, b_goes) = ends[i], starts[j]
+            joined = self.scores.get(a + b, _NO_PIECE)
+            if joined > a_goes and joined >= b_goes and joined != _NO_PIECE:
+                return False
+            if a_goes == b_goes == _NO_PIECE:
+                return True
+            if a_goes >= b_goes:
+                i += 1
+            else:
+                j += 1
+
+    def _edges(self, piece: str) -> tuple[list | None, list | None]:
+        """The first and last parts of a piece while it is merged, each with the score at which
+        it joins its neighbour; None if the piece doesn't come about by falling scores."""
+        if piece not in self.edges:
+            first, last, scores = [], [], []
+            for parts, score in self._merges(piece):
+                scores.append(score)
+                for edge, part in ((first, parts[0]), (last, parts[-1])):
+                    if edge and edge[-1][0] == part:
+                        edge.pop()
+                    edge.append((part, score))
+            regular = parts == [piece] and all(a >= b for a, b in zip(scores, scores[1:]))
+            self.edges[piece] = (first, last) if regular else (None, None)
+        return self.edges[piece]
 
     def merge(self, text: str) -> list[str]:
         """Join the best-scored adjacent pair, the leftmost among equals, until none is left."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.scores), default=None)
-            if best is None:
-                return parts
-            parts[-best[1]:2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
+        for parts, _ in self._merges(text):
+            pass
+        return parts
+
+    def _merges(self, text: str) -> Iterator[tuple[list[str], float]]:
+        """The parts before every merge with its score, and at last those that remain."""
+        parts, score = list(text), self.scores.get
+        scores = [score(a + b, _NO_PIECE) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) != _NO_PIECE:
+            yield parts, best
+            i = scores.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], _NO_PIECE)
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], _NO_PIECE)
+        yield parts, _NO_PIECE
 
 
 @lru_cache(1)
