@@ -1,8 +1,8 @@
 """Toxicity by the nearest labelled examples.
 
 A bounded sample of labelled documents fits the model: the words and word beginnings that
-mark toxic documents most surely form the vocabulary, and the sample's TF-IDF vectors over
-it form an inverted index. Document frequencies come from the whole corpus. The index has
+mark toxic documents form the vocabulary, and the sample's TF-IDF vectors over it form an
+inverted index; other terms have no weight. Document frequencies come from the whole corpus. The index has
 a fixed largest size and travels to every task, where each document looks for its exact
 nearest examples: blocks of examples are visited by their highest possible cosine until
 none can enter the best ones. Their labels vote, weighted by cosine.
@@ -21,8 +21,7 @@ from tessera.llm.scratch import stored
 from tessera.llm.words import slices, span_hashes, text_bytes, word_bounds
 
 EXAMPLES = 20_000
-VOCABULARY = 500
-LEAST_SURE = 6.0  # standard errors above an even share
+FALSE_TERMS = 1.0  # terms that may enter the vocabulary by chance, of all terms together
 NEIGHBOURS = 15
 BLOCK = 64
 PRIOR_WEIGHT = 0.5
@@ -95,13 +94,19 @@ def _describe(batches):
 
 
 def _vocabulary(examples: DataFrame, size: int, toxic: int) -> np.ndarray:
-    """The terms whose share of toxic examples stands out most, in standard errors."""
-    share = (toxic + 1) / (size + 2)
-    sure = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
-    best = (examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-            .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).where("n >= 3")
-            .withColumn("sure", sure).where(f"sure >= {LEAST_SURE}").orderBy(F.col("sure").desc(), "term").limit(VOCABULARY))
-    return np.sort(np.array([r.term for r in best.collect()], np.int64).view(np.uint64))
+    """All terms that toxic examples hold more often than chance explains.
+
+    A term that marks nothing is in toxic examples at their usual share. The chance to see
+    it there at least as often as it was is at most ``exp(-n * gain)``, by Chernoff's bound. With
+    as many terms as the examples have, that must stay below FALSE_TERMS in total; rare
+    terms pass as well as frequent ones, and their number has no limit but the examples."""
+    share = F.lit((toxic + 1) / (size + 2))
+    counts = stored(examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
+                    .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")), "terms")
+    seen = F.col("bad") / F.col("n")
+    gain = seen * F.ln(seen / share) + F.when(seen < 1, (1 - seen) * F.ln((1 - seen) / (1 - share))).otherwise(0.0)
+    marks = counts.where((seen > share) & (F.col("n") * gain > float(np.log(max(1, counts.count()) / FALSE_TERMS))))
+    return np.sort(marks.select("term").toArrow().column("term").to_numpy().view(np.uint64))
 
 
 def _document_frequency(terms: np.ndarray):
