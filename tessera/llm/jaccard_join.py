@@ -2,8 +2,8 @@
 
 One pass hashes every document's distinct word n-grams to a set size, a fingerprint and
 min-hashes. Documents with equal sets are one node. Nodes that agree on a group of
-min-hashes form a block; groups are chosen so that a pair at the threshold misses all of
-them about once in 100,000 pairs. The texts of a block then meet once: their sets, most
+min-hashes form a block. Every group has hashes of its own, and there are as many groups
+as it takes for a pair at the threshold to miss all of them once in a billion pairs. The texts of a block then meet once: their sets, most
 frequent n-grams first, go into a prefix tree. A probe walks the tree once for all sets,
 carrying the overlap of shared beginnings, and leaves a subtree as soon as the remaining
 lengths cannot reach the threshold. Jaccard distance is a metric, so a set close to a
@@ -14,18 +14,19 @@ bounded size, and each pair of parts is a group.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
 from tessera.llm.scratch import stored
 from tessera.llm.words import Words, hashed_words, mix, ngrams, slices
+from tessera.operators.graph import connected_components
 
-HASHES = 64
-GROUPS = 40
 GROUP_SIZE = 6
+MISSED = 1e-9  # share of pairs at the threshold that meet in no group
 PART = 1500  # documents
 PART_NGRAMS = 1_000_000
 
@@ -43,7 +44,7 @@ def similar_documents(docs: DataFrame, words: int = 4, percent: int = 85) -> Dat
     """
     key = F.xxhash64("doc_id", "text")
     texts = docs.select("doc_id", "text", key.alias("row"))
-    rows = stored(texts.mapInArrow(_summarise(words), "doc_id long, row long, n_shingles long, node long, keys array<long>"),
+    rows = stored(texts.mapInArrow(_summarise(words, groups_for(percent)), "doc_id long, row long, n_shingles long, node long, keys array<long>"),
                   "sets")
     nodes = rows.where("n_shingles > 0").groupBy("node").agg(
         F.min("row").alias("row"), F.first("keys").alias("keys"), F.first("n_shingles").alias("size"))
@@ -90,26 +91,28 @@ def _sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(owner, np.arange(len(counts) + 1))
 
 
-def _summarise(words: int):
+def groups_for(percent: int) -> int:
+    """Groups of min-hashes that pairs at ``percent`` percent all but surely share one of."""
+    return math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.999) ** GROUP_SIZE))
+
+
+def _summarise(words: int, groups: int):
     def summarise(batches):
-        rng = np.random.default_rng(5)
-        turns = rng.integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
-        chosen = [rng.choice(HASHES, GROUP_SIZE, replace=False) for _ in range(GROUPS)]
+        turns = np.random.default_rng(5).integers(1, 1 << 63, (groups, GROUP_SIZE), dtype=np.uint64) | np.uint64(1)
         for part in slices(batches, "text", 1 << 20):
             hashes, first = _sets(hashed_words(part.column("text"), lower=True), words)
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
-            node, keys = np.zeros(len(sizes), np.int64), np.zeros((len(sizes), GROUPS), np.int64)
+            node, keys = np.zeros(len(sizes), np.int64), np.zeros((len(sizes), groups), np.int64)
             if len(full):
                 cuts = first[full]
                 node[full] = mix(np.add.reduceat(mix(hashes ^ np.uint64(0x5851F42D4C957F2D)), cuts)).view(np.int64)
-                least = np.stack([np.minimum.reduceat(hashes * turn, cuts) for turn in turns], axis=1)
-                for g, picks in enumerate(chosen):
+                for g, own in enumerate(turns):
                     code = np.full(len(full), g + 1, np.uint64)
-                    for pick in picks:
-                        code = mix(code ^ least[:, pick])
+                    for turn in own:
+                        code = mix(code ^ np.minimum.reduceat(hashes * turn, cuts))
                     keys[full, g] = code.view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, GROUPS, dtype=np.int32), keys.ravel())
+            lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, groups, dtype=np.int32), keys.ravel())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").cast(pa.int64()), part.column("row"), pa.array(sizes.astype(np.int64)), pa.array(node), lists],
                 names=["doc_id", "row", "n_shingles", "node", "keys"])
