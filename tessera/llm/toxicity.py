@@ -178,11 +178,14 @@ class ExampleIndex:
         return raw / np.sqrt((raw ** 2).sum())
 
     def nearest(self, at: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples with the highest cosines and those cosines, best first."""
+        """The examples with the highest cosines and those cosines, best first.
+
+        Cosines within a millionth count as equal, and of equals those in blocks visited first
+        are taken; so many alike examples don't all have to be compared."""
         most = weight @ self.highest[at]
         cosines, found = np.zeros(0), np.zeros(0, np.int64)
         for b in np.argsort(-most, kind="stable").tolist():
-            if most[b] <= 0 or len(found) == NEIGHBOURS and most[b] < cosines[-1] - 1e-6:
+            if most[b] <= 0 or len(found) == NEIGHBOURS and most[b] <= cosines[-1] + 1e-6:
                 break
             scores = np.zeros(BLOCK)
             for term, w in zip(at.tolist(), weight.tolist()):
