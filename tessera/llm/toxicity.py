@@ -2,10 +2,10 @@
 
 A bounded sample of labelled documents fits the model: the words and word beginnings that
 mark toxic documents form the vocabulary, and the sample's TF-IDF vectors over it form an
-inverted index; other terms have no weight. Document frequencies come from the whole corpus. The index has
-a fixed largest size and travels to every task, where each document looks for its exact
-nearest examples: blocks of examples are visited by their highest possible cosine until
-none can enter the best ones. Their labels vote, weighted by cosine.
+inverted index; other terms have no weight. Document frequencies come from the whole
+corpus. The index is bounded by the sample and travels to every task, where each document
+looks for its exact nearest examples: the blocks of examples with the highest possible cosines come first, then
+only those that can still hold a nearer one. Their labels vote, weighted by cosine.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ EXAMPLES = 20_000
 FALSE_TERMS = 1.0  # terms that may enter the vocabulary by chance, of all terms together
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 4
 PRIOR_WEIGHT = 0.5
 _BEGINNINGS = (4, 5)
 _MARKS = np.zeros(256, bool)
@@ -160,17 +161,15 @@ class ExampleIndex:
         self.docs = np.array([v[0] for v in vectors], np.int64)
         self.toxic = np.array([v[1] for v in vectors], float)
         blocks = -(-len(vectors) // BLOCK)
-        self.highest = np.zeros((len(terms), blocks), np.float32)
-        self.lists: list[dict[int, tuple[np.ndarray, np.ndarray]]] = [{} for _ in range(blocks)]
-        for b in range(blocks):
-            own = vectors[b * BLOCK:(b + 1) * BLOCK]
-            place = np.repeat(np.arange(len(own)), [len(v[2]) for v in own])
-            term, weight = np.concatenate([v[2] for v in own]), np.concatenate([v[3] for v in own])
-            np.maximum.at(self.highest[:, b], term, np.nextafter(weight.astype(np.float32), np.float32(2)))
-            order = np.argsort(term, kind="stable")
-            cuts = np.flatnonzero(np.diff(term[order])) + 1
-            for run in np.split(order, cuts):
-                self.lists[b][int(term[run[0]])] = (place[run], weight[run])
+        sizes = [len(v[2]) for v in vectors]
+        place = np.repeat(np.arange(len(vectors), dtype=np.int32), sizes)
+        term = np.concatenate([v[2] for v in vectors]) if vectors else np.zeros(0, np.int64)
+        weight = np.concatenate([v[3] for v in vectors]) if vectors else np.zeros(0)
+        self.highest = np.zeros((len(terms), -(-len(vectors) // BLOCK)), np.float32)
+        np.maximum.at(self.highest, (term, place // BLOCK), np.nextafter(weight.astype(np.float32), np.float32(2)))
+        order = np.argsort(term, kind="stable")
+        self.first = np.searchsorted(term[order], np.arange(len(terms) + 1))
+        self.place, self.weight = place[order], weight[order]
 
     def weights(self, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Unit-length TF-IDF weights."""
@@ -183,18 +182,26 @@ class ExampleIndex:
         Cosines within a millionth count as equal, and of equals those in blocks visited first
         are taken; so many alike examples don't all have to be compared."""
         most = weight @ self.highest[at]
+        lists = [slice(a, b) for a, b in zip(self.first[at].tolist(), self.first[at + 1].tolist())]
+        place = np.concatenate([self.place[own] for own in lists])
+        gain = np.concatenate([w * self.weight[own] for w, own in zip(weight.tolist(), lists)])
+        block = place // BLOCK
         cosines, found = np.zeros(0), np.zeros(0, np.int64)
-        for b in np.argsort(-most, kind="stable").tolist():
-            if most[b] <= 0 or len(found) == NEIGHBOURS and most[b] <= cosines[-1] + 1e-6:
-                break
-            scores = np.zeros(BLOCK)
-            for term, w in zip(at.tolist(), weight.tolist()):
-                if own := self.lists[b].get(term):
-                    scores[own[0]] += w * own[1]
+        ahead = np.zeros(len(most), bool)
+        ahead[np.argsort(-most, kind="stable")[:FIRST_BLOCKS]] = True  # these set the mark for all others
+        others = ~ahead
+        for _ in range(2):
+            own = ahead[block]
+            scores = np.bincount(place[own], gain[own])
             hit = np.flatnonzero(scores)
-            cosines, found = np.append(cosines, scores[hit]), np.append(found, b * BLOCK + hit)
-            order = np.lexsort((found, -np.round(cosines, 12)))[:NEIGHBOURS]
+            if len(hit) > NEIGHBOURS:
+                hit = hit[scores[hit] >= np.partition(scores[hit], -NEIGHBOURS)[-NEIGHBOURS]]
+            cosines, found = np.append(cosines, scores[hit]), np.append(found, hit)
+            order = np.argsort(-cosines, kind="stable")[:NEIGHBOURS]
             cosines, found = cosines[order], found[order]
+            ahead = others & (most > (cosines[-1] + 1e-6 if len(found) == NEIGHBOURS else 0))
+            if not ahead.any():
+                break
         return found, cosines
 
     def vote(self, at: bytes, counts: bytes) -> tuple[float, list[int]]:
