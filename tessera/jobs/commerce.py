@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.commerce import analytics, approximate, checks, cleaning, identities, period_batch, reports
+from tessera.plans.commerce import sales_cube as cube
 from tessera.plans.commerce.loading import LoadResult, load_checked
 from tessera.plans.commerce.model import KEYS, TABLE_NAMES, ShopTables
 from tessera.runtime import job_dir
@@ -286,6 +287,13 @@ def order_gap_distribution(spark, root):
     return analytics.order_gap_distribution(loaded_tables(spark, root))
 
 
+def sales_cube(spark, root):
+    """Sales by month, region, category and customer type with every subtotal, as one table."""
+    out = f"{job_dir(spark, 'sales_cube', root)}/sales_cube"
+    write_table(cube.sales_cube(loaded_tables(spark, root)), out)
+    return spark.read.parquet(out)
+
+
 ANALYSES = {
     "revenue_by_category": lambda t: analytics.revenue_by_category(t),
     "top_customers": lambda t: analytics.top_customers(t),

@@ -436,3 +436,20 @@ FROM both_ JOIN k a ON a.lo = start_date AND a.hi = end_date JOIN k b ON b.lo =
 
 SHOP_SQL.update({"customer_identities": CUSTOMER_IDENTITIES_SQL, "order_gap_distribution": ORDER_GAP_DISTRIBUTION_SQL,
                  "period_report_batch": PERIOD_REPORT_BATCH_SQL})
+
+SALES_CUBE_SQL = LOADED_SHOP + """
+, sold AS (
+  SELECT strftime(o.order_date, '%Y-%m') AS order_month, o.region_code, p.category,
+         COALESCE(c.customer_type, 'UNKNOWN') AS customer_type, o.order_id, o.customer_id, l.quantity, l.rev
+  FROM lines l JOIN orders o USING (order_id) LEFT JOIN products p USING (product_id)
+  LEFT JOIN customers c ON c.customer_id = o.customer_id
+  WHERE o.order_date IS NOT NULL AND o.status IS DISTINCT FROM 'CANCELLED')
+SELECT order_month, region_code, category, customer_type, CAST(COALESCE(SUM(quantity), 0) AS BIGINT) AS units,
+       COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT customer_id) AS customers,
+       CAST(COALESCE(SUM(rev), 0) AS DECIMAL(38,6)) AS revenue
+FROM sold GROUP BY CUBE (order_month, region_code, category, customer_type)
+HAVING COUNT(*) > 0 AND (GROUPING(order_month) = 1 OR order_month IS NOT NULL) AND (GROUPING(region_code) = 1 OR region_code IS NOT NULL)
+   AND (GROUPING(category) = 1 OR category IS NOT NULL) AND (GROUPING(customer_type) = 1 OR customer_type IS NOT NULL)
+"""
+
+SHOP_SQL["sales_cube"] = SALES_CUBE_SQL

@@ -10,6 +10,7 @@ from tessera.plans.commerce import reports
 from tessera.plans.commerce.identities import customer_identities
 from tessera.plans.commerce.model import ShopTables
 from tessera.plans.commerce.period_batch import months_and_quarters, period_reports, requested_periods
+from tessera.plans.commerce.sales_cube import sales_cube
 
 
 def test_accounts_join_through_long_chains_and_hot_emails(spark):
@@ -70,3 +71,22 @@ def test_every_period_equals_its_own_report(spark):
         want = [tuple(r) for r in reports.period_top_products(t, start, end).collect()]
         assert [r[3:] for r in top if r[:2] == (start, end)] == want
     assert period_reports(t, requested_periods(spark, [])).reports.count() == 0
+
+
+def test_cube_counts_orders_and_customers_once_in_every_subtotal(spark):
+    stamp = dt.datetime(2026, 3, 31, 23, 59)
+    tables = ShopTables(
+        spark.createDataFrame([("C1", "Gold"), ("C2", "Gold")], "customer_id string, customer_type string"),
+        spark.createDataFrame([("P1", "Home"), ("P2", "Toys"), ("P3", None)], "product_id string, category string"),
+        spark.createDataFrame([("O1", "C1", stamp, "NEW", "N"), ("O2", "C1", stamp, None, "N"), ("O3", "C2", stamp, "NEW", None),
+                               ("O4", "UNKNOWN", stamp, "CANCELLED", "N"), ("O5", "C2", None, "NEW", "N")],
+                              "order_id string, customer_id string, order_date timestamp_ntz, status string, region_code string"),
+        spark.createDataFrame([("O1", "P1", 2), ("O1", "P2", 1), ("O2", "P1", -1), ("O3", "P3", 4), ("O4", "P1", 9), ("O5", "P1", 9)],
+                              "order_id string, product_id string, quantity int")
+        .selectExpr("*", "10.00BD unit_price", "CAST(0 AS DECIMAL(5,2)) discount_percent"))
+    got = {tuple(r[:4]): (r.units, r.orders, r.customers, int(r.revenue)) for r in sales_cube(tables).collect()}
+    assert got[None, None, None, None] == (6, 3, 2, 60)
+    assert got[None, "N", None, None] == (2, 2, 1, 20)
+    assert got[None, None, "Home", None] == (1, 2, 1, 10)
+    assert got["2026-03", "N", "Toys", "Gold"] == (1, 1, 1, 10)
+    assert len(got) == 3 * 8  # both categories and all together, each with every choice of the three other labels
