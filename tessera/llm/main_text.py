@@ -1,9 +1,10 @@
 """Extract the main text of web pages.
 
 Elements that are page furniture by name or role (menus, headers, footers, forms, adverts,
-comments) go first. If the page marks its article, that is the text. Otherwise it is paired
-with its nearest neighbours by URL path on the same host, their lines are aligned by the
-longest common subsequence, and the shared lines, which the site puts on every page, go.
+comments) go first. Every page is then paired with its nearest neighbours by URL path on the
+same host, and their lines are aligned by the longest common subsequence. Shared lines, which
+the site puts on every page, are no main text. If the page marks an article and that has text
+of its own, the article is the main text; otherwise it is what the page doesn't share.
 Copies of a page count as one page here, so that none is compared with itself.
 """
 
@@ -37,6 +38,7 @@ _ROLES = {"ad", "ads", "advert", "advertisement", "advertising", "banner", "brea
 _ABOUT = {"has", "no", "not", "with", "without"}
 _IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 OWN_TEXT = 100  # characters
+ARTICLE, MAIN, BODY = range(3)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -46,57 +48,85 @@ def main_text(pages: DataFrame) -> DataFrame:
     blocks are joined by a line feed in page order. A null or empty page, or one without
     main text, gives an empty text. Null URLs form a host of their own. A ``text`` column of
     the input is replaced. The result doesn't depend on how pages are partitioned.
+
+    Pages are compared by the hashes of their lines. Whole lines only move if a comparison
+    changed what some page's text would be without neighbours.
     """
     keep = [c for c in pages.columns if c not in ("html", "text")]
     at = lambda pattern: F.regexp_extract(F.coalesce("url", F.lit("")), pattern, 1)
     page = pages.select(F.struct(*keep).alias("page"), at(r"^[^:/]*://([^/?#]*)").alias("host"),
                         at(r"^[^:/]*://[^/?#]*([^?#]*)").alias("path"), "html")
-    schema = page.drop("html").limit(0).selectExpr("*", "cast(array() as array<string>) as lines", "false as marked").schema
-    read = stored(page.mapInArrow(_lines, schema).withColumn("version", F.xxhash64("lines")), "pages")
-    marked = read.where("marked or size(lines) = 0").select("page.*", F.array_join("lines", "\n").alias("text"))
-    open_ = read.where("not marked and size(lines) > 0")
-    own = _differing(open_.groupBy("host", "version").agg(F.min("path").alias("path"), F.first("lines").alias("lines")))
-    return marked.unionByName(open_.join(own, ["host", "version"]).select("page.*", "text"))
-
-
-def _differing(versions: DataFrame) -> DataFrame:
-    """``host, version, text``: what each version of a page doesn't share with the one before
-    or after it by path."""
+    schema = page.drop("html").limit(0).selectExpr(
+        "*", "cast(array() as array<string>) as lines", "cast(array() as array<int>) as levels", "cast(array() as array<int>) as alone").schema
+    read = page.mapInArrow(_lines, schema).withColumn("version", F.xxhash64("lines", "levels"))
+    outlines = read.where("size(lines) > 0").select(
+        "host", "path", "version", F.struct(F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+                                            F.transform("lines", F.length).alias("sizes"), "levels").alias("outline"))
+    changed = stored(_compared(stored(outlines.groupBy("host", "version").agg(
+        F.min("path").alias("path"), F.first("outline").alias("outline")), "page-outlines")), "page-lines")
+    places = F.coalesce("places", "alone")
+    text = F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
+    return read.join(changed, ["host", "version"], "left").select("page", text.alias("text")).select("page.*", "text")
+
+
+def _compared(versions: DataFrame) -> DataFrame:
+    """``host, version, places``: the lines that make up the main text of each version of a page,
+    where the one before or after it by path makes a difference."""
     before = previous_in_group(versions.select("host", "path", "version"), "host", ["path", "version"], "version", "before")
     after = before.where("before is not null").select("host", F.col("before").alias("version"), F.col("version").alias("after"))
     near = before.select("host", "version", "before").join(after, ["host", "version"], "left")
-    lines = lambda name: versions.select("host", F.col("version").alias(name), F.col("lines").alias(f"{name}_lines"))
-    met = (versions.join(near, ["host", "version"]).join(lines("before"), ["host", "before"], "left")
-           .join(lines("after"), ["host", "after"], "left").select("host", "version", "lines", "before_lines", "after_lines"))
-    return met.mapInArrow(_own_texts, "host string, version long, text string")
+    other = lambda name: versions.select("host", F.col("version").alias(name), F.col("outline").alias(f"{name}_outline"))
+    met = (versions.join(near, ["host", "version"]).join(other("before"), ["host", "before"], "left")
+           .join(other("after"), ["host", "after"], "left").select("host", "version", "outline", "before_outline", "after_outline"))
+    return met.mapInArrow(_main_places, "host string, version long, places array<int>")
 
 
 def _lines(batches):
     for batch in slices(batches, "html"):
-        found = [page_lines(html or "") for html in batch.column("html").to_pylist()]
+        found = [page_blocks(html or "") for html in batch.column("html").to_pylist()]
+        alone = [places_alone(list(map(len, lines)), levels) for lines, levels in found]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("page", "host", "path")), pa.array([lines for lines, _ in found], pa.list_(pa.string())),
-             pa.array([marked for _, marked in found], pa.bool_())], names=["page", "host", "path", "lines", "marked"])
+             pa.array([levels for _, levels in found], pa.list_(pa.int32())), pa.array(alone, pa.list_(pa.int32()))],
+            names=["page", "host", "path", "lines", "levels", "alone"])
 
 
-def _own_texts(batches):
+def _main_places(batches):
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("lines", "before_lines", "after_lines")]
-        texts = ["\n".join(own_lines(lines, [o for o in others if o])) for lines, *others in zip(*columns)]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("version"), pa.array(texts, pa.string())],
-                                         names=["host", "version", "text"])
-
-
-def own_lines(lines: list[str], others: list[list[str]]) -> list[str]:
-    """``lines`` without those shared with the first of ``others`` that tells another story: one
-    that leaves both pages enough text of their own. Else it is an edited copy."""
+        host, version, *outlines = (batch.column(c).to_pylist() for c in batch.schema.names)
+        found = [(h, v, main_places(page, [o for o in others if o]), places_alone(page["sizes"], page["levels"]))
+                 for h, v, page, *others in zip(host, version, *outlines)]
+        changed = [(h, v, places) for h, v, places, alone in found if places != alone]
+        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in changed], kind) for i, kind in enumerate(
+            (pa.string(), pa.int64(), pa.list_(pa.int32())))], names=["host", "version", "places"])
+
+
+def places_alone(sizes: list[int], levels: list[int]) -> list[int]:
+    """Places of a page's main text without regard to other pages: the lines in its article or
+    main element, whichever holds more text (a teaser is no main story), else all lines."""
+    length = [sum(size for size, own in zip(sizes, levels) if own == level) for level in (ARTICLE, MAIN)]
+    level = BODY if not any(length) else ARTICLE if length[ARTICLE] >= length[MAIN] else MAIN
+    return [i for i, own in enumerate(levels) if own == level]
+
+
+def main_places(page: dict, others: list[dict]) -> list[int]:
+    """Places of a page's main text, given the ``hashes, sizes, levels`` of its lines and those
+    of its neighbours.
+
+    Lines shared with the first neighbour that tells another story are site text. A marked
+    article stays whole, repeated lines included, if it has text of its own. One that the
+    site shows on every page gives way to a longer story beside it."""
+    hashes, sizes, levels = page["hashes"], page["sizes"], page["levels"]
+    alone = places_alone(sizes, levels)
     for other in others:
-        shared, theirs = common_lines(lines, other), common_lines(other, lines)
-        own = sum(len(line) for i, line in enumerate(lines) if i not in shared)
-        rest = sum(len(line) for i, line in enumerate(other) if i not in theirs)
-        if min(own, rest) >= min(OWN_TEXT, sum(map(len, lines)) / 4):
-            return [line for i, line in enumerate(lines) if i not in shared]
-    return lines
+        shared, theirs = common_lines(hashes, other["hashes"]), common_lines(other["hashes"], hashes)
+        own = [i for i in range(len(hashes)) if i not in shared]
+        length = sum(sizes[i] for i in own)
+        rest = sum(size for i, size in enumerate(other["sizes"]) if i not in theirs)
+        if min(length, rest) >= min(OWN_TEXT, sum(sizes) / 4):  # else it is an edited copy
+            marked = levels[alone[0]] != BODY
+            return alone if marked and (not shared.issuperset(alone) or length <= sum(sizes[i] for i in alone)) else own
+    return alone
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -124,14 +154,21 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return out
 
 
-def page_lines(html: str) -> tuple[list[str], bool]:
-    """Text blocks outside page furniture; and whether the page marks them as its article."""
+def page_blocks(html: str) -> tuple[list[str], list[int]]:
+    """Text blocks outside page furniture, and the innermost of article, main and body that
+    holds each."""
     reader = _Reader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    level = max(("article", "main"), key=lambda level: sum(map(len, reader.lines[level])))  # a teaser is no main story
-    return (reader.lines[level], True) if reader.lines[level] else (reader.lines["body"], False)
+    return reader.lines, reader.levels
+
+
+def page_lines(html: str) -> tuple[list[str], bool]:
+    """Main text of a page without regard to others; and whether the page marks it."""
+    lines, levels = page_blocks(html)
+    places = places_alone(list(map(len, lines)), levels)
+    return [lines[i] for i in places], any(levels[i] != BODY for i in places)
 
 
 def _names_furniture(name: str) -> bool:
@@ -141,11 +178,12 @@ def _names_furniture(name: str) -> bool:
 
 
 class _Reader(HTMLParser):
-    """Collects blocks by the innermost of article, main and body that holds them."""
+    """Collects blocks, each with the innermost of article, main and body that holds it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: dict[str, list[str]] = {"article": [], "main": [], "body": []}
+        self.lines: list[str] = []
+        self.levels: list[int] = []
         self.words: list[str] = []
         self.open = Counter()
         self.skipped, self.depth = None, 0
@@ -194,4 +232,5 @@ class _Reader(HTMLParser):
         text = " ".join("".join(self.words).split())
         self.words = []
         if text:
-            self.lines["article" if self.open["article"] else "main" if self.open["main"] else "body"].append(text)
+            self.lines.append(text)
+            self.levels.append(ARTICLE if self.open["article"] else MAIN if self.open["main"] else BODY)

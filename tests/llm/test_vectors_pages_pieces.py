@@ -93,6 +93,18 @@ def test_site_text_goes_whatever_the_partitions(spark):
     assert main_text(pages.limit(0)).count() == 0
 
 
+def test_marked_articles_are_compared_with_neighbours(spark):
+    # Made-up site: every page marks the same advice as an article; the story stands beside it.
+    story = lambda word: " ".join(f"{word}{n}" for n in range(40))
+    box = "<article><p>Ten tips for your garden</p></article>"
+    rows = [(i, f"http://h.x/{i}", f"{box}<p>All our news</p><p>{story(word)}</p>") for i, word in enumerate("abc")]
+    rows += [(i, f"http://g.x/{i}", f"<article><p>From our reporter</p><p>{story(word)}</p></article><p>{word}</p>")
+             for i, word in enumerate("abc", 10)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: story(word) for i, word in enumerate("abc")} | {
+        i: f"From our reporter\n{story(word)}" for i, word in enumerate("abc", 10)}
+
+
 def test_pieces_equal_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, codec = sentencepiece.SentencePieceProcessor(model_file=path), PieceCodec(path)
