@@ -1,9 +1,9 @@
 """A Katz backoff model over word pairs, kept in partitioned tables.
 
-A pair that training holds at least twice has its Good-Turing discounted share of its first
-word's occurrences. All other mass of a first word, that of pairs seen once included, goes to
-the words that it has no such pair with, by their smoothed frequency. Its backoff weight makes
-the probabilities after every word sum to one.
+Every pair that training holds, those seen once included, has its Good-Turing discounted share
+of its first word's occurrences. All other mass of a first word goes to the words that never
+follow it in training, by their smoothed frequency. Its backoff weight makes the probabilities
+after every word sum to one.
 
 In logarithms a text's score is a sum of table entries: one for each word (frequency and backoff
 weight) and one for each pair that the model holds (what the pair adds to that). Both tables
@@ -23,6 +23,7 @@ from tessera.llm.scratch import stored
 from tessera.llm.words import hashed_words, slices
 
 LISTED = 1_000_000
+BROADCAST = 100_000  # words that joins send to every task
 CUT = 5  # pairs seen more often are not discounted
 END = np.uint64(0x9AE16A3B2F90404F)
 BUCKET_BYTES = 12 << 20
@@ -47,7 +48,7 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                    .groupBy("bucket").applyInArrow(_add_pairs, "before long, token long, n long"), "word-pairs")
     mass = total + 0.5 * (distinct + 1)
     entries = stored(model_entries(words, pairs, mass), "model")
-    least = _least_listed(entries)
+    least = _least_listed(entries, LISTED)
     listed = _Listed(entries.where(F.col("n") >= least).select("key", "own", "gain").toArrow())
 
     others = entries.where(F.col("n") < least).select(F.pmod("key", F.lit(buckets)).cast("int").alias("bucket"), "key", "own", "gain")
@@ -70,12 +71,11 @@ def model_entries(words: DataFrame, pairs: DataFrame, mass: float) -> DataFrame:
     ``own`` is a word's count (0 for pairs). ``gain`` is a word's log10 backoff weight, or what
     a pair adds to its first word's weight and its second word's frequency. A first word counts
     as seen once more than it was, which leaves mass for other words even where no pair is
-    discounted. Pairs without words carry the number of pairs seen once."""
-    having = {r.n: r.types for r in pairs.groupBy(F.when(F.col("token").isNull(), 1).otherwise(F.least("n", F.lit(CUT + 2))).alias("n"))
-              .agg(F.sum(F.when(F.col("token").isNull(), F.col("n")).otherwise(1)).alias("types")).collect()}
+    discounted."""
+    having = {r.n: r.types for r in pairs.groupBy(F.least("n", F.lit(CUT + 2)).alias("n")).agg(F.count("*").alias("types")).collect()}
     factor = F.element_at(F.array(*map(F.lit, discounts(having))), F.least("n", F.lit(CUT + 1)).cast("int"))
-    least = _least_listed(words)
-    share = (_attach(pairs.where("token is not null"), words.select("token", F.col("n").alias("token_n")), "token", "token_n", least)
+    least = _least_listed(words, BROADCAST)
+    share = (_attach(pairs, words.select("token", F.col("n").alias("token_n")), "token", "token_n", least)
              .withColumn("seen", factor * F.col("n")).withColumn("single", (F.col("token_n") + 0.5) / mass))
     taken = share.groupBy(F.col("before").alias("token")).agg(F.sum("seen").alias("seen"), F.sum("single").alias("single"))
     weighed = stored(words.join(taken, "token", "left").select(
@@ -91,12 +91,12 @@ def model_entries(words: DataFrame, pairs: DataFrame, mass: float) -> DataFrame:
 
 def discounts(having: dict[int, int]) -> list[float]:
     """Good-Turing factors for counts 1 to CUT and above (the last, always 1), from the number
-    of pairs with each count. Pairs seen once leave all their mass to other words.
+    of pairs with each count.
 
     Where these numbers are too thin for a factor between 0 and 1, half a count is taken off."""
-    out = [0.0]
+    out = []
     top = (CUT + 1) * having.get(CUT + 1, 0) / max(having.get(1, 0), 1)
-    for r in range(2, CUT + 1):
+    for r in range(1, CUT + 1):
         turing = (r + 1) * having.get(r + 1, 0) / max(having.get(r, 0), 1) / r
         factor = (turing - top) / (1 - top) if top < 1 else 0
         out.append(factor if 0 < factor < 1 else (r - 0.5) / r)
@@ -104,11 +104,11 @@ def discounts(having: dict[int, int]) -> list[float]:
 
 
 def _attach(pairs: DataFrame, table: DataFrame, key: str, count: str, least: int) -> DataFrame:
-    """Add a word's columns to its pairs. Words with ``least`` occurrences, at most LISTED of
+    """Add a word's columns to its pairs. Words with ``least`` occurrences, at most BROADCAST of
     them, are broadcast, since one may have a large share of all pairs; the others have few."""
-    frequent = F.broadcast(table.where(F.col(count) >= least))
-    rare = pairs.join(frequent.select(key), key, "left_anti").join(table.where(F.col(count) < least), key)
-    return pairs.join(frequent, key).unionByName(rare)
+    met = pairs.join(F.broadcast(table.where(F.col(count) >= least)), key, "left")
+    rare = met.where(F.col(count).isNull()).select(*pairs.columns).join(table.where(F.col(count) < least), key)
+    return met.where(F.col(count).isNotNull()).unionByName(rare)
 
 
 def _turned(word: Column) -> Column:
@@ -119,10 +119,10 @@ def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
     return (before << np.uint64(1) | before >> np.uint64(63)) ^ token
 
 
-def _least_listed(table: DataFrame) -> int:
-    """The lowest count ``n`` that at most LISTED rows reach."""
-    by_count = table.groupBy("n").agg(F.count("*").alias("size")).orderBy(F.col("n").desc()).limit(LISTED).toArrow()
-    fits = np.cumsum(by_count.column("size").to_numpy()) <= LISTED
+def _least_listed(table: DataFrame, most: int) -> int:
+    """The lowest count ``n`` that at most ``most`` rows reach."""
+    by_count = table.groupBy("n").agg(F.count("*").alias("size")).orderBy(F.col("n").desc()).limit(most).toArrow()
+    fits = np.cumsum(by_count.column("size").to_numpy()) <= most
     return int(by_count.column("n").to_numpy()[fits].min()) if fits.any() else 1 << 62
 
 
@@ -191,17 +191,13 @@ def _count_pairs(buckets: int):
 
 
 def _add_pairs(table: pa.Table) -> pa.Table:
-    """Total counts of a bucket's pairs seen twice or more, and how many were seen once."""
+    """Total counts of all pairs of a bucket."""
     before, token, n = (_unpacked(table, *c) for c in (("before", np.uint64), ("tokens", np.uint64), ("counts", np.int32)))
     keys = pair_keys(before, token)
     order = np.argsort(keys)
     low = _runs(keys[order])
-    n = np.add.reduceat(n[order].astype(np.int64), low)
-    at, kept = order[low[n > 1]], n[n > 1]
-    none = pa.array([None], pa.int64())
-    return pa.concat_tables([
-        pa.table({"before": before[at].view(np.int64), "token": token[at].view(np.int64), "n": kept}),
-        pa.table({"before": none, "token": none, "n": [len(n) - len(kept)]})])
+    return pa.table({"before": before[order[low]].view(np.int64), "token": token[order[low]].view(np.int64),
+                     "n": np.add.reduceat(n[order].astype(np.int64), low)})
 
 
 class _Listed:

@@ -129,6 +129,7 @@ def test_mix_meets_targets_and_reruns_agree(docs, rows):
 @pytest.mark.parametrize("listed", [1_000_000, 20, 0])
 def test_language_model_equals_a_brute_force_katz_model(docs, rows, listed, monkeypatch):
     monkeypatch.setattr(language_model, "LISTED", listed)
+    monkeypatch.setattr(language_model, "BROADCAST", listed)
     held = lambda doc_id: doc_id is not None and doc_id % 3 == 0
     own = [(r[0], words((r[1] or "").lower()) + ["\n"]) for r in rows]
     steps = lambda ws: zip(["\n", *ws], ws)
@@ -139,8 +140,7 @@ def test_language_model_equals_a_brute_force_katz_model(docs, rows, listed, monk
     factor = discounts(Counter(pairs.values()))
     after = {}
     for (before, w), n in pairs.items():
-        if n > 1:
-            after.setdefault(before, {})[w] = factor[min(n, 6) - 1] * n / (seen[before] + 1)
+        after.setdefault(before, {})[w] = factor[min(n, 6) - 1] * n / (seen[before] + 1)
 
     def chance(before, w):
         kept = after.get(before, {})
