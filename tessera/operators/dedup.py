@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.sources.tables import materialized
+
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column], latest: bool = False) -> DataFrame:
     """Keep, for each ``keys`` value, the row with the smallest ``order`` tuple (nulls
@@ -23,3 +25,17 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column], latest: b
     rest = [F.col(c) for c in df.columns if c not in keys]
     w = Window.partitionBy(*keys).orderBy(*[direction(o) for o in order], *[direction(c) for c in rest])
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def first_per_rarely_repeated_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """:func:`first_per_key` for keys that most rows have to themselves.
+
+    Hashes of the keys are counted first. Only rows whose hash occurs more than once are
+    compared; all others stay as they are, without being sorted or moved. The result is the
+    same however often keys repeat."""
+    own = df.withColumn("_hash", F.xxhash64(*keys))
+    repeated = materialized(own.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash"),
+                            "repeated-keys")
+    single = own.join(repeated, "_hash", "left_anti").select(*df.columns)
+    several = own.join(repeated, "_hash", "left_semi").select(*df.columns)
+    return single.unionByName(first_per_key(several, keys, order))

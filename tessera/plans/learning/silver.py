@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import empty_to_null, iso_date, parse_decimal, parse_int
-from tessera.operators.dedup import first_per_key
+from tessera.operators.dedup import first_per_rarely_repeated_key
 
 LEARNER_COLUMNS = ["learner_id", "learner_name", "email", "phone_number", "city",
                    "registration_date", "subscription_type"]
@@ -74,12 +74,11 @@ def typed_activity(df: DataFrame, more: list[str] | None = None) -> DataFrame:
 def silver_activity(activity: DataFrame) -> DataFrame:
     """Typed activity, one row per enrolment id: the earliest enrol_date wins (null
     counts as earliest), ties go to the row whose other raw columns are smallest as text
-    in table order (null first). The window keeps one row per id in each map task
-    before the shuffle, so ids repeated many times are reduced early."""
+    in table order (null first). Only rows of repeated ids are compared."""
     raw = activity.select(*_text(activity, ACTIVITY_COLUMNS))
     others = [c for c in ACTIVITY_COLUMNS if c not in ("enrolment_id", "enrol_date")]
     keyed = raw.withColumn("_enrol", iso_date("enrol_date"))
-    first = first_per_key(keyed, ["enrolment_id"], [F.col("_enrol")] + [F.col(c) for c in others])
+    first = first_per_rarely_repeated_key(keyed, ["enrolment_id"], [F.col("_enrol")] + [F.col(c) for c in others])
     return typed_activity(first.drop("_enrol"))
 
 

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators.dedup import first_per_key
+from tessera.operators.dedup import first_per_key, first_per_rarely_repeated_key
 from tessera.operators.quality import duplicate_row_stats, null_counts, profile, repeated_keys
 from tessera.operators.ranking import cumulative_by_value, global_position, ntile_of
 
@@ -119,3 +119,13 @@ def test_pair_counts_with_a_hot_order_match_brute_force(spark):
             if a != b:
                 want[tuple(sorted((a, b)))] += 1
     assert got == dict(want)
+
+
+def test_rows_with_keys_of_their_own_are_not_sorted(spark):
+    rnd = random.Random(22)
+    rows = [(None if i % 50 == 0 else f"k{rnd.randint(1, 2000)}", rnd.choice([None, 1, 2]), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, d long, id long")
+    got = first_per_rarely_repeated_key(df, ["k"], [F.col("d")])
+    assert sorted(map(str, got.collect())) == sorted(map(str, first_per_key(df, ["k"], [F.col("d")]).collect()))
+    single, _ = got._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)
+    assert "LeftAnti" in single
