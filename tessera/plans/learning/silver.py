@@ -122,10 +122,11 @@ def silver_enrolments(activity: DataFrame, learners: DataFrame, courses: DataFra
 
     The course catalog is a fixed lookup that Spark broadcasts by its size, so the
     course that holds a large share of enrolments never concentrates in one task;
-    learners are joined by a shuffle on learner_id (adaptive execution splits skew).
+    learners are joined by a shuffle on learner_id (adaptive execution splits skew) and
+    hashed there, so that the far more numerous activity rows need no sorting.
     """
     lrn = learners.select(F.col("learner_id").alias("_lid"), "learner_name", "email", "city",
-                          "subscription_type", "registration_date")
+                          "subscription_type", "registration_date").hint("shuffle_hash")
     crs = courses.select(F.col("course_id").alias("_cid"), "course_title", "category", "instructor_id",
                          "instructor_name", "duration_hours", "difficulty_level", "price_inr")
     return (activity.join(lrn, F.col("learner_id") == F.col("_lid"), "left")

@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tessera.plans.learning import gold, reports, silver
 from tessera.plans.learning.silver import SILVER_ENROLMENT_COLUMNS
 
@@ -113,3 +115,16 @@ def test_earliest_record_per_enrolment(spark):
     assert got["E2"].enrol_date is None and got["E2"].progress_pct is None and got["E2"].attempts == 2
     assert got["E2"].assessment_score is None
     assert got["E3"].enrol_date is None and got["E3"].progress_pct is None
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_activity_is_joined_to_many_learners_without_sorting(spark):
+    learners = spark.range(10).select(*[F.col("id").cast("string").alias(c) for c in silver.LEARNER_COLUMNS])
+    courses = spark.range(1).select(*[F.col("id").cast("string").alias(c) for c in silver.COURSE_COLUMNS])
+    activity = spark.range(10).select(*[F.col("id").cast("string").alias(c) for c in silver.ACTIVITY_COLUMNS],
+                                      F.lit(1).alias("learning_duration_days"))
+    joined = silver.silver_enrolments(activity, learners, courses)
+    assert joined.count() == 10 and "ShuffledHashJoin" in _plan(joined)
