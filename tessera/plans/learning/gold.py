@@ -166,7 +166,8 @@ def gold_assessment_performance(silver: DataFrame) -> DataFrame:
 def latest_per_pair(silver: DataFrame) -> DataFrame:
     """The latest silver row per (learner_id, course_id): latest enrol_date, null dates
     oldest, ties to the largest enrolment_id (a limited window that keeps one row per
-    pair in each map task before the shuffle)."""
+    pair in each map task before the shuffle). All columns of ``silver`` are sorted along,
+    so callers select those they need first."""
     return first_per_key(silver, ["learner_id", "course_id"], [F.col("enrol_date"), F.col("enrolment_id")],
                          latest=True)
 
@@ -182,7 +183,9 @@ def learner_outcome(status="status"):
 def gold_dropout_reenrolment(silver: DataFrame) -> DataFrame:
     """Latest enrolment per learner and course with a re-enrolment flag (attempts >= 2)
     and the mapped learner outcome."""
-    latest = latest_per_pair(silver)
+    latest = latest_per_pair(silver.select(
+        "enrolment_id", "learner_id", "course_id", "enrol_date", "status", "progress_pct", "assessment_score", "attempts",
+        "certificate_issued", "learner_name", "city", "subscription_type", "course_title", "category"))
     reenrol = F.when(F.col("attempts") >= 2, F.lit("Yes")).otherwise(F.lit("No"))
     return latest.select("learner_id", "learner_name", "city", "subscription_type", "course_id", "course_title",
                          "category", "enrol_date", "status", "progress_pct", "attempts",

@@ -121,6 +121,14 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_latest_enrolments_sort_only_columns_they_return(spark, scratch):
+    path = f"{scratch}/silver"
+    spark.createDataFrame([], SCHEMA).write.parquet(path)
+    for build in (gold.gold_dropout_reenrolment,):
+        plan = _plan(build(spark.read.parquet(path)))
+        assert "learner_name" in plan and "price_inr" not in plan and "email" not in plan
+
+
 def test_activity_is_joined_to_many_learners_without_sorting(spark):
     learners = spark.range(10).select(*[F.col("id").cast("string").alias(c) for c in silver.LEARNER_COLUMNS])
     courses = spark.range(1).select(*[F.col("id").cast("string").alias(c) for c in silver.COURSE_COLUMNS])
