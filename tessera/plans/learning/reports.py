@@ -42,9 +42,9 @@ def course_rank_in_category(silver: DataFrame) -> DataFrame:
 def latest_enrolments(silver: DataFrame) -> DataFrame:
     """Latest silver row per learner and course, labelled by attempts."""
     kind = F.when(F.col("attempts") >= 2, F.lit("Re-enrolment")).otherwise(F.lit("First Attempt"))
-    return latest_per_pair(silver).select(
-        "enrolment_id", "learner_id", "learner_name", "course_id", "course_title", "enrol_date", "status",
-        "progress_pct", "attempts", "assessment_score", kind.alias("enrolment_type"))
+    columns = ["enrolment_id", "learner_id", "learner_name", "course_id", "course_title", "enrol_date", "status",
+               "progress_pct", "attempts", "assessment_score"]
+    return latest_per_pair(silver.select(*columns)).select(*columns, kind.alias("enrolment_type"))
 
 
 def assessment_bottlenecks(assessment: DataFrame) -> DataFrame:

@@ -124,7 +124,7 @@ def _plan(df):
 def test_latest_enrolments_sort_only_columns_they_return(spark, scratch):
     path = f"{scratch}/silver"
     spark.createDataFrame([], SCHEMA).write.parquet(path)
-    for build in (gold.gold_dropout_reenrolment,):
+    for build in (reports.latest_enrolments, gold.gold_dropout_reenrolment):
         plan = _plan(build(spark.read.parquet(path)))
         assert "learner_name" in plan and "price_inr" not in plan and "email" not in plan
 
