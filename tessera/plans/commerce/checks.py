@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions import order_timestamp
 from tessera.operators.quality import repeated_keys
 from tessera.plans.commerce.model import ShopTables
+from tessera.sources.tables import materialized
 
 RAW_KEYS = {"shop_customers": "customer_id", "shop_products": "product_id",
             "shop_orders": "order_id", "shop_order_items": "item_id"}
@@ -60,8 +61,8 @@ def append_violations(batch: DataFrame, target: DataFrame, loaded: ShopTables) -
     orders = loaded.orders.select(F.col("order_id").alias("_ok"), F.lit(True).alias("_o"))
     products = loaded.products.select(F.col("product_id").alias("_pk"), F.lit(True).alias("_p"))
     existing = target.select(F.col("item_id").alias("_ek"), F.lit(True).alias("_e")).distinct()
-    # Copies per key from a grouped count (combined map-side) joined back, not a window.
-    per_key = batch.groupBy(F.col("item_id").alias("_ik")).agg(F.count(F.lit(1)).alias("_n"))
+    # Repeated keys from a grouped count (combined map-side) joined back, not a window.
+    per_key = batch.groupBy(F.col("item_id").alias("_ik")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     checked = (batch.select("item_id", "order_id", "product_id")
                .join(per_key, F.col("item_id").eqNullSafe(F.col("_ik")), "left")
                .join(orders, F.col("order_id") == F.col("_ok"), "left")
@@ -70,18 +71,18 @@ def append_violations(batch: DataFrame, target: DataFrame, loaded: ShopTables) -
     reasons = F.array(
         F.when(F.col("order_id").isNotNull() & F.col("_o").isNull(), F.lit("unknown order")),
         F.when(F.col("product_id").isNotNull() & F.col("_p").isNull(), F.lit("unknown product")),
-        F.when((F.col("_n") > 1) | F.col("_e").isNotNull(), F.lit("duplicate key")))
+        F.when(F.col("_n").isNotNull() | F.col("_e").isNotNull(), F.lit("duplicate key")))
     return (checked.select("item_id", "order_id", "product_id",
                            F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason")))
 
 
 def checked_append(batch: DataFrame, target_path: str, loaded: ShopTables) -> DataFrame:
     """Append ``batch`` to the items table at ``target_path`` only if no line breaks a
-    rule; otherwise append nothing. Lines take the target's column types first. Returns the violations (empty when appended)."""
+    rule; otherwise append nothing. Lines take the target's column types first. Returns the violations (empty when appended), which are found once and stored."""
     spark = batch.sparkSession
     target = spark.read.parquet(target_path)
     batch = batch.select(*(F.col(f.name).cast(f.dataType) for f in target.schema))
-    violations = append_violations(batch, target, loaded)
+    violations = materialized(append_violations(batch, target, loaded), "append-violations")
     if violations.isEmpty():
         batch.write.mode("append").parquet(target_path)
     return violations

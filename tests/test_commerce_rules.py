@@ -72,6 +72,14 @@ def test_checked_append_is_all_or_nothing(spark, scratch):
     assert spark.read.parquet(target).count() == 1
 
 
+def test_append_violations_are_found_once(spark, scratch):
+    cleaned, _ = cleaning.clean_shop(base(spark))
+    loaded = load_checked(cleaned).tables
+    loaded.items.limit(0).write.parquet(f"{scratch}/items")
+    found = checks.checked_append(base(spark).items, f"{scratch}/items", loaded)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_analysis_rules(spark):
     cleaned, _ = cleaning.clean_shop(base(spark))
     t = load_checked(cleaned).tables
