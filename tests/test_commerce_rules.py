@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from tessera.plans.commerce import analytics, checks, cleaning, reports
-from tessera.plans.commerce.loading import load_checked
+from tessera.plans.commerce.loading import load_checked, tag_key_conflicts
 from tessera.plans.commerce.model import ShopTables
 
 CUSTOMERS = "customer_id string, customer_name string, email string, registration_date string, customer_type string"
@@ -129,3 +129,16 @@ def test_category_shift_breaks_date_ties_by_item_id(spark):
     products = spark.createDataFrame([("P1", "Toys"), ("P2", "Books"), ("P3", None)], "product_id string, category string")
     got = analytics.category_shift(ShopTables(customers=None, products=products, orders=orders, items=items))
     assert sorted(map(tuple, got.collect())) == [("C1", "Books", "Toys", "Yes"), ("C2", None, None, "No")]
+
+
+def test_rows_with_keys_of_their_own_are_loaded_without_comparing_them(spark):
+    # Made-up rows: keys alone, repeated alike, in two versions, and missing.
+    rows = [(f"k{i}", i) for i in range(50)] + [("a", 1), ("a", 1), ("b", 1), ("b", 2), ("b", 2), (None, 1), (None, 1), (None, 2)]
+    tagged = tag_key_conflicts(spark.createDataFrame(rows, "k string, v int"), "k")
+    want = {(f"k{i}", i, 1, None) for i in range(50)} | {
+        ("a", 1, 2, None), ("b", 1, 1, "conflicting key"), ("b", 2, 2, "conflicting key"),
+        (None, 1, 2, "null key"), (None, 2, 1, "null key")}
+    got = [tuple(r) for r in tagged.select("k", "v", "_copies", "_reason").collect()]
+    assert len(got) == len(want) and set(got) == want
+    alone, _ = tagged._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)
+    assert "LeftAnti" in alone
