@@ -1,21 +1,23 @@
-"""A Katz backoff model over word pairs, kept in partitioned tables.
+"""A Katz backoff model over word pairs.
 
 Every pair that training holds, those seen once included, has its Good-Turing discounted share
 of its first word's occurrences. All other mass of a first word goes to the words that never
 follow it in training, by their smoothed frequency. Its backoff weight makes the probabilities
 after every word sum to one.
 
-In logarithms a text's score is a sum of table entries: one for each word (frequency and backoff
-weight) and one for each pair that the model holds (what the pair adds to that). Both tables
-grow with the corpus. Every task has the LISTED most frequent entries; occurrences of the others
-meet their entries in a shuffle, one bucket of keys at a time.
+Pairs are counted and looked up in buckets, most of which hold all pairs of their first words.
+Tasks know the LISTED most frequent words and send their numbers, which pack well, in place of
+hashes. The pairs of the SPREAD most frequent words are dealt to all buckets.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,11 +25,14 @@ from tessera.llm.scratch import stored
 from tessera.llm.words import hashed_words, slices
 
 LISTED = 1_000_000
-BROADCAST = 100_000  # words that joins send to every task
+SPREAD = 1000
 CUT = 5  # pairs seen more often are not discounted
 END = np.uint64(0x9AE16A3B2F90404F)
-BUCKET_BYTES = 12 << 20
+UNLISTED = np.uint64(1 << 63)  # set in the codes of words that have no number
+BUCKET_BYTES = 24 << 20
 SLICE_BYTES = 4 << 20
+PAIRS = {"before": np.uint64, "token": np.uint64, "trained": np.uint32, "times": np.uint32}
+SUMS = {"rows": np.uint32, "score": np.float32, "base": np.float32, "known": np.uint32}
 
 
 def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -38,55 +43,31 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     ``train_tokens``, ``base_score`` (log10 probability by smoothed word frequency alone)
     and ``score`` (log10 probability by the model), one row per input row.
     """
-    rows = (docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-            .withColumn("row", F.xxhash64("doc_id", "text")))
-    train = rows.where("not held_out").select("text")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    train = rows.where("not held_out")
     buckets = max(8, -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES))
-    words = stored(train.mapInArrow(_count_words, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "words")
+    words = stored(train.select("text").mapInArrow(_count_words, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    pairs = stored(train.mapInArrow(_count_pairs(buckets), "bucket int, before binary, tokens binary, counts binary")
-                   .groupBy("bucket").applyInArrow(_add_pairs, "before long, token long, n long"), "word-pairs")
-    mass = total + 0.5 * (distinct + 1)
-    entries = stored(model_entries(words, pairs, mass), "model")
-    least = _least_listed(entries, LISTED)
-    listed = _Listed(entries.where(F.col("n") >= least).select("key", "own", "gain").toArrow())
-
-    others = entries.where(F.col("n") < least).select(F.pmod("key", F.lit(buckets)).cast("int").alias("bucket"), "key", "own", "gain")
-    sums = "row long, doc_id long, held_out boolean, tokens long, known long, base double, score double, copies long"
-    scored = (rows.mapInArrow(_scorer(listed, np.log10(0.5 / mass), buckets), f"bucket int, {sums}, rows binary, keys binary")
-              .groupBy("bucket").cogroup(others.groupBy("bucket")).applyInArrow(_look_up, sums))
-    each = lambda name: F.sum(name) / F.sum("copies")
-    return (scored.groupBy("row")
-            .agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), each("tokens").cast("long").alias("n_tokens"),
-                 F.round(each("known")).cast("long").alias("n_known"), each("base").alias("base_score"),
-                 each("score").alias("score"), F.sum("copies").alias("copies"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                    "base_score", "score"))
-
-
-def model_entries(words: DataFrame, pairs: DataFrame, mass: float) -> DataFrame:
-    """Entries ``key, n, own, gain`` of all ``words(token, n)`` and ``pairs(before, token, n)``.
-
-    ``own`` is a word's count (0 for pairs). ``gain`` is a word's log10 backoff weight, or what
-    a pair adds to its first word's weight and its second word's frequency. A first word counts
-    as seen once more than it was, which leaves mass for other words even where no pair is
-    discounted."""
-    having = {r.n: r.types for r in pairs.groupBy(F.least("n", F.lit(CUT + 2)).alias("n")).agg(F.count("*").alias("types")).collect()}
-    factor = F.element_at(F.array(*map(F.lit, discounts(having))), F.least("n", F.lit(CUT + 1)).cast("int"))
-    least = _least_listed(words, BROADCAST)
-    share = (_attach(pairs, words.select("token", F.col("n").alias("token_n")), "token", "token_n", least)
-             .withColumn("seen", factor * F.col("n")).withColumn("single", (F.col("token_n") + 0.5) / mass))
-    taken = share.groupBy(F.col("before").alias("token")).agg(F.sum("seen").alias("seen"), F.sum("single").alias("single"))
-    weighed = stored(words.join(taken, "token", "left").select(
-        "token", "n", F.coalesce(F.log10((1 - F.col("seen") / (F.col("n") + 1)) / (1 - F.col("single"))), F.lit(0.0)).alias("weight")),
-        "weights")
-    contexts = weighed.select(F.col("token").alias("before"), F.col("n").alias("before_n"), "weight")
-    gain = F.log10(F.col("seen") / (F.col("before_n") + 1) / F.col("single")) - F.col("weight")
-    return (weighed.select(F.col("token").alias("key"), "n", F.col("n").alias("own"), F.col("weight").cast("float").alias("gain"))
-            .unionByName(_attach(share, contexts, "before", "before_n", least).select(
-                _turned(F.col("before")).bitwiseXOR(F.col("token")).alias("key"), "n", F.lit(0).cast("long").alias("own"),
-                gain.cast("float").alias("gain"))))
+    least = _least_listed(words, LISTED)
+    listed = Vocabulary(words.where(F.col("n") >= least).toArrow(), total + 0.5 * (distinct + 1))
+    shared = docs.sparkSession.sparkContext.broadcast(listed)  # one copy for all steps
+    rare = words.where(F.col("n") < least).select(F.col("token").bitwiseOR(F.lit(-1 << 63)).alias("token"), "n")
+    rare = stored(rows.select("text").mapInArrow(_unlisted_words(shared, buckets), "bucket int, token long").join(rare, "token"),
+                  "rare-words").groupBy("bucket")
+
+    packed = "bucket int, slice long, size int, before binary, token binary, trained binary, times binary, rows binary, texts binary"
+    types = [f"types_{r}" for r in range(1, CUT + 2)]
+    contexts = stored(train.mapInArrow(_pack_pairs(shared, buckets, False), packed).groupBy("bucket").cogroup(rare)
+                      .applyInArrow(_add_contexts(shared), "before long, single double, " + ", ".join(f"{t} long" for t in types)), "contexts")
+    having = contexts.agg(*[F.coalesce(F.sum(t), F.lit(0)) for t in types]).first()
+    factors = np.array(discounts(dict(enumerate(having, 1))))
+    left = sum(F.sum(t) * float((1 - factor) * r) for r, (t, factor) in enumerate(zip(types, factors[:CUT]), 1))
+    weights = listed.weights(contexts.where("before >= 0").groupBy("before").agg(left.alias("left"), F.sum("single").alias("single")).toArrow())
+
+    return (rows.mapInArrow(_pack_pairs(shared, buckets, True), packed).groupBy("bucket").cogroup(rare)
+            .applyInArrow(_score_pairs(shared, weights, factors), "slice long, size int, rows binary, score binary, base binary, known binary, texts binary")
+            .groupBy("slice").applyInArrow(_add_scores, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score"))
 
 
 def discounts(having: dict[int, int]) -> list[float]:
@@ -103,27 +84,75 @@ def discounts(having: dict[int, int]) -> list[float]:
     return out + [1.0]
 
 
-def _attach(pairs: DataFrame, table: DataFrame, key: str, count: str, least: int) -> DataFrame:
-    """Add a word's columns to its pairs. Words with ``least`` occurrences, at most BROADCAST of
-    them, are broadcast, since one may have a large share of all pairs; the others have few."""
-    met = pairs.join(F.broadcast(table.where(F.col(count) >= least)), key, "left")
-    rare = met.where(F.col(count).isNull()).select(*pairs.columns).join(table.where(F.col(count) < least), key)
-    return met.where(F.col(count).isNotNull()).unionByName(rare)
+def _least_listed(table: DataFrame, most: int) -> int:
+    """The lowest count ``n`` that at most ``most`` rows reach."""
+    by_count = table.groupBy("n").agg(F.count("*").alias("size")).orderBy(F.col("n").desc()).limit(most).toArrow()
+    fits = np.cumsum(by_count.column("size").to_numpy()) <= most
+    return int(by_count.column("n").to_numpy()[fits].min()) if fits.any() else 1 << 62
 
 
-def _turned(word: Column) -> Column:
-    return F.shiftleft(word, 1).bitwiseOR(F.shiftrightunsigned(word, 63))
+class Vocabulary:
+    """The most frequent words, numbered from the most frequent on.
 
+    Hashes are in order, with an index by their first bits. Hardly any share these, so that a
+    search takes about one step."""
 
-def pair_keys(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return (before << np.uint64(1) | before >> np.uint64(63)) ^ token
+    BITS = 22
 
+    def __init__(self, words: pa.Table, mass: float):
+        token, n = words.column("token").to_numpy().view(np.uint64), words.column("n").to_numpy()
+        by_count = np.lexsort((token, -n))
+        self.mass, self.count, self.spread = mass, n[by_count], SPREAD
+        order = np.argsort(token[by_count])
+        self.number = np.append(order, 0).astype(np.uint32)
+        self.key = np.append(token[by_count][order], np.uint64(2**64 - 1))  # an end for every search
+        self.bits = min(self.BITS, max(1, len(token).bit_length() + 2))
+        sizes = np.bincount((self.key[:-1] >> np.uint64(64 - self.bits)).astype(np.int64), minlength=1 << self.bits)
+        self.start = (np.cumsum(sizes) - sizes).astype(np.int32)
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of each word, or its hash marked as UNLISTED."""
+        at = self.start[hashes >> np.uint64(64 - self.bits)]
+        behind = np.flatnonzero(self.key[at] < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.key[at[behind]] < hashes[behind]]
+        return np.where((self.key[at] == hashes) & (at < len(self.count)), self.number[at], hashes | UNLISTED)
+
+    def buckets(self, before: np.ndarray, token: np.ndarray, buckets: int) -> np.ndarray:
+        return (np.where(before < self.spread, before + token, before) % np.uint64(buckets)).astype(np.int32)
+
+    def counts(self, codes: np.ndarray, rare: pa.Table | None = None) -> np.ndarray:
+        """Occurrences in training; those of unlisted words are looked up in ``rare(token, n)``."""
+        out = np.zeros(len(codes), np.int64)
+        known = codes < UNLISTED
+        out[known] = self.count[codes[known].astype(np.int64)]
+        if rare is not None and rare.num_rows:
+            token, first = np.unique(rare.column("token").to_numpy().view(np.uint64), return_index=True)
+            others = np.flatnonzero(~known)
+            at = np.minimum(np.searchsorted(token, codes[others]), len(token) - 1)
+            out[others] = np.where(token[at] == codes[others], rare.column("n").to_numpy()[first[at]], 0)
+        return out
+
+    def single(self, counts: np.ndarray) -> np.ndarray:
+        """Smoothed frequency of words with these counts."""
+        return (counts + 0.5) / self.mass
+
+    def weights(self, contexts: pa.Table) -> np.ndarray:
+        """Log10 backoff weight of each listed word."""
+        out = np.zeros(len(self.count))
+        at = contexts.column("before").to_numpy()
+        out[at] = backoff(self.count[at], contexts.column("left").to_numpy(), contexts.column("single").to_numpy())
+        return out
 
-def _least_listed(table: DataFrame, most: int) -> int:
-    """The lowest count ``n`` that at most ``most`` rows reach."""
-    by_count = table.groupBy("n").agg(F.count("*").alias("size")).orderBy(F.col("n").desc()).limit(most).toArrow()
-    fits = np.cumsum(by_count.column("size").to_numpy()) <= most
-    return int(by_count.column("n").to_numpy()[fits].min()) if fits.any() else 1 << 62
+
+def backoff(count: np.ndarray, left: np.ndarray, single: np.ndarray) -> np.ndarray:
+    """Log10 backoff weights of first words, from their counts, what discounts take off these,
+    and the frequency of all words that follow them.
+
+    A first word counts as seen once more than it was, which leaves mass for other words even
+    where no pair is discounted."""
+    return np.log10((1 + left) / (count + 1) / (1 - single))
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +161,10 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(texts) + 1)
 
 
-def preceding(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def preceding(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The token before each token; a text begins after an end token."""
-    before = np.roll(hashes, 1)
-    before[first[:-1]] = END
+    before = np.roll(codes, 1)
+    before[first[:-1]] = codes[-1]
     return before
 
 
@@ -155,129 +184,174 @@ def _count_words(batches):
         yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["token", "n"])
 
 
-def _runs(ordered: np.ndarray) -> np.ndarray:
+def _runs(*ordered: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
-    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, np.int64)
+    new = np.ones(len(ordered[0]), dtype=bool)
+    new[1:] = np.logical_or.reduce([values[1:] != values[:-1] for values in ordered])
+    return np.flatnonzero(new)
 
 
-def _packed(bucket: np.ndarray, columns: dict[str, np.ndarray]):
-    """One row per bucket, which must be in order, with the bytes of its part of each column."""
-    low = _runs(bucket)
-    high = np.append(low[1:], len(bucket))
-    if len(low):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(bucket[low].astype(np.int32))] + [pa.array([c[a:b].tobytes() for a, b in zip(low, high)]) for c in columns.values()],
-            names=["bucket", *columns])
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers; bytes of the same place lie together, since most high ones are zero."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
 
 
-def _unpacked(table: pa.Table, column: str, kind) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+def _unpack(packed: bytes, kind, size: int) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, size * width, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-def _count_pairs(buckets: int):
-    def count(batches):
+def _unlisted_words(shared: Broadcast, buckets: int):
+    """Which buckets need the counts of which unlisted words."""
+    def find(batches):
+        listed = shared.value
         for part in slices(batches, "text", SLICE_BYTES):
             hashes, first = tokens(part.column("text"))
-            before = preceding(hashes, first)
-            keys = pair_keys(before, hashes)
-            order = np.argsort(keys)
-            low = _runs(keys[order])
-            n, at = np.diff(np.append(low, len(order))).astype(np.int32), order[low]
-            bucket = (keys[at].view(np.int64) % buckets).astype(np.uint64)
-            # equal first words lie together, which the shuffle's compression makes small
-            by = np.argsort(bucket << np.uint64(40) | before[at] >> np.uint64(24))
-            yield from _packed(bucket[by], {"before": before[at[by]], "tokens": hashes[at[by]], "counts": n[by]})
-    return count
-
-
-def _add_pairs(table: pa.Table) -> pa.Table:
-    """Total counts of all pairs of a bucket."""
-    before, token, n = (_unpacked(table, *c) for c in (("before", np.uint64), ("tokens", np.uint64), ("counts", np.int32)))
-    keys = pair_keys(before, token)
-    order = np.argsort(keys)
-    low = _runs(keys[order])
-    return pa.table({"before": before[order[low]].view(np.int64), "token": token[order[low]].view(np.int64),
-                     "n": np.add.reduceat(n[order].astype(np.int64), low)})
-
-
-class _Listed:
-    """Model entries in order of their keys, with an index by the keys' first bits.
-
-    Keys are hashes, so that hardly any share these bits and a search takes about one step."""
-
-    BITS = 22
-
-    def __init__(self, entries: pa.Table):
-        key, own, gain = (entries.column(c).to_numpy() for c in ("key", "own", "gain"))
-        order = np.argsort(key.view(np.uint64))
-        self.key = np.append(key.view(np.uint64)[order], np.uint64(2**64 - 1))  # an end for every search
-        self.own, self.gain = np.log10(2.0 * own[order] + 1), gain[order]
-        self.bits = min(self.BITS, max(1, len(key).bit_length() + 2))
-        sizes = np.bincount((self.key[:-1] >> np.uint64(64 - self.bits)).astype(np.int64), minlength=1 << self.bits)
-        self.start = (np.cumsum(sizes) - sizes).astype(np.int32)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key has an entry, and its place."""
-        at = self.start[keys >> np.uint64(64 - self.bits)]
-        behind = np.flatnonzero(self.key[at] < keys)
-        while len(behind):
-            at[behind] += 1
-            behind = behind[self.key[at[behind]] < keys[behind]]
-        return (self.key[at] == keys) & (at < len(self.own)), at
-
-    def terms(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What each key adds to the base score and to the model's score (0 without an entry),
-        and whether it has an entry."""
-        hit, at = self.find(keys)
-        own, both = np.zeros(len(keys)), np.zeros(len(keys))
-        own[hit] = self.own[at[hit]]
-        both[hit] = own[hit] + self.gain[at[hit]]
-        return own, both, hit
-
-
-def _scorer(listed: _Listed, unknown: float, buckets: int):
-    """Sum the listed entries of every text, and send on the keys that may have others."""
-    def score(batches):
-        for part in slices(batches, "text", SLICE_BYTES):
+            token = listed.codes(hashes)
+            at = np.flatnonzero(token >= UNLISTED)
+            bucket, token = listed.buckets(preceding(token, first)[at], token[at], buckets), token[at]
+            order = np.lexsort((token, bucket))
+            order = order[_runs(bucket[order], token[order])]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order]), pa.array(token[order].view(np.int64))], names=["bucket", "token"])
+    return find
+
+
+def _pack_pairs(shared: Broadcast, buckets: int, scored: bool):
+    """Send the distinct pairs of each slice of texts to their buckets, with their occurrences.
+
+    To score the texts, the rows of all occurrences go along, and once for each slice what is
+    known of its texts."""
+    def pack(batches):
+        listed = shared.value
+        for number, part in enumerate(slices(batches, "text", SLICE_BYTES)):
             hashes, first = tokens(part.column("text"))
-            pairs, row, start = pair_keys(preceding(hashes, first), hashes), part.column("row").to_numpy(), first[:-1]
-            own, word_terms, is_word = listed.terms(hashes)
-            _, pair_terms, is_pair = listed.terms(pairs)
-            add = lambda values: pa.array(np.add.reduceat(values, start))
-            yield _full({"bucket": pa.array((np.arange(len(row)) + row[0] % buckets) % buckets, pa.int32()),
-                         "row": part.column("row"), "doc_id": part.column("doc_id").cast(pa.int64()), "held_out": part.column("held_out"),
-                         "tokens": pa.array(np.diff(first)), "known": add(is_word.astype(np.int64)), "base": add(own + unknown),
-                         "score": add(word_terms + pair_terms + unknown), "copies": pa.array(np.ones(len(row), np.int64))})
-            owner = np.repeat(row, np.diff(first))
-            keys, owner = np.concatenate((hashes[~is_word], pairs[~is_pair])), np.concatenate((owner[~is_word], owner[~is_pair]))
-            bucket = keys.view(np.int64) % buckets
-            by = np.argsort(bucket, kind="stable")
-            for packed in _packed(bucket[by], {"rows": owner[by], "keys": keys[by]}):
-                yield _full({name: packed.column(name) for name in packed.schema.names})
+            token = listed.codes(hashes)
+            before, row = preceding(token, first), np.repeat(np.arange(len(part), dtype=np.uint32), np.diff(first))
+            bucket = listed.buckets(before, token, buckets)
+            order = np.lexsort((token, before, bucket))
+            low = _runs(bucket[order], before[order], token[order])
+            trained = ~part.column("held_out").to_numpy(zero_copy_only=False)
+            pairs = {"before": before[order[low]], "token": token[order[low]],
+                     "trained": np.add.reduceat(trained[row[order]], low, dtype=np.uint32),
+                     "times": np.diff(np.append(low, len(order))).astype(np.uint32)}
+            cuts = _runs(bucket[order[low]])
+            ends, occurrences = np.append(cuts[1:], len(low)), np.append(low, len(order))
+            records = []
+            for a, b in zip(cuts, ends):
+                own = {name: values[a:b] for name, values in pairs.items()}
+                own["before"] = np.diff(own["before"], prepend=np.uint64(0))
+                records.append({"bucket": bucket[order[low[a]]], "size": b - a, **{name: _pack(values) for name, values in own.items()},
+                                "rows": _pack(row[order[occurrences[a]:occurrences[b]]]) if scored else None, "texts": None})
+            if scored:
+                known = token < UNLISTED
+                base = np.where(known, np.log10(listed.single(listed.counts(token))), 0)
+                records[0]["texts"] = _batch_bytes(pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("held_out"), pa.array(np.diff(first)),
+                     pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])), pa.array(np.add.reduceat(base, first[:-1]))],
+                    names=["doc_id", "held_out", "n_tokens", "n_known", "base_score"]))
+            names = ["bucket", "slice", "size", *PAIRS, "rows", "texts"]
+            kinds = [pa.int32(), pa.int64(), pa.int32()] + [pa.binary()] * 6
+            slice_id = TaskContext.get().partitionId() << 32 | number
+            yield pa.RecordBatch.from_arrays([pa.array([r.get(n, slice_id) for r in records], k) for n, k in zip(names, kinds)], names=names)
+    return pack
+
+
+def _batch_bytes(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+class _Bucket(NamedTuple):
+    """The distinct pairs of a bucket in order of their first words."""
+    before: np.ndarray
+    token: np.ndarray
+    n: np.ndarray        # occurrences in training
+    single: np.ndarray   # smoothed frequency of the second word
+    place: np.ndarray    # of each pair that was sent
+    times: np.ndarray    # occurrences of each pair that was sent
+
+
+def _bucket(sent: pa.Table, rare: pa.Table, listed: Vocabulary) -> _Bucket:
+    size = sent.column("size").to_pylist()
+    columns = {name: [_unpack(p, kind, n) for p, n in zip(sent.column(name).to_pylist(), size)] for name, kind in PAIRS.items()}
+    before = np.concatenate([np.cumsum(b, dtype=np.uint64) for b in columns["before"]])
+    token, trained, times = (np.concatenate(columns[name]) for name in ("token", "trained", "times"))
+    order = np.lexsort((token, before))
+    low = _runs(before[order], token[order])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.repeat(np.arange(len(low)), np.diff(np.append(low, len(order))))
+    second = token[order[low]]
+    return _Bucket(before[order[low]], second, np.add.reduceat(trained[order].astype(np.int64), low),
+                   listed.single(listed.counts(second, rare)), place, times)
+
+
+def _add_contexts(shared: Broadcast):
+    """For each listed first word, its pairs with each count up to CUT + 1 and the frequency of
+    the words that follow it; the pairs of all unlisted ones count together as -1."""
+    def add(sent: pa.Table, rare: pa.Table) -> pa.Table:
+        names = ["before", "single", *(f"types_{r}" for r in range(1, CUT + 2))]
+        if not sent.num_rows:
+            return pa.table([pa.array([], pa.float64() if name == "single" else pa.int64()) for name in names], names=names)
+        listed = shared.value
+        pairs = _bucket(sent, rare, listed)
+        first = np.where(pairs.before < UNLISTED, pairs.before, UNLISTED)
+        low = _runs(first)
+        before = np.where(first[low] < UNLISTED, first[low].view(np.int64), -1)
+        types = [np.add.reduceat((pairs.n == r).astype(np.int64), low) for r in range(1, CUT + 2)]
+        return pa.table([before, np.add.reduceat(pairs.single, low), *types], names=names)
+    return add
+
+
+def _score_pairs(shared: Broadcast, weights: np.ndarray, factors: np.ndarray):
+    """Add up what the pairs of a bucket give to the texts of each slice.
+
+    Every token of a text is also the first word of one pair, where unlisted words add to the
+    base score."""
+    names = ["slice", "size", *SUMS, "texts"]
+    kinds = [pa.int64(), pa.int32()] + [pa.binary()] * 5
+
+    def score(sent: pa.Table, rare: pa.Table) -> pa.Table:
+        if not sent.num_rows:
+            return pa.table([pa.array([], kind) for kind in kinds], names=names)
+        listed = shared.value
+        pairs = _bucket(sent, rare, listed)
+        low = _runs(pairs.before)
+        first = pairs.before[low]
+        known = first < UNLISTED
+        count = np.where(known, listed.counts(first), np.add.reduceat(pairs.n, low))
+        seen = factors[np.clip(pairs.n, 1, CUT + 1) - 1] * pairs.n
+        follows = np.where(pairs.n > 0, pairs.single, 0)
+        weight = backoff(count, np.add.reduceat(pairs.n - seen, low), np.where(known, 0, np.add.reduceat(follows, low)))
+        weight[known] = weights[first[known].astype(np.int64)]
+        of = np.repeat(np.arange(len(low)), np.diff(np.append(low, len(pairs.before))))
+        value = np.where(pairs.n > 0, np.log10(np.maximum(seen, 1e-300) / (count[of] + 1)), weight[of] + np.log10(pairs.single))
+        base, is_known = np.where(known, 0, np.log10(listed.single(count)))[of], (~known & (count > 0))[of]
+
+        records, at = [], 0
+        for record in sent.select(["slice", "size", "rows", "texts"]).to_pylist():
+            place, times = (column[at:at + record["size"]] for column in (pairs.place, pairs.times))
+            at += record["size"]
+            row, place = _unpack(record["rows"], np.uint32, int(times.sum())), np.repeat(place, times)
+            rows = np.flatnonzero(np.bincount(row))
+            sums = {"rows": rows, **{name: np.bincount(row, values[place])[rows] for name, values in
+                                     (("score", value), ("base", base), ("known", is_known))}}
+            records.append([record["slice"], len(rows), *(_pack(sums[name].astype(kind)) for name, kind in SUMS.items()), record["texts"]])
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*records), kinds)], names=names)
     return score
 
 
-SUMS = {"row": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "tokens": pa.int64(), "known": pa.int64(),
-        "base": pa.float64(), "score": pa.float64(), "copies": pa.int64()}
-
-
-def _full(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    """A batch with all columns that the scorer sends, null where not given."""
-    types = {"bucket": pa.int32(), **SUMS, "rows": pa.binary(), "keys": pa.binary()}
-    size = len(columns["bucket"])
-    return pa.RecordBatch.from_arrays([columns[name] if name in columns else pa.nulls(size, kind) for name, kind in types.items()],
-                                      names=list(types))
-
-
-def _look_up(sent: pa.Table, entries: pa.Table) -> pa.Table:
-    """Pass on the sums of texts, and add up by text the entries that a bucket's keys have."""
-    texts = sent.filter(pc.is_valid(sent.column("row"))).select(list(SUMS))
-    packed = sent.filter(pc.is_valid(sent.column("keys")))
-    rows, keys = _unpacked(packed, "rows", np.int64), _unpacked(packed, "keys", np.uint64)
-    own, both, hit = _Listed(entries).terms(keys)
-    hit = np.flatnonzero(hit)
-    hit = hit[np.argsort(rows[hit])]
-    low = _runs(rows[hit])
-    add = lambda values: np.add.reduceat(values[hit], low) if len(low) else values[:0]
-    found = pa.table({"row": rows[hit[low]], "known": add((own > 0).astype(np.int64)), "base": add(own), "score": add(both)})
-    return pa.concat_tables([texts, found], promote_options="default").select(list(SUMS))
+def _add_scores(sent: pa.Table) -> pa.Table:
+    """The texts of a slice with the sums of all buckets."""
+    with pa.ipc.open_stream(sent.filter(pc.is_valid(sent.column("texts"))).column("texts")[0].as_py()) as stream:
+        texts = stream.read_all()
+    total = {name: np.zeros(len(texts)) for name in SUMS}
+    for record in sent.drop_columns(["texts"]).to_pylist():
+        sums = {name: _unpack(record[name], kind, record["size"]) for name, kind in SUMS.items()}
+        for name in ("score", "base", "known"):
+            total[name][sums["rows"]] += sums[name]
+    return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": texts.column("n_tokens"),
+                     "n_known": texts.column("n_known").to_numpy() + total["known"].astype(np.int64),
+                     "base_score": texts.column("base_score").to_numpy() + total["base"], "score": total["score"]})

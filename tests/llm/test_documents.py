@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tessera.llm.licenses import find_licenses
 from tessera.llm.mixing import mix_sources, mixed_words, repeated_documents
 from tessera.llm.passages import remove_repeated_passages
 from tessera.llm.toxicity import ExampleIndex, toxicity_scores
+from tessera.runtime import shared_dir
 
 SCHEMA = "doc_id long, text string, source string, row string, n string, node string"
 
@@ -129,7 +131,7 @@ def test_mix_meets_targets_and_reruns_agree(docs, rows):
 @pytest.mark.parametrize("listed", [1_000_000, 20, 0])
 def test_language_model_equals_a_brute_force_katz_model(docs, rows, listed, monkeypatch):
     monkeypatch.setattr(language_model, "LISTED", listed)
-    monkeypatch.setattr(language_model, "BROADCAST", listed)
+    monkeypatch.setattr(language_model, "SPREAD", 3)
     held = lambda doc_id: doc_id is not None and doc_id % 3 == 0
     own = [(r[0], words((r[1] or "").lower()) + ["\n"]) for r in rows]
     steps = lambda ws: zip(["\n", *ws], ws)
@@ -156,6 +158,16 @@ def test_language_model_equals_a_brute_force_katz_model(docs, rows, listed, monk
         assert tuple(a[:4]) == b[:4] and a[4:] == pytest.approx(b[4:], rel=1e-5)
 
 
+def test_language_model_stores_no_table_of_pairs(spark):
+    """Most pairs are seen once, so that a table of them is larger than the texts."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{rng.randrange(2000)}" for _ in range(1000))) for i in range(300)]
+    stored = lambda: sum(f.stat().st_size for f in Path(shared_dir(spark)).glob("tessera-corpus/*/*.parquet"))
+    before = stored()
+    assert language_model_scores(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(False)).count() == 300
+    assert stored() - before < sum(len(text) for _, text in rows) / 4
+
+
 def test_toxic_words_are_learned(spark):
     # Made-up texts; "grumpf" stands for an insult.
     rng = random.Random(1)
