@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import materialized
 
+BROADCAST_KEYS = 8_000_000  # hashes of repeated keys that every task may have
+
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Column], latest: bool = False) -> DataFrame:
     """Keep, for each ``keys`` value, the row with the smallest ``order`` tuple (nulls
@@ -27,22 +29,32 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column], latest: b
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def _repeated_hashes(own: DataFrame) -> DataFrame:
+    """The values of ``_hash`` on more than one row, combined before they move."""
+    return materialized(own.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash"),
+                        "repeated-keys")
+
+
 def split_by_repeated_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """``df`` as (rows that have their key to themselves, all others).
 
     Only hashes of the keys are counted, combined before they move; the rows themselves are
     neither sorted nor moved. A row whose hash another key shares counts among the others."""
     own = df.withColumn("_hash", F.xxhash64(*keys))
-    repeated = materialized(own.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash"),
-                            "repeated-keys")
+    repeated = _repeated_hashes(own)
     return (own.join(repeated, "_hash", "left_anti").select(*df.columns),
             own.join(repeated, "_hash", "left_semi").select(*df.columns))
 
 
-def first_per_rarely_repeated_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+def first_per_rarely_repeated_key(df: DataFrame, keys: list[str], order: list[Column], latest: bool = False) -> DataFrame:
     """:func:`first_per_key` for keys that most rows have to themselves.
 
     Only rows of repeated keys are compared; all others stay as they are. The result is the
-    same however often keys repeat."""
-    single, several = split_by_repeated_key(df, keys)
-    return single.unionByName(first_per_key(several, keys, order))
+    same however often keys repeat: with more than BROADCAST_KEYS repeated keys all rows are
+    compared."""
+    own = df.withColumn("_hash", F.xxhash64(*keys))
+    repeated = _repeated_hashes(own)
+    if repeated.count() > BROADCAST_KEYS:
+        return first_per_key(df, keys, order, latest)
+    single, several = (own.join(F.broadcast(repeated), "_hash", how).select(*df.columns) for how in ("left_anti", "left_semi"))
+    return single.unionByName(first_per_key(several, keys, order, latest))

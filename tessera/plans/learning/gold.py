@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_mean, exact_ratio
-from tessera.operators.dedup import first_per_key
+from tessera.operators.dedup import first_per_rarely_repeated_key
 
 COURSE_KEYS = ["course_id", "course_title", "category", "difficulty_level", "instructor_name"]
 NEVER_ACTIVE_DAYS = 999
@@ -165,11 +165,10 @@ def gold_assessment_performance(silver: DataFrame) -> DataFrame:
 
 def latest_per_pair(silver: DataFrame) -> DataFrame:
     """The latest silver row per (learner_id, course_id): latest enrol_date, null dates
-    oldest, ties to the largest enrolment_id (a limited window that keeps one row per
-    pair in each map task before the shuffle). All columns of ``silver`` are sorted along,
-    so callers select those they need first."""
-    return first_per_key(silver, ["learner_id", "course_id"], [F.col("enrol_date"), F.col("enrolment_id")],
-                         latest=True)
+    oldest, ties to the largest enrolment_id. Most pairs have one row; only rows of the
+    others are sorted, with all columns of ``silver``, so callers select those they need first."""
+    return first_per_rarely_repeated_key(silver, ["learner_id", "course_id"], [F.col("enrol_date"), F.col("enrolment_id")],
+                                         latest=True)
 
 
 def learner_outcome(status="status"):

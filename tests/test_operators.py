@@ -2,12 +2,15 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.operators import dedup
 from tessera.operators.dedup import first_per_key, first_per_rarely_repeated_key
 from tessera.operators.quality import duplicate_row_stats, null_counts, profile, repeated_keys
 from tessera.operators.ranking import cumulative_by_value, global_position, ntile_of
+from tessera.plans.learning import gold
 
 
 def _values(n, seed):
@@ -129,3 +132,15 @@ def test_rows_with_keys_of_their_own_are_not_sorted(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, first_per_key(df, ["k"], [F.col("d")]).collect()))
     single, _ = got._jdf.queryExecution().optimizedPlan().toString().split("Window", 1)
     assert "LeftAnti" in single
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_latest_rows_of_pairs_are_found_among_repeated_pairs_only(spark, monkeypatch, most):
+    monkeypatch.setattr(dedup, "BROADCAST_KEYS", most)
+    rnd = random.Random(23)
+    rows = [(rnd.choice([None, "a", "b"]), rnd.choice([None, *range(300)]), rnd.choice([None, 1, 2]), i) for i in range(900)]
+    df = spark.createDataFrame(rows, "learner_id string, course_id int, enrol_date int, enrolment_id int")
+    got, order = gold.latest_per_pair(df), [F.col("enrol_date"), F.col("enrolment_id")]
+    want = first_per_key(df, ["learner_id", "course_id"], order, latest=True)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert ("LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
