@@ -32,7 +32,7 @@ UNLISTED = np.uint64(1 << 63)  # set in the codes of words that have no number
 BUCKET_BYTES = 24 << 20
 SLICE_BYTES = 4 << 20
 PAIRS = {"before": np.uint64, "token": np.uint64, "trained": np.uint32, "times": np.uint32}
-SUMS = {"rows": np.uint32, "score": np.float32, "base": np.float32, "known": np.uint32}
+SUMS = {"rows": np.uint32, "score": np.float64, "base": np.float64, "known": np.uint32}
 
 
 def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
