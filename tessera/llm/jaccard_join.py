@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.scratch import stored
-from tessera.llm.words import Words, hashed_words, mix, ngrams, slices
+from tessera.llm.words import SMALL_SLICE, Words, hashed_words, mix, ngrams, slices
 from tessera.operators.graph import connected_components
 
 GROUP_SIZE = 6
@@ -99,7 +99,7 @@ def groups_for(percent: int) -> int:
 def _summarise(words: int, groups: int):
     def summarise(batches):
         turns = np.random.default_rng(5).integers(1, 1 << 63, (groups, GROUP_SIZE), dtype=np.uint64) | np.uint64(1)
-        for part in slices(batches, "text", 1 << 20):
+        for part in slices(batches, "text", SMALL_SLICE):
             hashes, first = _sets(hashed_words(part.column("text"), lower=True), words)
             sizes = np.diff(first)
             full = np.flatnonzero(sizes)
@@ -124,7 +124,7 @@ def _linker(words: int, percent: int):
         _, low, high = (k.as_py() for k in key)
         table = table.combine_chunks()
         hashes, first = [], [0]
-        for part in slices(table.select(["text"]).to_batches(), "text"):
+        for part in slices(table.select(["text"]).to_batches(), "text", SMALL_SLICE):
             own, starts = _sets(hashed_words(part.column("text"), lower=True), words)
             hashes.append(own)
             first += (starts[1:] + first[-1]).tolist()

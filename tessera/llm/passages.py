@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import Words, hashed_words, ngrams, slices, text_bytes, word_bounds
+from tessera.llm.words import SMALL_SLICE, Words, hashed_words, ngrams, slices, text_bytes, word_bounds
 
 WINDOW = 35
 BUCKET_BYTES = 12 << 20
@@ -171,7 +171,7 @@ def _covered(text: str, first: np.ndarray, passages: list, window: int) -> np.nd
 
 def _remover(window: int, keep_layout: bool):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE):
             words = hashed_words(part.column("text"))
             spans = [list(zip(a or (), b or ())) for a, b in zip(
                 part.column("p_first").to_pylist(), part.column("p_last").to_pylist())]

@@ -22,7 +22,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from tessera.llm.words import slices
+from tessera.llm.words import SMALL_SLICE, slices
 
 SPACE = "▁"
 _NO_PIECE = float("-inf")
@@ -63,10 +63,12 @@ class PieceCodec:
         self.unit = lru_cache(remembered)(self._unit)
 
     def forget(self) -> None:
-        """Free the memory of the words and pairs met so far."""
+        """Free the memory of the words, pairs and pieces met so far; a few pieces that stay
+        would hold the memory around them too."""
         self.unit.cache_clear()
         self.part.cache_clear()
         self.fits.cache_clear()
+        self.edges.clear()
 
     def encode(self, text: str) -> bytes:
         """All ids, begin and end included, as little-endian unsigned 32-bit integers."""
@@ -193,7 +195,7 @@ def encoded_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     def encode(batches):
         codec = _codec(model_file)
         try:
-            for part in slices(batches, "text"):
+            for part in slices(batches, "text", SMALL_SLICE):
                 ids = [codec.encode(text or "") for text in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in keep), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),

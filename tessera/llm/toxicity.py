@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.scratch import stored
-from tessera.llm.words import slices, span_hashes, text_bytes, word_bounds
+from tessera.llm.words import SMALL_SLICE, slices, span_hashes, text_bytes, word_bounds
 
 EXAMPLES = 20_000
 FALSE_TERMS = 1.0  # terms that may enter the vocabulary by chance, of all terms together
@@ -85,7 +85,7 @@ def _counted(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _describe(batches):
-    for part in slices(batches, "text", 1 << 20):
+    for part in slices(batches, "text", SMALL_SLICE):
         owner, terms, counts = _counted(*features(part.column("text")))
         ends = np.searchsorted(owner, np.arange(part.num_rows + 1)).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -113,7 +113,7 @@ def _vocabulary(examples: DataFrame, size: int, toxic: int) -> np.ndarray:
 def _document_frequency(terms: np.ndarray):
     def count(batches):
         n, rows = np.zeros(len(terms), np.int64), 0
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE):
             rows += part.num_rows
             hashes, owner = features(part.column("text"))
             at, hit = _find(terms, hashes)
@@ -215,7 +215,7 @@ class ExampleIndex:
 def _scorer(index: ExampleIndex, threshold: float):
     def score(batches):
         vote = lru_cache(1 << 15)(index.vote)
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SMALL_SLICE):
             hashes, owner = features(part.column("text"))
             at, hit = _find(index.terms, hashes)
             owner, at, counts = _counted(at[hit], owner[hit])

@@ -21,6 +21,7 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _REMEMBERED = 1 << 21
+SMALL_SLICE = 1 << 18  # bytes of text; its working arrays are small enough to go back to the system when freed
 _cache: dict[int, np.ndarray] = {}
 
 

@@ -115,6 +115,9 @@ def test_pieces_equal_the_library(spark):
     for text in texts:
         ids = library.encode(text, add_bos=True, add_eos=True)
         assert codec.encode(text) == np.array(ids, "<u4").tobytes() and codec.decode(ids) == library.decode(ids)
+    codec.forget()  # nothing that texts brought in stays with the worker process
+    assert not codec.edges and not any(f.cache_info().currsize for f in (codec.unit, codec.part, codec.fits))
+    assert codec.encode("a b") == np.array(library.encode("a b", add_bos=True, add_eos=True), "<u4").tobytes()
     frame = spark.createDataFrame([(1, "a b", "x"), (2, None, "y")], "doc_id long, text string, ids string")
     got = {r.doc_id: r for r in encoded_pieces(frame, path).collect()}
     assert got[1].decoded == "a b" and got[2].n_tokens == 2 and got[2].decoded == ""
