@@ -29,17 +29,27 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column], latest: b
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def rows_per_key(df: DataFrame, key: str) -> DataFrame:
+    """Each value of ``key`` (null is one) with its number of rows ``_n``, for keys that most
+    rows have to themselves.
+
+    Combining such keys before they move would save nothing and make every task hold all keys
+    that it reads. So they are dealt out first, always to as many tasks as the session has
+    shuffle partitions, and a task holds its share only."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(key).repartition(tasks, key).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def _repeated_hashes(own: DataFrame) -> DataFrame:
-    """The values of ``_hash`` on more than one row, combined before they move."""
-    return materialized(own.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_hash"),
-                        "repeated-keys")
+    """The values of ``_hash`` on more than one row."""
+    return materialized(rows_per_key(own, "_hash").filter(F.col("_n") > 1).select("_hash"), "repeated-keys")
 
 
 def split_by_repeated_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """``df`` as (rows that have their key to themselves, all others).
 
-    Only hashes of the keys are counted, combined before they move; the rows themselves are
-    neither sorted nor moved. A row whose hash another key shares counts among the others."""
+    Only hashes of the keys are moved and counted; the rows themselves are neither sorted nor
+    moved. A row whose hash another key shares counts among the others."""
     own = df.withColumn("_hash", F.xxhash64(*keys))
     repeated = _repeated_hashes(own)
     return (own.join(repeated, "_hash", "left_anti").select(*df.columns),

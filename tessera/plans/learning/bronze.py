@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import empty_to_null
+from tessera.operators.dedup import rows_per_key
 
 
 def land(df: DataFrame, ingested_at) -> DataFrame:
@@ -23,7 +24,7 @@ def audits(learners: DataFrame, courses: DataFrame, activity: DataFrame) -> Data
     def blank(c):
         return F.col(c).isNull() | (F.col(c) == "")
 
-    dup_ids = (activity.groupBy("enrolment_id").agg(F.count(F.lit(1)).alias("_n"))
+    dup_ids = (rows_per_key(activity, "enrolment_id")
                .agg(F.count_if(F.col("_n") > 1).alias("value"))
                .select(F.lit("duplicate_enrolment_ids").alias("audit"), "value"))
     names = courses.agg(F.count_if(blank("instructor_name")).alias("value")) \

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import empty_to_null, iso_date, parse_decimal, parse_int
-from tessera.operators.dedup import first_per_rarely_repeated_key
+from tessera.operators.dedup import first_per_rarely_repeated_key, rows_per_key
 
 LEARNER_COLUMNS = ["learner_id", "learner_name", "email", "phone_number", "city",
                    "registration_date", "subscription_type"]
@@ -102,8 +102,8 @@ def unparsable_cells(activity: DataFrame) -> DataFrame:
 
 def dedup_audit(activity: DataFrame) -> DataFrame:
     """Rows before and after keeping one row per enrolment id, and the difference."""
-    counts = activity.agg(F.count(F.lit(1)).alias("rows_before"),
-                          F.count_distinct("enrolment_id").alias("rows_after"))
+    counts = rows_per_key(activity, "enrolment_id").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_before"),
+                                                        F.count("enrolment_id").alias("rows_after"))
     return counts.select(F.col("rows_before").cast("bigint"), F.col("rows_after").cast("bigint"),
                          (F.col("rows_before") - F.col("rows_after")).cast("bigint").alias("rows_removed"))
 

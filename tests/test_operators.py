@@ -1,6 +1,7 @@
 """Operators against brute-force versions on built rows with ties and nulls."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,7 @@ from tessera.operators import dedup
 from tessera.operators.dedup import first_per_key, first_per_rarely_repeated_key
 from tessera.operators.quality import duplicate_row_stats, null_counts, profile, repeated_keys
 from tessera.operators.ranking import cumulative_by_value, global_position, ntile_of
-from tessera.plans.learning import gold
+from tessera.plans.learning import gold, silver
 
 
 def _values(n, seed):
@@ -144,3 +145,14 @@ def test_latest_rows_of_pairs_are_found_among_repeated_pairs_only(spark, monkeyp
     want = first_per_key(df, ["learner_id", "course_id"], order, latest=True)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert ("LeftAnti" in got._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
+
+
+def test_keys_are_dealt_out_before_they_are_counted(spark):
+    df = spark.createDataFrame([(None if i % 9 == 0 else f"k{i % 700}",) for i in range(1000)], "enrolment_id string")
+    counts = dedup.rows_per_key(df, "enrolment_id")
+    assert {r.enrolment_id: r._n for r in counts.collect()} == Counter(r.enrolment_id for r in df.collect())
+    assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for audit in (counts, silver.dedup_audit(df), silver.dedup_audit(df.limit(0))):
+        plan = audit._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression [enrolment_id" in plan
+    assert silver.dedup_audit(df.limit(0)).first() == (0, 0, 0)
