@@ -56,6 +56,16 @@ def split_by_repeated_key(df: DataFrame, keys: list[str]) -> tuple[DataFrame, Da
             own.join(repeated, "_hash", "left_semi").select(*df.columns))
 
 
+def rows_of_repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` without rows that have their key to themselves, for keys that seldom repeat.
+
+    A few of those may stay: rows whose hash another key shares, and all rows when more than
+    BROADCAST_KEYS keys repeat."""
+    own = df.withColumn("_hash", F.xxhash64(*keys))
+    repeated = _repeated_hashes(own)
+    return df if repeated.count() > BROADCAST_KEYS else own.join(F.broadcast(repeated), "_hash", "left_semi").select(*df.columns)
+
+
 def first_per_rarely_repeated_key(df: DataFrame, keys: list[str], order: list[Column], latest: bool = False) -> DataFrame:
     """:func:`first_per_key` for keys that most rows have to themselves.
 

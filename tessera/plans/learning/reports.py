@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import exact_mean, exact_ratio
+from tessera.operators.dedup import rows_of_repeated_keys
 from tessera.plans.learning.gold import completion_flag, difficulty_flag, latest_per_pair
 
 EM_DASH = "—"
@@ -20,8 +21,11 @@ def course_completion_report(completion: DataFrame) -> DataFrame:
 
 
 def repeat_enrolments(silver: DataFrame) -> DataFrame:
-    """Learner and course pairs with more than one silver row."""
-    return (silver.groupBy("learner_id", "learner_name", "course_id", "course_title")
+    """Learner and course pairs with more than one silver row. Most pairs have one; only rows
+    of the others are grouped."""
+    several = rows_of_repeated_keys(silver.select("learner_id", "learner_name", "course_id", "course_title", "attempts"),
+                                    ["learner_id", "course_id"])
+    return (several.groupBy("learner_id", "learner_name", "course_id", "course_title")
             .agg(F.count(F.lit(1)).cast("bigint").alias("enrolment_count"),
                  F.max("attempts").cast("int").alias("max_attempts"))
             .filter(F.col("enrolment_count") > 1))

@@ -11,7 +11,7 @@ from tessera.operators import dedup
 from tessera.operators.dedup import first_per_key, first_per_rarely_repeated_key
 from tessera.operators.quality import duplicate_row_stats, null_counts, profile, repeated_keys
 from tessera.operators.ranking import cumulative_by_value, global_position, ntile_of
-from tessera.plans.learning import gold, silver
+from tessera.plans.learning import gold, reports, silver
 
 
 def _values(n, seed):
@@ -156,3 +156,16 @@ def test_keys_are_dealt_out_before_they_are_counted(spark):
         plan = audit._jdf.queryExecution().optimizedPlan().toString()
         assert "RepartitionByExpression [enrolment_id" in plan
     assert silver.dedup_audit(df.limit(0)).first() == (0, 0, 0)
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_repeat_enrolments_group_repeated_pairs_only(spark, monkeypatch, most):
+    monkeypatch.setattr(dedup, "BROADCAST_KEYS", most)
+    rnd = random.Random(24)
+    rows = [(rnd.choice([None, "a", "b"]), rnd.choice("xy"), rnd.choice([None, *range(300)]), "t", rnd.choice([None, 1, 2]))
+            for _ in range(900)]
+    df = spark.createDataFrame(rows, "learner_id string, learner_name string, course_id int, course_title string, attempts int")
+    got = reports.repeat_enrolments(df)
+    want = Counter(r[:4] for r in rows)
+    assert {tuple(r)[:4]: r.enrolment_count for r in got.collect()} == {k: n for k, n in want.items() if n > 1}
+    assert ("LeftSemi" in got._jdf.queryExecution().optimizedPlan().toString()) == (most > 0)
