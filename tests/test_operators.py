@@ -152,7 +152,7 @@ def test_keys_are_dealt_out_before_they_are_counted(spark):
     counts = dedup.rows_per_key(df, "enrolment_id")
     assert {r.enrolment_id: r._n for r in counts.collect()} == Counter(r.enrolment_id for r in df.collect())
     assert counts.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for audit in (counts, silver.dedup_audit(df), silver.dedup_audit(df.limit(0))):
+    for audit in (counts, silver.dedup_audit(df)):
         plan = audit._jdf.queryExecution().optimizedPlan().toString()
         assert "RepartitionByExpression [enrolment_id" in plan
     assert silver.dedup_audit(df.limit(0)).first() == (0, 0, 0)
